@@ -20,6 +20,7 @@ from noticekit.operators import loans as L
 from noticekit.operators import patrons as P
 from noticekit.operators.common import distinct_by_id
 from noticekit.operators.renewal import renewal_gates
+from noticekit.session import shared_root
 from noticekit.sources.snapshot import LibrarySnapshot
 
 HOLD_COLUMNS = ["TITLE", "HOLD_AVAILABLE_DATE", "ITEM_BARCODE", "PATRON_BARCODE", "PICKUP_LOCATION",
@@ -82,8 +83,10 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
     """Due-soon notices with renewal eligibility at each run instant.
 
     Open loans due from the run date to ``days`` later, with an existing copy and call
-    number, for gated patrons. The title may be null.
+    number, for gated patrons. The title may be null. The narrowed loan set is
+    checkpointed once: the renewal gates read it several times.
     """
+    shared_root(snap.spark)
     instants = [as_utc(t) for t in instants]
     lo = utc_midnight(min(instants))
     hi = utc_midnight(max(instants)) + timedelta(days=days + 1)
@@ -96,7 +99,7 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
     patrons = notice_patrons(snap).select("usr", "patron_barcode")
     base = (due.join(items, due["target_copy"] == items["copy_id"]).drop("target_copy")
             .join(patrons, "usr")
-            .withColumnRenamed("id", "circ_id"))
+            .withColumnRenamed("id", "circ_id")).checkpoint()
     decided = renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
                             snap.hold_request, snap.hold_copy_map, instants)
     return decided.select(
@@ -117,10 +120,11 @@ def courtesy_columns() -> list:
 
 def loan_eligibility_rows(snap: LibrarySnapshot, as_of) -> DataFrame:
     """Renewal decision of every open loan, whatever its due date, copy or patron."""
+    shared_root(snap.spark)
     loans = distinct_by_id(L.open_loans(snap.circulation)
                            .select("id", "usr", "circ_lib", "target_copy", "renewal_remaining", "renew_checks"))
     base = (loans.withColumn("run_at", ts_lit(as_of))
-            .withColumnRenamed("id", "circ_id").withColumnRenamed("target_copy", "copy_id"))
+            .withColumnRenamed("id", "circ_id").withColumnRenamed("target_copy", "copy_id")).checkpoint()
     return renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
                          snap.hold_request, snap.hold_copy_map, [as_of])
 
@@ -130,6 +134,7 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
     """Overdue notices: open loans lent in scope, due strictly between midnight ``days``
     ago and midnight of the run date, whose fines stopped for a reason other than lost or
     claimed returned (or, with ``include_unstopped``, have no stop reason yet)."""
+    shared_root(snap.spark)
     midnight = utc_midnight(as_of)
     stop = F.col("stop_fines")
     stop_ok = ~stop.isin(*params.OVERDUE_EXCLUDED_STOP_FINES)
@@ -143,7 +148,7 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
     items = item_catalogue(snap, require_title=True)
     patrons = notice_patrons(snap).select("usr", "patron_barcode")
     base = (loans.join(items, loans["target_copy"] == items["copy_id"])
-            .join(patrons, "usr"))
+            .join(patrons, "usr")).checkpoint()
     children = (snap.circulation.where(F.col("parent_circ").isNotNull()).select("parent_circ", "id")
                 .join(base.select(F.col("id").alias("parent_circ")), "parent_circ", "left_semi"))
     counts = children.groupBy("parent_circ").agg(F.count_distinct("id").cast("int").alias("times_renewed"))
