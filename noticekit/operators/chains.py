@@ -1,9 +1,9 @@
 """Renewal chains: each loan linked to the first loan of its chain.
 
 Chains are walked upward one level per pass: every pass joins the loans still walking
-with their parent link. A pass's finished rows and its frontier are checkpointed to the
-shared checkpoint folder, so the lineage stays one pass deep and a lost executor only
-recomputes the current pass. Renewal chains are short, so the number of passes is small.
+with their parent link. Each pass's frontier is checkpointed to the shared checkpoint
+folder, so the lineage stays one pass deep and a lost executor only recomputes the
+current pass; the rows that finished in a pass are one join away from its frontier. Renewal chains are short, so the number of passes is small.
 """
 
 from __future__ import annotations
@@ -27,13 +27,12 @@ def chain_roots(loans: DataFrame) -> DataFrame:
                              F.lit(0).alias("depth"), F.array(F.col("node")).alias("path"))
     finished = []
     while True:
-        step = walking.join(parents, walking["cur"] == parents["node"], "left").drop("node")
-        ends = F.col("parent").isNull() | F.array_contains(F.col("path"), F.col("parent"))
-        step = step.withColumn("ends", ends).checkpoint()
+        step = (walking.join(parents, walking["cur"] == parents["node"], "left").drop("node")
+                .withColumn("ends", F.col("parent").isNull() | F.array_contains(F.col("path"), F.col("parent"))))
         finished.append(step.where("ends").select("circ_id", F.col("cur").alias("root_circ"), "depth"))
         walking = (step.where(~F.col("ends"))
                    .select("circ_id", F.col("parent").alias("cur"), (F.col("depth") + 1).alias("depth"),
-                           F.concat(F.col("path"), F.array(F.col("parent"))).alias("path")))
+                           F.concat(F.col("path"), F.array(F.col("parent"))).alias("path"))).checkpoint()
         if walking.isEmpty():
             break
     result = finished[0]

@@ -54,7 +54,7 @@ def load_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str, load
     target = f"{snapshot_root.rstrip('/')}/{loaded_at.strftime('%Y%m%dT%H%M%SZ')}"
     stats = []
     for name in tables:
-        raw = read_table(spark, source_dir, name)
+        raw = read_table(spark, source_dir, name, validate=True)
         out = f"{target}/{name}.parquet"
         if not _committed(spark, out):
             raw.distinct().write.mode("overwrite").parquet(out)

@@ -42,14 +42,21 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
-    """Read ``<root>/<name>.parquet``, checking it against the declared schema."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, validate: bool = False) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` with its declared schema.
+
+    Jobs read with the declared schema, so no footer is sampled to infer one and a
+    column stored with another type fails the scan. With ``validate`` the stored schema
+    is first compared with the declared one, so a missing or mistyped column fails
+    before any work starts (the snapshot load does this).
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
     declared = TABLE_SCHEMAS.get(name)
-    if declared is not None and validate:
-        check_schema(name, df.schema, declared)
-        df = df.select(*[f.name for f in declared.fields])
-    return df
+    if declared is None:
+        return spark.read.parquet(path)
+    if validate:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 class LibrarySnapshot:
