@@ -60,18 +60,22 @@ def load_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str, load
             raw.distinct().write.mode("overwrite").parquet(out)
         written = spark.read.parquet(out)
         key = TABLE_SCHEMAS[name].fields[0].name
-        duplicate_ids = (written.where(F.col(key).isNotNull()).groupBy(key).count()
-                         .where(F.col("count") > 1).select(F.count("*")).scalar())
-        stats.append(spark.range(1).select(
-            F.lit(name).alias("table_name"),
-            raw.select(F.count("*")).scalar().alias("rows_read"),
-            written.select(F.count("*")).scalar().alias("rows_written"),
-            duplicate_ids.alias("duplicate_ids"),
-            raw.select(F.count(F.when(F.col(key).isNull(), True))).scalar().alias("null_keys")))
+        read_fig = raw.agg(F.count("*").alias("rows_read"),
+                           F.count(F.when(F.col(key).isNull(), True)).alias("null_keys"))
+        per_key = written.groupBy(key).agg(F.count("*").alias("n"))
+        written_fig = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_written"),
+                                  F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), True)).alias("duplicate_ids"))
+        none = F.lit(None).cast("long")
+        stats.append(
+            read_fig.select(F.lit(name).alias("table_name"), "rows_read", none.alias("rows_written"),
+                            none.alias("duplicate_ids"), "null_keys")
+            .unionByName(written_fig.select(F.lit(name).alias("table_name"), none.alias("rows_read"),
+                                            "rows_written", "duplicate_ids", none.alias("null_keys"))))
     result = stats[0]
     for part in stats[1:]:
         result = result.unionByName(part)
-    return result
+    return result.groupBy("table_name").agg(
+        *[F.max(c).cast("long").alias(c) for c in ("rows_read", "rows_written", "duplicate_ids", "null_keys")])
 
 
 def source_snapshot_load(spark: SparkSession, tables_dir: str, snapshot_root: str | None = None) -> DataFrame:
@@ -79,25 +83,57 @@ def source_snapshot_load(spark: SparkSession, tables_dir: str, snapshot_root: st
     return load_snapshot(spark, tables_dir, snapshot_root or new_work_dir(spark, "snapshots"))
 
 
-def dangling_rows(snap: LibrarySnapshot, table: str, column: str, target: str) -> DataFrame:
-    """Distinct rows of ``table`` whose ``column`` names no row of ``target``."""
-    source = snap.table(table).dropDuplicates(["id"])
-    ids = snap.table(target).select(F.col("id").alias("_ref")).distinct()
-    return source.where(F.col(column).isNotNull()).join(ids, F.col(column) == ids["_ref"], "left_anti")
+# Tables whose rows with equal ids are identical copies; others have unique ids.
+TABLES_WITH_COPIES = ("usr_setting", "circulation", "hold_copy_map")
+
+
+def _flag_dangling(snap: LibrarySnapshot, table: str) -> DataFrame:
+    """Distinct rows of ``table`` with a boolean ``_bad_<column>`` per checked reference:
+    the column is not null and names no row of its target. One scan of the table, one
+    join per reference (the org tree is broadcast)."""
+    refs = [(c, t) for s, c, t in REFERENCES if s == table]
+    rows = snap.table(table)
+    if table in TABLES_WITH_COPIES:
+        rows = rows.dropDuplicates(["id"])
+    for column, target in refs:
+        ids = snap.table(target).select(F.col("id").alias(f"_ok_{column}"), F.lit(True).alias(f"_hit_{column}"))
+        if target == "org_unit":
+            ids = F.broadcast(ids)
+        elif target in TABLES_WITH_COPIES:
+            ids = ids.distinct()
+        rows = (rows.join(ids, rows[column] == ids[f"_ok_{column}"], "left")
+                .withColumn(f"_bad_{column}", F.col(column).isNotNull() & F.col(f"_hit_{column}").isNull())
+                .drop(f"_ok_{column}", f"_hit_{column}"))
+    return rows
+
+
+def _source_tables() -> list[str]:
+    seen = []
+    for table, _, _ in REFERENCES:
+        if table not in seen:
+            seen.append(table)
+    return seen
 
 
 def dangling_reference_audit(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
     """Count, per checked reference, rows naming no row of the referenced table. With
-    ``quarantine_root`` the failing rows are also written there, tagged with the column."""
+    ``quarantine_root`` the failing rows are also written there, one folder per source
+    table, tagged with the failing column; the source tables are left unchanged."""
     snap = LibrarySnapshot(spark, tables_dir)
     parts = []
-    for table, column, target in REFERENCES:
-        bad = dangling_rows(snap, table, column, target)
+    for table in _source_tables():
+        columns = [c for s, c, _ in REFERENCES if s == table]
+        flagged = _flag_dangling(snap, table)
         if quarantine_root:
-            (bad.withColumn("failed_column", F.lit(column))
-             .write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{table}/{column}"))
-        parts.append(bad.agg(F.count("*").alias("dangling_rows"))
-                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "dangling_rows"))
+            failed = F.filter(F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in columns]),
+                              lambda x: x.isNotNull())
+            bad = (flagged.withColumn("failed_column", F.explode(failed))
+                   .drop(*[f"_bad_{c}" for c in columns]))
+            bad.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{table}")
+        counts = flagged.agg(*[F.count(F.when(F.col(f"_bad_{c}"), True)).alias(c) for c in columns])
+        stacked = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("dangling_rows")) for c in columns])).alias("r"))
+        parts.append(stacked.select(F.lit(table).alias("table_name"), "r.column_name", "r.dangling_rows"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

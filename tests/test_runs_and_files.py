@@ -141,3 +141,17 @@ def test_call_number_messages_lines(spark, sf001):
         assert lines[2].startswith("Library: ")
         assert all(x.startswith(("Title: ", "Author: ")) for x in lines[3:])
         assert r.subject.startswith("CALLNO+")
+
+
+def test_quarantine_holds_each_dangling_row(spark, odd):
+    from noticekit.plans import quality
+    root = tempfile.mkdtemp(prefix="quarantine-") + "/q"
+    counts = {(r.table_name, r.column_name): r.dangling_rows
+              for r in quality.dangling_reference_audit(spark, odd, quarantine_root=root).collect()}
+    for table in {t for t, _ in counts}:
+        if not os.path.exists(f"{root}/{table}"):
+            continue
+        got = spark.read.parquet(f"{root}/{table}").groupBy("failed_column").count().collect()
+        for r in got:
+            assert counts[(table, r.failed_column)] == r["count"]
+    assert sum(counts.values()) > 0
