@@ -10,7 +10,7 @@ Everything is keyed by ``run_at`` so one plan can evaluate several run instants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticekit.operators import holds as H
@@ -31,15 +31,13 @@ def renewal_gates(base: DataFrame, circ: DataFrame, org: DataFrame, penalties: D
     """Add the renewal decision to ``base``.
 
     ``base`` has one row per (run_at, circ_id) with usr, circ_lib, copy_id,
-    renewal_remaining and renew_checks; it is referenced several times, so callers pass
-    a materialised (checkpointed) frame. Adds policy_ok, fines_over, penalised,
-    hold_count and effective_renewals.
+    renewal_remaining and renew_checks. The loans with their fine and penalty gates are
+    checkpointed once, because the hold count reads them twice. Adds policy_ok,
+    fines_over, penalised, hold_count and effective_renewals.
     """
-    users = base.select("usr").distinct()
-    fines = L.positive_balances(circ.join(users, "usr", "left_semi"))
+    fines = L.positive_balances(circ)
     thresholds = F.broadcast(L.fine_thresholds(org).withColumnRenamed("org_unit", "circ_lib"))
     penalised = (L.active_penalties(penalties.select("usr", "standing_penalty", "stop_date"), instants)
-                 .join(users, "usr", "left_semi")
                  .select("run_at", "usr").distinct()
                  .withColumn("penalised", F.lit(True)))
 
@@ -52,22 +50,20 @@ def renewal_gates(base: DataFrame, circ: DataFrame, org: DataFrame, penalties: D
                          F.when(F.col("threshold").isNull(), F.lit(0).cast(MONEY))
                          .otherwise(F.greatest(F.coalesce(F.col("fines_owed"), F.lit(0)) - F.col("threshold"),
                                                F.lit(0))).cast(MONEY))
-             .drop("fines_owed", "threshold"))
+             .drop("fines_owed", "threshold")).checkpoint()
 
     renewable = (F.col("policy_ok") & F.coalesce(F.col("renewal_remaining") > 0, F.lit(False))
                  & (F.col("fines_over") == 0) & ~F.col("penalised"))
-    # A copy's holds count only when some renewable loan has the copy; a window over the
-    # copy marks those rows without a second pass over the gated loans.
-    per_copy = Window.partitionBy("run_at", "copy_id")
-    gated = gated.withColumn("copy_renewable", F.max(renewable.cast("int")).over(per_copy) == 1)
+    # A copy's holds count only when some renewable loan has the copy. The copies are
+    # found by aggregation (partial per task, so a copy with many loans stays cheap) and
+    # holds are counted only for them.
+    renew_copies = gated.where(renewable).select("run_at", "copy_id").distinct()
     counts = (H.waiting_holds(holds, hold_map, instants)
-              .join(base.select("run_at", "copy_id").distinct(), ["run_at", "copy_id"], "left_semi")
-              .groupBy("run_at", "copy_id").agg(F.count_distinct("hold_id").alias("waiting")))
+              .join(renew_copies, ["run_at", "copy_id"], "left_semi")
+              .groupBy("run_at", "copy_id").agg(F.count_distinct("hold_id").alias("hold_count")))
 
     with_holds = (gated.join(counts, ["run_at", "copy_id"], "left")
-                  .withColumn("hold_count", F.when(F.col("copy_renewable"), F.coalesce(F.col("waiting"), F.lit(0)))
-                              .otherwise(F.lit(0)).cast("long"))
-                  .drop("waiting", "copy_renewable"))
+                  .withColumn("hold_count", F.coalesce(F.col("hold_count"), F.lit(0)).cast("long")))
     blocked = (~F.col("policy_ok") | (F.col("fines_over") > 0) | (F.col("hold_count") > 0)
                | F.col("penalised") | (F.col("renewal_remaining") <= 0))
     effective = F.when(blocked, F.lit(0)).otherwise(F.col("renewal_remaining")).cast("int")

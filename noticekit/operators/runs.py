@@ -130,11 +130,18 @@ def manifest(runs: DataFrame, prefix: str = params.DEFAULT_FILE_PREFIX) -> DataF
 def retention(files: DataFrame, keep=params.ARCHIVE_KEEP) -> DataFrame:
     """(file_name, feed, keep): the newest files of each feed by name are kept.
 
-    The ranking filter is a window group limit, so only the kept names per feed reach the
-    final window; the flag is then joined back to every file.
+    Each keep count is applied as a literal rank limit, which Spark turns into a
+    per-task top-k before the window's shuffle; only the kept names per feed reach the
+    final window. The flag is then joined back to every file.
     """
-    keep_n = F.coalesce(F.create_map(*[F.lit(x) for kv in keep.items() for x in kv])[F.col("feed")], F.lit(1))
-    ranked = files.withColumn("rn", F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("file_name"))))
-    kept = ranked.where(F.col("rn") <= keep_n).select("file_name", F.lit(True).alias("keep"))
+    listed = [f for f in keep]
+    groups = [(files.where(F.col("feed") == f), n) for f, n in keep.items()]
+    groups.append((files.where(~F.col("feed").isin(*listed)), 1))
+    by_name = Window.partitionBy("feed").orderBy(F.desc("file_name"))
+    kept = None
+    for part, n in groups:
+        top = (part.withColumn("rn", F.row_number().over(by_name)).where(F.col("rn") <= n)
+               .select("file_name", F.lit(True).alias("keep")))
+        kept = top if kept is None else kept.unionByName(top)
     return (files.join(kept, "file_name", "left")
             .select("file_name", "feed", F.coalesce(F.col("keep"), F.lit(False)).alias("keep")))
