@@ -45,3 +45,27 @@ def write_feed_file(lines: DataFrame, path: str, single_file: bool = False) -> N
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.select("line").write.mode("overwrite").option("lineSep", "\n").option("encoding", "UTF-8").text(path)
+
+
+def write_feed_files_by(rows: DataFrame, group_col: str, columns: Sequence[str], order_by: Sequence[Column | str],
+                        path: str, header_spaces: bool = False) -> None:
+    """One feed file per value of ``group_col`` (rows with a null value form their own
+    file), each with its header first and rows in order.
+
+    The header rows are made per group from the distinct groups; one global sort on
+    (group, header first, sort keys) feeds a partitioned text write, so every group's
+    folder holds its lines in order.
+    """
+    keyed = rows.select(F.col(group_col).alias("_group"), *[
+        (F.col(c) if isinstance(c, str) else c).alias(f"_k{i}") for i, c in enumerate(order_by)],
+        feed_line(*[F.col(c) for c in columns]).alias("line")).withColumn("is_header", F.lit(False))
+    groups = rows.select(F.col(group_col).alias("_group")).distinct()
+    header_text = "|".join(header_names(columns, header_spaces))
+    headers = groups.select("_group", *[F.lit(None).cast(keyed.schema[f"_k{i}"].dataType).alias(f"_k{i}")
+                                        for i in range(len(order_by))],
+                            F.lit(header_text).alias("line"), F.lit(True).alias("is_header"))
+    keys = [f"_k{i}" for i in range(len(order_by))]
+    ordered = headers.unionByName(keyed).orderBy(F.asc_nulls_last("_group"), F.desc("is_header"),
+                                                 *[F.asc_nulls_last(k) for k in keys])
+    (ordered.select(F.col("_group").alias(group_col), "line").write.mode("overwrite")
+     .partitionBy(group_col).option("lineSep", "\n").text(path))
