@@ -39,7 +39,9 @@ def archive_feed(rows: DataFrame, root: str, feed: str, stamp: Column | str) ->
 def read_archive(spark: SparkSession, root: str, schema) -> DataFrame:
     """Read the archive back with the feed's schema plus its partition columns."""
     full = f"feed string, run_stamp string, {schema}"
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    data = spark.read.schema(full).option("basePath", root).parquet(root)
+    rest = [c for c in data.columns if c not in ("feed", "run_stamp")]
+    return data.select("feed", "run_stamp", *rest)
 
 
 def archived_stamps(spark: SparkSession, root: str, feed: str) -> DataFrame:

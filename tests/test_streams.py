@@ -62,3 +62,17 @@ def test_checkout_stream_matches_batch(spark, sf001):
     expected = loans.groupBy("circ_lib", F.to_date("xact_start").alias("day")).agg(
         F.count("*").alias("checkouts"), F.count("parent_circ").alias("renewals"))
     assert_same(spark_rows(counts), spark_rows(expected))
+
+
+STREAM_JOBS = ["hold_shelf_stream", "sms_optin_stream", "shelf_arrivals_hourly_stream", "checkout_daily_stream"]
+
+
+def test_stream_jobs_match_sql(spark, data_root):
+    import pytest as _pytest
+    from noticekit.plans.reference_sql import reference_sql
+    from tests.helpers import duck_rows
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        for job in STREAM_JOBS:
+            actual = spark_rows(getattr(jobs, job)(spark, tables))
+            assert_same(actual, duck_rows(tables, reference_sql(job)))
