@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast by an explicit hint.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -16,14 +12,3 @@ def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     rows are shuffled.
     """
     return df.dropDuplicates([key])
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is and Spark plans a shuffle join; adaptive
-    execution may still broadcast it once the real size is known.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticekit import params
-from noticekit.functions.time import as_utc, hourly_instants, daily_instants
+from noticekit.functions.time import daily_instants, hourly_instants
 from noticekit.operators import notices as N
 from noticekit.session import new_work_dir
 from noticekit.sinks.archive import archive_feed, pending_instants, read_archive, run_stamp, run_stamp_col

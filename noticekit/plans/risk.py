@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from noticekit import params
 from noticekit.functions.time import ts_lit
 from noticekit.operators import holds as H
-from noticekit.operators import loans as L
 from noticekit.operators.common import distinct_by_id
 from noticekit.operators.risk import fit_risk_model, prior_outcomes
 from noticekit.sources.snapshot import LibrarySnapshot

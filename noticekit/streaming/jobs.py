@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    import os
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if os.path.isdir(path):
         return reader.parquet(path)

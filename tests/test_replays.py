@@ -39,3 +39,22 @@ def test_split_by_system_keeps_rows(spark, sf001):
     assert_same(split, spark_rows(feeds.courtesy_notice_extract(spark, sf001)))
     split = spark_rows(feeds.hold_notice_by_system(spark, sf001).drop("SYSTEM"))
     assert_same(split, spark_rows(feeds.hold_notice_extract(spark, sf001)))
+
+
+def test_archived_backfill_resumes(spark, sf0001):
+    import tempfile
+
+    from noticekit.plans import exports
+    from noticekit.sinks.archive import read_archive
+    root = tempfile.mkdtemp(prefix="backfill-") + "/archive"
+    first = exports.archive_hold_backfill(spark, sf0001, root, first="2024-01-14", last="2024-01-15", hours=(10, 12))
+    assert len(first) == 4
+    again = exports.archive_hold_backfill(spark, sf0001, root, first="2024-01-14", last="2024-01-15", hours=(10, 12))
+    archived = read_archive(spark, root, exports.HOLD_ARCHIVE_SCHEMA + ", run_at timestamp")
+    stamps = {r.run_stamp for r in archived.select("run_stamp").distinct().collect()}
+    assert set(again) == {t for t in first if t.strftime("%Y-%m-%d_%H%M") not in stamps}
+    expected = feeds.hold_notice_backfill(spark, sf0001, first="2024-01-14", last="2024-01-15", hours=(10, 12))
+    assert archived.count() == expected.count()
+    days = tempfile.mkdtemp(prefix="backfill-") + "/archive"
+    done = exports.archive_courtesy_backfill(spark, sf0001, days, first="2024-01-14", last="2024-01-15")
+    assert len(done) == 2

@@ -68,7 +68,6 @@ STREAM_JOBS = ["hold_shelf_stream", "sms_optin_stream", "shelf_arrivals_hourly_s
 
 
 def test_stream_jobs_match_sql(spark, data_root):
-    import pytest as _pytest
     from noticekit.plans.reference_sql import reference_sql
     from tests.helpers import duck_rows
     for folder in ("sf0.01", "odd"):
