@@ -50,6 +50,17 @@ class FeedRun:
     recipients: list = field(default_factory=list)
 
 
+def last_committed_run(spark: SparkSession, run_log: str, feed: str, as_of) -> F.Column:
+    """Scalar column: end of the latest committed, non-dry run of ``feed`` in the run log
+    by ``as_of``, or the fixed default when there is none."""
+    try:
+        log = spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log)
+    except Exception:
+        log = spark.createDataFrame([], RUN_LOG_SCHEMA)
+    done = R.committed(log).where((F.col("feed") == feed) & (F.col("ended") <= F.lit(as_of)))
+    return done.select(F.coalesce(F.max("ended"), F.lit(params.NEVER_RUN)).alias("t")).scalar()
+
+
 def _rows_for(snap: LibrarySnapshot, feed: str, as_of, scope: str | None):
     """(feed rows, vendor columns, sort keys, header with spaces, scope ids frame)."""
     if feed == "notice_prefs":
@@ -73,17 +84,27 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
              scope: str | None = None, dry_run: bool = False, prefix: str = params.DEFAULT_FILE_PREFIX,
              alert_policy: str = params.HOLD_ALERT_POLICY,
              error_recipients: str = params.DEFAULT_ERROR_RECIPIENTS,
-             success_recipients: str = params.DEFAULT_SUCCESS_RECIPIENTS) -> FeedRun:
-    """Run one extract of ``feed`` into ``out_root`` (files/, archive/, run_log/, ledger/)."""
+             success_recipients: str = params.DEFAULT_SUCCESS_RECIPIENTS, incremental: bool = False) -> FeedRun:
+    """Run one extract of ``feed`` into ``out_root`` (files/, archive/, run_log/, ledger/).
+
+    With ``incremental`` (hold runs) only holds shelved after the last committed run in
+    this run log are sent, so a restarted hourly job does not resend notices; the run is
+    appended to the log only after its file is written.
+    """
     ensure_utc(spark)
     shared_root(spark)
     out = out_root.rstrip("/")
-    started = datetime.now(timezone.utc)
-    as_of = as_utc(as_of or started)
+    # The run log records the run instant as the start, so replays of past instants log
+    # the times they stand for; the end adds the elapsed wall time.
+    wall_start = datetime.now(timezone.utc)
+    as_of = as_utc(as_of or wall_start)
+    started = as_of
     snap = LibrarySnapshot(spark, tables_dir)
     error, row_count, file_path, ids = None, None, None, None
     try:
         rows, columns, order, spaced, units = _rows_for(snap, feed, as_of, scope)
+        if incremental and feed == "hold_notice":
+            rows = rows.where(F.col("shelf_time") > last_committed_run(spark, f"{out}/run_log", feed, as_of))
         rows = rows.checkpoint()
         stamp = run_stamp(as_of) if feed == "hold_notice" else as_of.strftime("%Y-%m-%d")
         file_path = f"{out}/files/{feed}/{stamp}"
@@ -98,9 +119,9 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
         raise_later = exc
     else:
         raise_later = None
-    ended = datetime.now(timezone.utc) if error is None else None
+    ended = as_of + (datetime.now(timezone.utc) - wall_start) if error is None else None
     run = spark.createDataFrame(
-        [(int(started.timestamp() * 1_000_000), feed, ids or [], started, ended, row_count, error, dry_run)],
+        [(int(wall_start.timestamp() * 1_000_000), feed, ids or [], started, ended, row_count, error, dry_run)],
         RUN_LOG_SCHEMA)
     run.write.mode("append").parquet(f"{out}/run_log")
     named = R.manifest(run, prefix).first()

@@ -65,3 +65,14 @@ def test_files_per_system(spark, sf001):
         assert lines[0].startswith("TITLE|HOLD AVAILABLE DATE")
         total += len(lines) - 1
     assert total == rows.count()
+
+
+def test_incremental_hold_runs_do_not_resend(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-")
+    first = run_feed(spark, sf001, out, "hold_notice", as_of=AS_OF, incremental=True)
+    assert first.row_count > 0
+    later = datetime(2024, 1, 15, 13, 0, tzinfo=timezone.utc)
+    second = run_feed(spark, sf001, out, "hold_notice", as_of=later, incremental=True)
+    sent = spark.read.parquet(f"{out}/archive").where(F.col("feed") == "hold_notice")
+    assert second.row_count < feeds.hold_notice_extract(spark, sf001, as_of=later).count()
+    assert sent.groupBy("ITEM_BARCODE", "PATRON_BARCODE", "HOLD_AVAILABLE_DATE").count().where("count > 1").count() == 0

@@ -155,3 +155,19 @@ def test_quarantine_holds_each_dangling_row(spark, odd):
         for r in got:
             assert counts[(table, r.failed_column)] == r["count"]
     assert sum(counts.values()) > 0
+
+
+def test_snapshot_load_restarts_without_appending(spark, sf0001):
+    from noticekit.plans import quality
+    root = tempfile.mkdtemp(prefix="snap-")
+    stamp = datetime(2024, 1, 15, 1, 0, tzinfo=UTC)
+    quality.load_snapshot(spark, sf0001, root, loaded_at=stamp, tables=("usr", "circulation")).collect()
+    folder = f"{root}/20240115T010000Z"
+    before = spark.read.parquet(f"{folder}/circulation.parquet").count()
+    figures = {r.table_name: r for r in quality.load_snapshot(spark, sf0001, root, loaded_at=stamp).collect()}
+    assert spark.read.parquet(f"{folder}/circulation.parquet").count() == before == figures["circulation"].rows_written
+    assert len(figures) == 12 and all(r.duplicate_ids == 0 for r in figures.values())
+    with pytest.raises(Exception):
+        bad = tempfile.mkdtemp(prefix="bad-")
+        spark.createDataFrame([(1, "x")], "id bigint, card string").write.parquet(f"{bad}/usr.parquet")
+        quality.load_snapshot(spark, bad, root, loaded_at=stamp, tables=("usr",))
