@@ -75,3 +75,24 @@ def test_stream_jobs_match_sql(spark, data_root):
         for job in STREAM_JOBS:
             actual = spark_rows(getattr(jobs, job)(spark, tables))
             assert_same(actual, duck_rows(tables, reference_sql(job)))
+
+
+def test_counts_resume_when_files_arrive(spark, sf001):
+    import glob
+    import os
+    import shutil
+    staged = _stage(spark, sf001, "circulation", 4, repeat_fraction=0.2)
+    parts = sorted(glob.glob(f"{staged}/circulation.parquet/part-*.parquet"))
+    landing = tempfile.mkdtemp(prefix="noticekit-landing-")
+    os.makedirs(f"{landing}/circulation.parquet")
+    work = _work()
+    for part in parts[:2]:
+        shutil.copy(part, f"{landing}/circulation.parquet/")
+    jobs.run_checkout_stream(spark, landing, work, files_per_batch=1).count()
+    for part in parts[2:]:
+        shutil.copy(part, f"{landing}/circulation.parquet/")
+    counts = jobs.run_checkout_stream(spark, landing, work, files_per_batch=1)
+    loans = read_table(spark, sf001, "circulation").dropDuplicates(["id"])
+    expected = loans.groupBy("circ_lib", F.to_date("xact_start").alias("day")).agg(
+        F.count("*").alias("checkouts"), F.count("parent_circ").alias("renewals"))
+    assert_same(spark_rows(counts), spark_rows(expected))
