@@ -1,9 +1,9 @@
 """Renewal chains: each loan linked to the first loan of its chain.
 
-Chains are walked upward one level per pass: every pass joins the loans still walking
-with their parent link. Each pass's frontier is checkpointed to the shared checkpoint
-folder, so the lineage stays one pass deep and a lost executor only recomputes the
-current pass; the rows that finished in a pass are one join away from its frontier. Renewal chains are short, so the number of passes is small.
+Chains are walked upward a few levels per pass: each step joins the loans still walking
+with their parent link. After each pass the walk state is checkpointed to the shared
+checkpoint folder, so the lineage stays one pass deep, a lost executor only recomputes
+the current pass, and loans whose walk ended leave the frontier. Renewal chains are short, so the number of passes is small.
 """
 
 from __future__ import annotations
@@ -12,27 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def chain_roots(loans: DataFrame) -> DataFrame:
+def chain_roots(loans: DataFrame, steps_per_pass: int = 3) -> DataFrame:
     """(circ_id, root_circ, depth) for every distinct loan id.
 
     ``loans`` has columns id and parent_circ. The walk ends at a loan whose parent is null
     or names no loan; a walk that would revisit a loan ends at the loan before the repeat.
+    Each pass takes ``steps_per_pass`` steps up before its state is checkpointed.
     """
     links = loans.select("id", "parent_circ").dropDuplicates(["id"])
     ids = links.select(F.col("id").alias("parent_id"))
     parents = (links.join(ids, links["parent_circ"] == ids["parent_id"], "left")
                .select(F.col("id").alias("node"), F.col("parent_id").alias("parent"))).checkpoint()
 
-    walking = parents.select(F.col("node").alias("circ_id"), F.col("node").alias("cur"),
-                             F.lit(0).alias("depth"), F.array(F.col("node")).alias("path"))
+    walking = parents.select(F.col("node").alias("circ_id"), F.col("node").alias("cur"), F.lit(0).alias("depth"),
+                             F.array(F.col("node")).alias("path"), F.lit(False).alias("done"))
     finished = []
     while True:
-        step = (walking.join(parents, walking["cur"] == parents["node"], "left").drop("node")
-                .withColumn("ends", F.col("parent").isNull() | F.array_contains(F.col("path"), F.col("parent"))))
-        finished.append(step.where("ends").select("circ_id", F.col("cur").alias("root_circ"), "depth"))
-        walking = (step.where(~F.col("ends"))
-                   .select("circ_id", F.col("parent").alias("cur"), (F.col("depth") + 1).alias("depth"),
-                           F.concat(F.col("path"), F.array(F.col("parent"))).alias("path"))).checkpoint()
+        for _ in range(steps_per_pass):
+            step = walking.join(parents, (walking["cur"] == parents["node"]) & ~walking["done"], "left").drop("node")
+            ends = F.col("parent").isNull() | F.array_contains(F.col("path"), F.col("parent"))
+            move = ~F.col("done") & ~ends
+            walking = step.select(
+                "circ_id",
+                F.when(move, F.col("parent")).otherwise(F.col("cur")).alias("cur"),
+                F.when(move, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
+                F.when(move, F.concat(F.col("path"), F.array(F.col("parent")))).otherwise(F.col("path")).alias("path"),
+                (F.col("done") | ends).alias("done"))
+        walking = walking.checkpoint()
+        finished.append(walking.where("done").select("circ_id", F.col("cur").alias("root_circ"), "depth"))
+        walking = walking.where(~F.col("done"))
         if walking.isEmpty():
             break
     result = finished[0]

@@ -46,8 +46,8 @@ def stale_hold_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_cleanup_table(stale: DataFrame, path: str) -> None:
-    """Write stale links to a cleanup table; the source table is left unchanged."""
-    stale.write.mode("overwrite").parquet(path)
+    """Write stale links to a new cleanup table; the source table is left unchanged."""
+    stale.write.parquet(path)
 
 
 def approx_hold_wait_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

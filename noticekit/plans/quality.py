@@ -117,8 +117,9 @@ def _source_tables() -> list[str]:
 
 def dangling_reference_audit(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
     """Count, per checked reference, rows naming no row of the referenced table. With
-    ``quarantine_root`` the failing rows are also written there, one folder per source
-    table, tagged with the failing column; the source tables are left unchanged."""
+    ``quarantine_root`` (a new folder) the failing rows are also written there, one folder
+    per source table, tagged with the failing column; the source tables are left
+    unchanged."""
     snap = LibrarySnapshot(spark, tables_dir)
     parts = []
     for table in _source_tables():
@@ -129,7 +130,7 @@ def dangling_reference_audit(spark: SparkSession, tables_dir: str, quarantine_ro
                               lambda x: x.isNotNull())
             bad = (flagged.withColumn("failed_column", F.explode(failed))
                    .drop(*[f"_bad_{c}" for c in columns]))
-            bad.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{table}")
+            bad.write.parquet(f"{quarantine_root.rstrip('/')}/{table}")
         counts = flagged.agg(*[F.count(F.when(F.col(f"_bad_{c}"), True)).alias(c) for c in columns])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("dangling_rows")) for c in columns])).alias("r"))

@@ -107,7 +107,7 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
             rows = rows.where(F.col("shelf_time") > last_committed_run(spark, f"{out}/run_log", feed, as_of))
         rows = rows.checkpoint()
         stamp = run_stamp(as_of) if feed == "hold_notice" else as_of.strftime("%Y-%m-%d")
-        file_path = f"{out}/files/{feed}/{stamp}"
+        file_path = f"{out}/files/{feed}/{stamp}/{int(wall_start.timestamp() * 1_000_000)}"
         write_feed_file(feed_lines(rows, columns, order, header_spaces=spaced), file_path)
         archive_feed(rows.select(*columns), f"{out}/archive", feed, stamp)
         row_count = rows.count()

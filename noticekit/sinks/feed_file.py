@@ -34,21 +34,22 @@ def feed_lines(rows: DataFrame, columns: Sequence[str], order_by: Sequence[Colum
     return header.unionByName(keyed)
 
 
-def write_feed_file(lines: DataFrame, path: str, single_file: bool = False) -> None:
+def write_feed_file(lines: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write feed lines in order: the header first, then rows by the sort columns.
 
     The global sort range-partitions the lines, so part files concatenated in name order
-    form the feed; ``single_file`` writes one part and suits small feeds.
+    form the feed; ``single_file`` writes one part and suits small feeds. An existing
+    folder at ``path`` is an error unless ``mode`` says otherwise.
     """
     keys = [c for c in lines.columns if c.startswith("_k")]
     ordered = lines.orderBy(F.desc("is_header"), *[F.asc_nulls_last(k) for k in keys])
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.select("line").write.mode("overwrite").option("lineSep", "\n").option("encoding", "UTF-8").text(path)
+    ordered.select("line").write.mode(mode).option("lineSep", "\n").option("encoding", "UTF-8").text(path)
 
 
 def write_feed_files_by(rows: DataFrame, group_col: str, columns: Sequence[str], order_by: Sequence[Column | str],
-                        path: str, header_spaces: bool = False) -> None:
+                        path: str, header_spaces: bool = False, mode: str = "errorifexists") -> None:
     """One feed file per value of ``group_col`` (rows with a null value form their own
     file), each with its header first and rows in order.
 
@@ -67,5 +68,5 @@ def write_feed_files_by(rows: DataFrame, group_col: str, columns: Sequence[str],
     keys = [f"_k{i}" for i in range(len(order_by))]
     ordered = headers.unionByName(keyed).orderBy(F.asc_nulls_last("_group"), F.desc("is_header"),
                                                  *[F.asc_nulls_last(k) for k in keys])
-    (ordered.select(F.col("_group").alias(group_col), "line").write.mode("overwrite")
+    (ordered.select(F.col("_group").alias(group_col), "line").write.mode(mode)
      .partitionBy(group_col).option("lineSep", "\n").text(path))
