@@ -171,3 +171,14 @@ def test_snapshot_load_restarts_without_appending(spark, sf0001):
         bad = tempfile.mkdtemp(prefix="bad-")
         spark.createDataFrame([(1, "x")], "id bigint, card string").write.parquet(f"{bad}/usr.parquet")
         quality.load_snapshot(spark, bad, root, loaded_at=stamp, tables=("usr",))
+
+
+def test_message_headers(spark):
+    df = spark.createDataFrame([("2035550100@sms.example.org", "EGTEST+2035550100", "Your library: Unit A")],
+                               "to string, subject string, body string")
+    row = df.select(messages.render_message(
+        messages.message_headers(F.col("to"), F.col("subject"), "library@example.org",
+                                 datetime(2024, 1, 15, 12, tzinfo=UTC)), F.col("body")).alias("m")).first()
+    assert row.m.split("\n") == [
+        "To: 2035550100@sms.example.org", "Bcc: ", "From: library@example.org", "Subject: EGTEST+2035550100",
+        "Date: Mon, 15 Jan 2024 12:00:00 -0000", "Auto-Submitted: auto-generated", "", "Your library: Unit A"]
