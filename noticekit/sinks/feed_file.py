@@ -13,6 +13,23 @@ from pyspark.sql import functions as F
 
 from noticekit.functions.text import feed_line
 
+# Column-name fragments (any case) that mark date-like feed columns.
+DATE_COLUMN_MARKERS = ("DATE", "TIME", "AVAILABLE", "PICKUP", "DUE")
+_DATE_PREFIX = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})[T\s].*$"
+
+
+def truncate_date_columns(rows: DataFrame) -> DataFrame:
+    """Cut date-like columns to their date: in every column whose name holds one of the
+    markers, text starting with ``yyyy-MM-dd`` and then T or white space keeps only the
+    date. Other columns are unchanged."""
+    out = []
+    for field in rows.schema.fields:
+        col = F.col(field.name)
+        if any(m in field.name.upper() for m in DATE_COLUMN_MARKERS):
+            col = F.regexp_replace(col.cast("string"), _DATE_PREFIX, "$1")
+        out.append(col.alias(field.name))
+    return rows.select(*out)
+
 
 def header_names(columns: Sequence[str], spaces: bool) -> list[str]:
     return [c.replace("_", " ") for c in columns] if spaces else list(columns)

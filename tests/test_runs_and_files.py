@@ -182,3 +182,11 @@ def test_message_headers(spark):
     assert row.m.split("\n") == [
         "To: 2035550100@sms.example.org", "Bcc: ", "From: library@example.org", "Subject: EGTEST+2035550100",
         "Date: Mon, 15 Jan 2024 12:00:00 -0000", "Auto-Submitted: auto-generated", "", "Your library: Unit A"]
+
+
+def test_truncate_date_columns(spark):
+    from noticekit.sinks.feed_file import truncate_date_columns
+    df = spark.createDataFrame([("2024-01-15 12:00:00", "2024-01-15T08:00", "2024-01-15 Diary", datetime(2024, 1, 2, 3, tzinfo=UTC))],
+                               "due_date string, HOLD_PICKUP string, TITLE string, shelf_time timestamp")
+    row = truncate_date_columns(df).first()
+    assert tuple(row) == ("2024-01-15", "2024-01-15", "2024-01-15 Diary", "2024-01-02")
