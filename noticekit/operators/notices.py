@@ -1,6 +1,6 @@
 """The four notice feeds as keyed detail rows.
 
-Each builder returns the feed's contract columns plus the ids that reports and splits
+Each builder returns the feed's vendor columns plus the ids that reports and splits
 need (hold or loan id, patron, library, sort time). ``noticekit.plans.feeds`` projects
 them to the vendor's columns.
 """

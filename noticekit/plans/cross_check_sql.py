@@ -1,4 +1,4 @@
-"""Independent SQL restatements of some jobs, used to cross-check them in tests.
+"""Independent SQL restatements of jobs, used to cross-check them in tests.
 
 Each file ``<job>.sql`` beside this module states what the job of that name returns at
 its default parameters, over views named after the snapshot tables.
@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(job: str) -> str:
+def job_sql(job: str) -> str:
     return (_HERE / f"{job}.sql").read_text()
 
 

@@ -68,13 +68,13 @@ STREAM_JOBS = ["hold_shelf_stream", "sms_optin_stream", "shelf_arrivals_hourly_s
 
 
 def test_stream_jobs_match_sql(spark, data_root):
-    from noticekit.plans.reference_sql import reference_sql
+    from noticekit.plans.cross_check_sql import job_sql
     from tests.helpers import duck_rows
     for folder in ("sf0.01", "odd"):
         tables = f"{data_root}/{folder}"
         for job in STREAM_JOBS:
             actual = spark_rows(getattr(jobs, job)(spark, tables))
-            assert_same(actual, duck_rows(tables, reference_sql(job)))
+            assert_same(actual, duck_rows(tables, job_sql(job)))
 
 
 def test_counts_resume_when_files_arrive(spark, sf001):
