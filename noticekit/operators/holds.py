@@ -41,11 +41,17 @@ def permitted_links(hold_map: DataFrame) -> DataFrame:
             .select("hold", F.col("target_copy").alias("copy_id")).distinct())
 
 
-def waiting_holds(holds: DataFrame, hold_map: DataFrame, instants) -> DataFrame:
-    """(run_at, copy_id, hold_id): active holds with a permitted link to the copy."""
+def waiting_holds(holds: DataFrame, hold_map: DataFrame, instants, copies: DataFrame | None = None) -> DataFrame:
+    """(run_at, copy_id, hold_id): active holds with a permitted link to the copy.
+
+    With ``copies`` (a frame with copy_id) only links to those copies are joined with the
+    holds, so the hold join sees the relevant links only.
+    """
     active = active_holds(holds.select("id", "cancel_time", "fulfillment_time", "frozen",
                                        "thaw_date", "expire_time"), instants)
     links = permitted_links(hold_map)
+    if copies is not None:
+        links = links.join(copies.select("copy_id").distinct(), "copy_id", "left_semi")
     return (active.join(links, active["id"] == links["hold"])
             .select("run_at", "copy_id", F.col("id").alias("hold_id")))
 

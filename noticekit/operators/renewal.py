@@ -31,13 +31,16 @@ def renewal_gates(base: DataFrame, circ: DataFrame, org: DataFrame, penalties: D
     """Add the renewal decision to ``base``.
 
     ``base`` has one row per (run_at, circ_id) with usr, circ_lib, copy_id,
-    renewal_remaining and renew_checks. The loans with their fine and penalty gates are
-    checkpointed once, because the hold count reads them twice. Adds policy_ok,
-    fines_over, penalised, hold_count and effective_renewals.
+    renewal_remaining and renew_checks. The loans are checkpointed once (their patrons
+    prune the fine and penalty lookups) and again with their gates (the hold count reads
+    them twice). Adds policy_ok, fines_over, penalised, hold_count and effective_renewals.
     """
-    fines = L.positive_balances(circ)
+    base = base.checkpoint()
+    users = base.select("usr").distinct()
+    fines = L.positive_balances(circ.join(users, "usr", "left_semi"))
     thresholds = F.broadcast(L.fine_thresholds(org).withColumnRenamed("org_unit", "circ_lib"))
     penalised = (L.active_penalties(penalties.select("usr", "standing_penalty", "stop_date"), instants)
+                 .join(users, "usr", "left_semi")
                  .select("run_at", "usr").distinct()
                  .withColumn("penalised", F.lit(True)))
 
@@ -58,7 +61,7 @@ def renewal_gates(base: DataFrame, circ: DataFrame, org: DataFrame, penalties: D
     # found by aggregation (partial per task, so a copy with many loans stays cheap) and
     # holds are counted only for them.
     renew_copies = gated.where(renewable).select("run_at", "copy_id").distinct()
-    counts = (H.waiting_holds(holds, hold_map, instants)
+    counts = (H.waiting_holds(holds, hold_map, instants, copies=renew_copies)
               .join(renew_copies, ["run_at", "copy_id"], "left_semi")
               .groupBy("run_at", "copy_id").agg(F.count_distinct("hold_id").alias("hold_count")))
 
