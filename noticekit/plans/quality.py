@@ -57,7 +57,10 @@ def load_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str, load
         raw = read_table(spark, source_dir, name, validate=True)
         out = f"{target}/{name}.parquet"
         if not _committed(spark, out):
-            raw.distinct().write.mode("overwrite").parquet(out)
+            unique = raw.distinct()
+            if name in CLUSTER_COLUMNS:
+                unique = unique.sortWithinPartitions(CLUSTER_COLUMNS[name])
+            unique.write.mode("overwrite").parquet(out)
         written = spark.read.parquet(out)
         key = TABLE_SCHEMAS[name].fields[0].name
         read_fig = raw.agg(F.count("*").alias("rows_read"),
@@ -83,6 +86,11 @@ def source_snapshot_load(spark: SparkSession, tables_dir: str, snapshot_root: st
     return load_snapshot(spark, tables_dir, snapshot_root or new_work_dir(spark, "snapshots"))
 
 
+# Columns each snapshot table is sorted by within its files. The feeds filter loans on
+# due_date and holds on shelf_time; sorted files give Parquet row groups narrow ranges of
+# these columns, so the pushed-down filters skip most row groups.
+CLUSTER_COLUMNS = {"circulation": "due_date", "hold_request": "shelf_time", "usr_setting": "name"}
+
 # Tables whose rows with equal ids are identical copies; others have unique ids.
 TABLES_WITH_COPIES = ("usr_setting", "circulation", "hold_copy_map")
 
