@@ -190,3 +190,27 @@ def test_truncate_date_columns(spark):
                                "due_date string, HOLD_PICKUP string, TITLE string, shelf_time timestamp")
     row = truncate_date_columns(df).first()
     assert tuple(row) == ("2024-01-15", "2024-01-15", "2024-01-15 Diary", "2024-01-02")
+
+
+def test_feed_file_round_trip(spark, sf001):
+    from noticekit.functions.text import sanitize_field
+    from noticekit.operators import notices as N
+    from noticekit.sources.snapshot import LibrarySnapshot
+    # made-up rows with awkward text next to the real hold feed
+    extra = spark.createDataFrame(
+        [('say "hi" | bye', "2024-01-01 x"), ("plain", None), ("a\r\nb|c", "é")], "A string, B string")
+    out = tempfile.mkdtemp(prefix="feed-") + "/f"
+    write_feed_file(feed_lines(extra.withColumn("k", F.monotonically_increasing_id()), ["A", "B"], ["k"]), out)
+    back = (spark.read.option("sep", "|").option("quote", '"').option("escape", '"').option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "\u0000").csv(out))
+    expected = extra.select(sanitize_field(F.col("A")).alias("A"), sanitize_field(F.col("B")).alias("B"))
+    got = sorted(tuple("" if v is None else v for v in r) for r in back.collect())
+    assert got == sorted(tuple(r) for r in expected.collect())
+    rows = N.hold_notice_rows(LibrarySnapshot(spark, sf001), [datetime(2024, 1, 15, 12, tzinfo=UTC)])
+    out2 = tempfile.mkdtemp(prefix="feed-") + "/h"
+    write_feed_file(feed_lines(rows, N.HOLD_COLUMNS, ["shelf_time", "hold_id"], header_spaces=True), out2)
+    lines = _read_lines(out2)
+    assert len(lines) == rows.count() + 1
+    dates = [line.split("|")[1] for line in lines[1:] if line.count("|") == 5]
+    assert dates == sorted(dates)
