@@ -1,8 +1,8 @@
 """The four notice feeds as keyed detail rows.
 
-Each builder returns the feed's vendor columns plus the ids that reports and splits
-need (hold or loan id, patron, library, sort time). ``noticekit.plans.feeds`` projects
-them to the vendor's columns.
+Each builder returns one row per notice with the ids that reports and splits need (hold
+or loan id, patron, library, sort time) next to the feed's values. The column lists
+below name the vendor's columns; ``noticekit.plans.feeds`` projects the rows to them.
 """
 
 from __future__ import annotations

@@ -72,7 +72,7 @@ def _rows_for(snap: LibrarySnapshot, feed: str, as_of, scope: str | None):
         return rows, N.HOLD_COLUMNS, ["shelf_time", "hold_id"], True, None
     if feed == "courtesy_notice":
         rows = N.courtesy_notice_rows(snap, [as_of]).select("circ_id", "due_date", *N.courtesy_columns())
-        return rows, [c for c in rows.columns if c not in ("circ_id", "due_date")], ["due_date", "circ_id"], False, None
+        return rows, N.COURTESY_COLUMNS, ["due_date", "circ_id"], False, None
     if feed == "overdue_notice":
         units = scope_units(snap, names=scope)
         rows = N.overdue_notice_rows(snap, units, as_of)

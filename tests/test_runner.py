@@ -76,3 +76,14 @@ def test_incremental_hold_runs_do_not_resend(spark, sf001):
     sent = spark.read.parquet(f"{out}/archive").where(F.col("feed") == "hold_notice")
     assert second.row_count < feeds.hold_notice_extract(spark, sf001, as_of=later).count()
     assert sent.groupBy("ITEM_BARCODE", "PATRON_BARCODE", "HOLD_AVAILABLE_DATE").count().where("count > 1").count() == 0
+
+
+def test_courtesy_run_file(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-")
+    run = run_feed(spark, sf001, out, "courtesy_notice", as_of=AS_OF)
+    lines = _lines(run.file_path)
+    assert lines[0] == ("PATRON_BARCODE|ITEM_BARCODE|TITLE|DUEDATE|FINES_OWED|HOLD_COUNT|TIMES_RENEWED|"
+                        "MAX_RENEWAL|RENEWAL_REMAINING")
+    assert len(lines) - 1 == run.row_count == feeds.courtesy_notice_extract(spark, sf001).count()
+    assert run.file_name == "consortium_courtesy_2024-01-15.txt" and run.destination == "/Renew" and run.alert
+    assert run.recipients == ["ops@example.org", "circ@example.org"]
