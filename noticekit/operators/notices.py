@@ -132,28 +132,37 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
                         days: int = params.OVERDUE_DAYS, include_unstopped: bool = False) -> DataFrame:
     """Overdue notices: open loans lent in scope, due strictly between midnight ``days``
     ago and midnight of the run date, whose fines stopped for a reason other than lost or
-    claimed returned (or, with ``include_unstopped``, have no stop reason yet)."""
+    claimed returned (or, with ``include_unstopped``, have no stop reason yet).
+
+    ``as_of`` is one run instant or a list of them; rows carry ``run_at``.
+    """
     shared_root(snap.spark)
-    midnight = utc_midnight(as_of)
+    instants = [as_utc(t) for t in (as_of if isinstance(as_of, (list, tuple)) else [as_of])]
+    lo = utc_midnight(min(instants)) - timedelta(days=days)
+    hi = utc_midnight(max(instants))
     stop = F.col("stop_fines")
     stop_ok = ~stop.isin(*params.OVERDUE_EXCLUDED_STOP_FINES)
     stop_ok = (stop.isNull() | stop_ok) if include_unstopped else (stop.isNotNull() & stop_ok)
     loans = (L.open_loans(snap.circulation)
-             .where((F.col("due_date") > ts_lit(midnight - timedelta(days=days)))
-                    & (F.col("due_date") < ts_lit(midnight)) & stop_ok)
+             .where((F.col("due_date") > ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)) & stop_ok)
              .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining"))
     loans = distinct_by_id(loans).join(F.broadcast(scope_units.select(F.col("id").alias("circ_lib"))),
                                        "circ_lib", "left_semi")
+
+    def in_window(t):
+        midnight = F.date_trunc("day", t)
+        return (F.col("due_date") > midnight - F.make_interval(days=F.lit(days))) & (F.col("due_date") < midnight)
+    loans = expand_instants(loans, instants, in_window)
     items = item_catalogue(snap, require_title=True)
     patrons = notice_patrons(snap).select("usr", "patron_barcode")
     base = (loans.join(items, loans["target_copy"] == items["copy_id"])
             .join(patrons, "usr")).checkpoint()
     children = (snap.circulation.where(F.col("parent_circ").isNotNull()).select("parent_circ", "id")
-                .join(base.select(F.col("id").alias("parent_circ")), "parent_circ", "left_semi"))
+                .join(base.select(F.col("id").alias("parent_circ")).distinct(), "parent_circ", "left_semi"))
     counts = children.groupBy("parent_circ").agg(F.count_distinct("id").cast("int").alias("times_renewed"))
     rows = base.join(counts, base["id"] == counts["parent_circ"], "left")
     return rows.select(
-        F.col("id").alias("circ_id"), "usr", "circ_lib", "due_date",
+        "run_at", F.col("id").alias("circ_id"), "usr", "circ_lib", "due_date",
         F.col("patron_barcode").alias("PATRON_BARCODE"), F.col("item_barcode").alias("ITEM_BARCODE"),
         F.col("title").alias("TITLE"), F.to_date("due_date").alias("OVERDUE_DATE"),
         F.coalesce(F.col("times_renewed"), F.lit(0)).cast("int").alias("TIMES_RENEWED"),

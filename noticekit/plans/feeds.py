@@ -157,6 +157,17 @@ def overdue_notice_including_unstopped(spark: SparkSession, tables_dir: str, sco
     return rows.orderBy("due_date", "circ_id").select(*N.OVERDUE_COLUMNS)
 
 
+def overdue_notice_backfill(spark: SparkSession, tables_dir: str, first="2024-01-08", last="2024-01-15",
+                            scope: str | None = None, hour: int = params.COURTESY_RUN_HOUR,
+                            days: int = params.OVERDUE_DAYS) -> DataFrame:
+    """The overdue extract replayed for each day of a range, as one plan: each loan is
+    paired only with the run days whose overdue window holds its due time."""
+    snap = _snap(spark, tables_dir)
+    instants = daily_instants(first, last, hour)
+    rows = N.overdue_notice_rows(snap, scope_units(snap, names=scope), instants, days)
+    return rows.select(F.to_date("run_at").alias("RUN_DATE"), *N.OVERDUE_COLUMNS)
+
+
 # --- cross-feed reports --------------------------------------------------------------------
 
 def _all_feeds(snap: LibrarySnapshot):

@@ -58,3 +58,12 @@ def test_archived_backfill_resumes(spark, sf0001):
     days = tempfile.mkdtemp(prefix="backfill-") + "/archive"
     done = exports.archive_courtesy_backfill(spark, sf0001, days, first="2024-01-14", last="2024-01-15")
     assert len(done) == 2
+
+
+def test_overdue_backfill_equals_daily_extracts(spark, sf001):
+    back = feeds.overdue_notice_backfill(spark, sf001, first="2024-01-13", last="2024-01-15")
+    assert back.count() > 0
+    for day in (13, 14, 15):
+        at = datetime(2024, 1, day, 11, tzinfo=timezone.utc)
+        part = back.where(F.col("RUN_DATE") == F.lit(at.date())).drop("RUN_DATE")
+        assert_same(spark_rows(part), spark_rows(feeds.overdue_notice_extract(spark, sf001, as_of=at)))
