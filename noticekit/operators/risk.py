@@ -2,9 +2,9 @@
 
 Features are a patron's earlier outcomes (strictly before the row's event time),
 smoothed per-category rates learned from the training rows, and numeric attributes of
-the loan or hold. Earlier outcomes are counted per (patron, month): a running window
-inside each month plus the totals of earlier months, so a very active patron is split
-over many window partitions instead of one.
+the loan or hold. Earlier outcomes are counted per (patron, day): a running window inside
+each day plus the totals of earlier days (a window over per-day totals), so a very active
+patron is split over many window partitions instead of one.
 """
 
 from __future__ import annotations
@@ -27,24 +27,24 @@ def prior_outcomes(rows: DataFrame, key: str, time_col: str, label_col: str) ->
     """Add prior_n and prior_pos: labelled rows of the same ``key`` with an earlier
     ``time_col`` and how many of them had a positive label."""
     t = F.unix_micros(F.col(time_col))
-    month = F.date_trunc("month", F.col(time_col))
+    day = F.date_trunc("day", F.col(time_col))
     labelled = F.col(label_col).isNotNull().cast("long")
     positive = F.coalesce(F.col(label_col).cast("long"), F.lit(0))
-    rows = rows.withColumn("_t", t).withColumn("_m", month).withColumn("_l", labelled).withColumn("_p", positive)
+    rows = rows.withColumn("_t", t).withColumn("_d", day).withColumn("_l", labelled).withColumn("_p", positive)
 
-    within = Window.partitionBy(key, "_m").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(key, "_d").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     rows = (rows.withColumn("_wn", F.coalesce(F.sum("_l").over(within), F.lit(0)))
             .withColumn("_wp", F.coalesce(F.sum("_p").over(within), F.lit(0))))
 
-    monthly = rows.groupBy(key, "_m").agg(F.sum("_l").alias("_mn"), F.sum("_p").alias("_mp"))
-    before = Window.partitionBy(key).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-    monthly = (monthly.withColumn("_bn", F.coalesce(F.sum("_mn").over(before), F.lit(0)))
-               .withColumn("_bp", F.coalesce(F.sum("_mp").over(before), F.lit(0)))
-               .select(key, "_m", "_bn", "_bp"))
-    out = rows.join(monthly, [key, "_m"])
+    daily = rows.groupBy(key, "_d").agg(F.sum("_l").alias("_dn"), F.sum("_p").alias("_dp"))
+    before = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    daily = (daily.withColumn("_bn", F.coalesce(F.sum("_dn").over(before), F.lit(0)))
+             .withColumn("_bp", F.coalesce(F.sum("_dp").over(before), F.lit(0)))
+             .select(key, "_d", "_bn", "_bp"))
+    out = rows.join(daily, [key, "_d"])
     return (out.withColumn("prior_n", (F.col("_bn") + F.col("_wn")).cast("double"))
             .withColumn("prior_pos", (F.col("_bp") + F.col("_wp")).cast("double"))
-            .drop("_t", "_m", "_l", "_p", "_wn", "_wp", "_bn", "_bp"))
+            .drop("_t", "_d", "_l", "_p", "_wn", "_wp", "_bn", "_bp"))
 
 
 @dataclass

@@ -34,3 +34,23 @@ def test_scores_are_probabilities(spark, sf001, job, key):
     stats = df.agg(F.min("risk"), F.max("risk"), F.count("*"), F.count_distinct(key)).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] == stats[3] > 0
+
+
+def test_prior_outcomes_against_python(spark):
+    import random
+    from datetime import datetime, timedelta, timezone
+
+    from noticekit.operators.risk import prior_outcomes
+    rnd = random.Random(5)
+    base = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = []
+    for i in range(300):
+        usr = rnd.choice([1, 1, 1, 2, 3])  # patron 1 holds most rows
+        at = base + timedelta(hours=rnd.randint(0, 24 * 20))
+        label = rnd.choice([None, True, False])
+        rows.append((i, usr, at, label))
+    df = spark.createDataFrame(rows, "id bigint, usr bigint, t timestamp, y boolean")
+    got = {r.id: (r.prior_n, r.prior_pos) for r in prior_outcomes(df, "usr", "t", "y").collect()}
+    for i, usr, at, _ in rows:
+        earlier = [y for _, u, t2, y in rows if u == usr and t2 < at and y is not None]
+        assert got[i] == (float(len(earlier)), float(sum(earlier)))
