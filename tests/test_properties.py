@@ -63,3 +63,35 @@ def test_feed_keys_are_unique(spark, odd):
     assert holds_rows.count() == holds_rows.select("hold_id").distinct().count()
     elig = feeds.loan_renewal_eligibility(spark, odd)
     assert elig.count() == elig.select("circ_id").distinct().count()
+
+
+def _clean_rule(value):
+    text = "" if value is None else value
+    text = re.sub(r"[\r\n]+", " ", text)
+    m = re.match(r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T \t\x0b\f\r\n]", text)
+    if m:
+        text = m.group(1)
+    return text.replace("|", "\\|")
+
+
+def _quote_rule(text):
+    return '"' + text.replace('"', '""') + '"' if ("|" in text or '"' in text) else text
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet='ab |"\r\n\t2024-01-15T é', max_size=20),
+                          st.builds(lambda s: "2024-01-15" + s, st.text(alphabet=" Tx\n|", max_size=5))),
+                min_size=1, max_size=25))
+def test_field_cleaning_rule(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(T.quote_field(T.sanitize_field(F.col("v")))).collect()]
+    assert got == [_quote_rule(_clean_rule(v)) for v in values]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=300)), max_size=6),
+                min_size=1, max_size=20))
+def test_scope_key_rule(spark, lists):
+    df = spark.createDataFrame([(x,) for x in lists], "ids array<bigint>")
+    got = [r[0] for r in df.select(T.scope_key(F.col("ids"))).collect()]
+    assert got == [",".join(sorted({str(i) for i in ids if i is not None})) for ids in lists]
