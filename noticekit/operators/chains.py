@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noticekit.session import shared_root
+
 
 def chain_roots(loans: DataFrame, steps_per_pass: int = 3) -> DataFrame:
     """(circ_id, root_circ, depth) for every distinct loan id.
@@ -19,6 +21,7 @@ def chain_roots(loans: DataFrame, steps_per_pass: int = 3) -> DataFrame:
     or names no loan; a walk that would revisit a loan ends at the loan before the repeat.
     Each pass takes ``steps_per_pass`` steps up before its state is checkpointed.
     """
+    shared_root(loans.sparkSession)
     links = loans.select("id", "parent_circ").dropDuplicates(["id"])
     ids = links.select(F.col("id").alias("parent_id"))
     parents = (links.join(ids, links["parent_circ"] == ids["parent_id"], "left")

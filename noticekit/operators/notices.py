@@ -62,7 +62,7 @@ def hold_notice_rows(snap: LibrarySnapshot, instants) -> DataFrame:
                                      "shelf_expire_time", "fulfillment_time", "cancel_time")
     shelf = H.holds_on_shelf(holds, instants).drop("capture_time", "fulfillment_time", "cancel_time")
     items = item_catalogue(snap, require_title=True)
-    pickup = F.broadcast(snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION")))
+    pickup = snap.dim(snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION")))
     rows = (shelf.join(items, shelf["current_copy"] == items["copy_id"])
             .join(notice_patrons(snap).select("usr", "patron_barcode"), "usr")
             .join(pickup, "pickup_lib"))
@@ -100,7 +100,7 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
             .join(patrons, "usr")
             .withColumnRenamed("id", "circ_id"))
     decided = renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
-                            snap.hold_request, snap.hold_copy_map, instants)
+                            snap.hold_request, snap.hold_copy_map, instants, small_org=snap.org_small)
     return decided.select(
         "run_at", "circ_id", "usr", "circ_lib", "copy_id", "due_date", "renewal_remaining",
         "policy_ok", "penalised", "fines_over", "hold_count", "effective_renewals",
@@ -125,7 +125,7 @@ def loan_eligibility_rows(snap: LibrarySnapshot, as_of) -> DataFrame:
     base = (loans.withColumn("run_at", ts_lit(as_of))
             .withColumnRenamed("id", "circ_id").withColumnRenamed("target_copy", "copy_id"))
     return renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
-                         snap.hold_request, snap.hold_copy_map, [as_of])
+                         snap.hold_request, snap.hold_copy_map, [as_of], small_org=snap.org_small)
 
 
 def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
@@ -146,7 +146,7 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
     loans = (L.open_loans(snap.circulation)
              .where((F.col("due_date") > ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)) & stop_ok)
              .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining"))
-    loans = distinct_by_id(loans).join(F.broadcast(scope_units.select(F.col("id").alias("circ_lib"))),
+    loans = distinct_by_id(loans).join(snap.dim(scope_units.select(F.col("id").alias("circ_lib"))),
                                        "circ_lib", "left_semi")
 
     def in_window(t):
@@ -174,7 +174,7 @@ def notice_prefs_rows(snap: LibrarySnapshot, scope_units: DataFrame) -> DataFram
     scope, with the digits-only phone, current card barcode and language."""
     numbers = P.sms_number_rows(snap.usr_setting)
     patrons = (notice_patrons(snap)
-               .join(F.broadcast(scope_units.select(F.col("id").alias("home_ou"))), "home_ou", "left_semi"))
+               .join(snap.dim(scope_units.select(F.col("id").alias("home_ou"))), "home_ou", "left_semi"))
     rows = numbers.join(patrons, "usr")
     return rows.select(
         "setting_id", "usr", "home_ou",

@@ -1,7 +1,8 @@
 """Organisation tree: closure, scope resolution and roll-ups.
 
-The org tree is a small dimension (hundreds of units, the same at every data size), so
-its closure is computed with a recursive query and joined by broadcast.
+The org tree is a small dimension (hundreds of units, the same at every data size); its
+closure is computed with a recursive query. Callers pass ``broadcast=True`` once they have
+checked the tree's size.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticekit.operators.common import broadcast_if
+
 SYSTEM_OU_TYPE = 2
 
 _CLOSURE_SQL = """
@@ -55,18 +58,18 @@ def units_named(org: DataFrame, names: Iterable[str]) -> DataFrame:
     return org.where(F.lower(F.col("shortname")).isin(*wanted))
 
 
-def units_named_like(org: DataFrame, unit_ids: Iterable[int]) -> DataFrame:
+def units_named_like(org: DataFrame, unit_ids: Iterable[int], broadcast: bool = False) -> DataFrame:
     """Units whose short name equals (ignoring case) the short name of one of
     ``unit_ids``: the scope a feed gets when configured with those units' names."""
     keys = (org.where(F.col("id").isin(*list(unit_ids)))
             .select(F.lower(F.col("shortname")).alias("scope_name")))
-    return org.join(F.broadcast(keys), F.lower(F.col("shortname")) == F.col("scope_name"), "left_semi")
+    return org.join(broadcast_if(keys, broadcast), F.lower(F.col("shortname")) == F.col("scope_name"), "left_semi")
 
 
-def with_descendants(closure: DataFrame, matched: DataFrame) -> DataFrame:
+def with_descendants(closure: DataFrame, matched: DataFrame, broadcast: bool = False) -> DataFrame:
     """Distinct ids of the matched units and all their descendants."""
     roots = matched.select(F.col("id").alias("ancestor"))
-    return (closure.join(F.broadcast(roots), "ancestor", "left_semi")
+    return (closure.join(broadcast_if(roots, broadcast), "ancestor", "left_semi")
             .select(F.col("descendant").alias("id")).distinct())
 
 
@@ -76,10 +79,11 @@ def require_match(matched: DataFrame, names: str) -> DataFrame:
     return matched
 
 
-def nearest_of_type(closure: DataFrame, org: DataFrame, ou_type: int = SYSTEM_OU_TYPE) -> DataFrame:
+def nearest_of_type(closure: DataFrame, org: DataFrame, ou_type: int = SYSTEM_OU_TYPE,
+                    broadcast: bool = False) -> DataFrame:
     """(unit, shortname) of the nearest unit of ``ou_type`` at or above each unit."""
     typed = org.where(F.col("ou_type") == ou_type).select(F.col("id").alias("ancestor"), "shortname")
-    return (closure.join(F.broadcast(typed), "ancestor")
+    return (closure.join(broadcast_if(typed, broadcast), "ancestor")
             .groupBy(F.col("descendant").alias("unit"))
             .agg(F.min_by("shortname", "depth").alias("system")))
 

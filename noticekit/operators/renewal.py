@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from noticekit.operators import holds as H
 from noticekit.operators import loans as L
+from noticekit.operators.common import broadcast_if
 from noticekit.sources.schemas import MONEY
 
 
@@ -27,7 +28,7 @@ def policy_ok(checks: Column) -> Column:
 
 
 def renewal_gates(base: DataFrame, circ: DataFrame, org: DataFrame, penalties: DataFrame,
-                  holds: DataFrame, hold_map: DataFrame, instants) -> DataFrame:
+                  holds: DataFrame, hold_map: DataFrame, instants, small_org: bool = False) -> DataFrame:
     """Add the renewal decision to ``base``.
 
     ``base`` has one row per (run_at, circ_id) with usr, circ_lib, copy_id,
@@ -38,7 +39,7 @@ def renewal_gates(base: DataFrame, circ: DataFrame, org: DataFrame, penalties: D
     base = base.checkpoint()
     users = base.select("usr").distinct()
     fines = L.positive_balances(circ.join(users, "usr", "left_semi"))
-    thresholds = F.broadcast(L.fine_thresholds(org).withColumnRenamed("org_unit", "circ_lib"))
+    thresholds = broadcast_if(L.fine_thresholds(org).withColumnRenamed("org_unit", "circ_lib"), small_org)
     penalised = (L.active_penalties(penalties.select("usr", "standing_penalty", "stop_date"), instants)
                  .join(users, "usr", "left_semi")
                  .select("run_at", "usr").distinct()

@@ -19,6 +19,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from noticekit.operators.common import broadcast_if, is_small
+from noticekit.session import shared_root
+
 # Pseudo-count pulling sparse rates toward the overall rate.
 SMOOTHING = 2.0
 
@@ -49,7 +52,8 @@ def prior_outcomes(rows: DataFrame, key: str, time_col: str, label_col: str) ->
 
 @dataclass
 class RiskModel:
-    """A fitted score: per-category rates, the overall rate and the regression."""
+    """A fitted score: per-category rates (with their checked size), the overall rate and
+    the regression."""
 
     base_rate: float
     encodings: dict
@@ -60,8 +64,8 @@ class RiskModel:
         out = rows.withColumn("prior_rate", (F.col("prior_pos") + F.lit(SMOOTHING * self.base_rate))
                               / (F.col("prior_n") + F.lit(SMOOTHING)))
         out = out.withColumn("prior_log_n", F.log1p(F.col("prior_n")))
-        for col, table in self.encodings.items():
-            out = (out.join(F.broadcast(table), col, "left")
+        for col, (table, small) in self.encodings.items():
+            out = (out.join(broadcast_if(table, small), col, "left")
                    .withColumn(f"{col}_rate", F.coalesce(F.col(f"{col}_rate"), F.lit(self.base_rate))))
         return out
 
@@ -77,14 +81,17 @@ def fit_risk_model(train: DataFrame, label_col: str, numeric: Sequence[str],
     """Fit on labelled rows that already carry prior_n / prior_pos and the raw features.
 
     Category rates are learned from ``train`` only; categories are dimension-sized
-    (libraries, patron groups), so each rate table is small enough to broadcast.
+    (libraries, patron groups); each rate table is checkpointed and broadcast only after
+    its size is checked.
     """
+    shared_root(train.sparkSession)
     base = float(train.select(F.avg(F.col(label_col).cast("double"))).first()[0] or 0.0)
     encodings = {}
     for col in categories:
-        encodings[col] = (train.groupBy(col)
-                          .agg(((F.sum(F.col(label_col).cast("double")) + F.lit(SMOOTHING * base))
-                                / (F.count("*") + F.lit(SMOOTHING))).alias(f"{col}_rate")))
+        rates = (train.groupBy(col)
+                 .agg(((F.sum(F.col(label_col).cast("double")) + F.lit(SMOOTHING * base))
+                       / (F.count("*") + F.lit(SMOOTHING))).alias(f"{col}_rate"))).checkpoint()
+        encodings[col] = (rates, is_small(rates))
     features = ["prior_rate", "prior_log_n", *numeric, *[f"{c}_rate" for c in categories]]
     stub = RiskModel(base, encodings, features, None)
     prepared = stub._prepare(train).withColumn("label", F.col(label_col).cast("double"))

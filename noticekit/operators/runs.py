@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from noticekit import params
 from noticekit.functions.text import hms, scope_key, split_address_list
 from noticekit.functions.time import ts_lit
+from noticekit.session import shared_root
 
 LEDGER_KEYS = ["extract_type", "org_units"]
 
@@ -52,6 +53,7 @@ def upsert_history(spark: SparkSession, ledger_path: str, runs: DataFrame) -> Da
     Only keys whose last run moves forward are appended, so re-applying a batch after a
     stop writes nothing new.
     """
+    shared_root(spark)
     create_history(spark, ledger_path)
     current = read_history(spark, ledger_path)
     batch = history_from_runs(runs)

@@ -67,8 +67,8 @@ def incremental_hold_notices(spark: SparkSession, tables_dir: str, as_of=params.
 def hold_notice_by_system(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
     """Hold-ready notices labelled with the library system of the pickup library."""
     snap = _snap(spark, tables_dir)
-    systems = F.broadcast(O.nearest_of_type(closure(snap), snap.org_unit)
-                          .withColumnRenamed("unit", "pickup_lib").withColumnRenamed("system", "SYSTEM"))
+    systems = snap.dim(O.nearest_of_type(closure(snap), snap.org_unit, broadcast=snap.org_small)
+                       .withColumnRenamed("unit", "pickup_lib").withColumnRenamed("system", "SYSTEM"))
     rows = N.hold_notice_rows(snap, [as_of]).join(systems, "pickup_lib", "left")
     return rows.orderBy("SYSTEM", "shelf_time", "hold_id").select("SYSTEM", *N.HOLD_COLUMNS)
 
@@ -94,8 +94,8 @@ def courtesy_notice_by_system(spark: SparkSession, tables_dir: str, as_of=params
     """Due-soon notices labelled with the library system of the lending library. The
     renewal figures are computed over all libraries before the split."""
     snap = _snap(spark, tables_dir)
-    systems = F.broadcast(O.nearest_of_type(closure(snap), snap.org_unit)
-                          .withColumnRenamed("unit", "circ_lib").withColumnRenamed("system", "SYSTEM"))
+    systems = snap.dim(O.nearest_of_type(closure(snap), snap.org_unit, broadcast=snap.org_small)
+                       .withColumnRenamed("unit", "circ_lib").withColumnRenamed("system", "SYSTEM"))
     rows = N.courtesy_notice_rows(snap, [as_of]).join(systems, "circ_lib", "left")
     return rows.orderBy("SYSTEM", "due_date", "circ_id").select("SYSTEM", *N.courtesy_columns())
 

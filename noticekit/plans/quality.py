@@ -106,7 +106,7 @@ def _flag_dangling(snap: LibrarySnapshot, table: str) -> DataFrame:
     for column, target in refs:
         ids = snap.table(target).select(F.col("id").alias(f"_ok_{column}"), F.lit(True).alias(f"_hit_{column}"))
         if target == "org_unit":
-            ids = F.broadcast(ids)
+            ids = snap.dim(ids)
         elif target in TABLES_WITH_COPIES:
             ids = ids.distinct()
         rows = (rows.join(ids, rows[column] == ids[f"_ok_{column}"], "left")

@@ -10,6 +10,7 @@ from noticekit.functions.time import ts_lit
 from noticekit.operators import holds as H
 from noticekit.operators.common import distinct_by_id
 from noticekit.operators.risk import fit_risk_model, prior_outcomes
+from noticekit.session import shared_root
 from noticekit.sources.snapshot import LibrarySnapshot
 
 LOAN_NUMERIC = ["period_days", "due_hour", "is_renewal"]
@@ -45,6 +46,7 @@ def late_return_model(rows: DataFrame):
 
 def late_return_risk(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
     """Chance that each open loan not yet due comes back late."""
+    shared_root(spark)
     rows = loan_risk_rows(LibrarySnapshot(spark, tables_dir).circulation, as_of).checkpoint()
     model = late_return_model(rows)
     return model.score(rows.where("scored")).select(F.col("id").alias("circ_id"), "risk")
@@ -77,6 +79,7 @@ def no_show_model(rows: DataFrame):
 
 def shelf_no_show_risk(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
     """Chance that each hold now on the shelf is never collected."""
+    shared_root(spark)
     snap = LibrarySnapshot(spark, tables_dir)
     rows = hold_risk_rows(snap.hold_request, snap.usr, as_of).checkpoint()
     model = no_show_model(rows)

@@ -46,7 +46,7 @@ def scope_units(snap: LibrarySnapshot, names: str | None = None,
         matched = org.where(org["id"].isin(*list(unit_ids)))
         label = str(list(unit_ids))
     else:
-        matched = O.units_named_like(org, params.DEFAULT_SCOPE_UNITS)
+        matched = O.units_named_like(org, params.DEFAULT_SCOPE_UNITS, broadcast=snap.org_small)
         label = f"short names of units {params.DEFAULT_SCOPE_UNITS}"
     O.require_match(matched, label)
-    return O.with_descendants(closure(snap), matched)
+    return O.with_descendants(closure(snap), matched, broadcast=snap.org_small)

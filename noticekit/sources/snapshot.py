@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from noticekit.operators.common import broadcast_if, is_small
 from noticekit.session import ensure_utc
 from noticekit.sources.schemas import TABLE_SCHEMAS
 
@@ -72,12 +73,25 @@ class LibrarySnapshot:
         self.root = root.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        self._flags: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    @property
+    def org_small(self) -> bool:
+        """The organisation tree is within the dimension size limit (checked once), so it
+        and frames derived from it (scopes, systems, thresholds) may be broadcast."""
+        if "org_small" not in self._flags:
+            self._flags["org_small"] = is_small(self.org_unit)
+        return self._flags["org_small"]
+
+    def dim(self, df: DataFrame) -> DataFrame:
+        """Broadcast ``df``, a frame derived from the organisation tree, if the tree is small."""
+        return broadcast_if(df, self.org_small)
+
     def derived(self, key: str, build) -> DataFrame:
         """Memoise a DataFrame built from this snapshot (for example the org closure)."""
         if key not in self._derived:

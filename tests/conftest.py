@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from noticekit.session import build_session
+from noticekit.session import build_session, shared_root
 
 
 def _data_root() -> str:
@@ -18,6 +18,7 @@ def spark():
     session = build_session(app_name="noticekit-tests", master="local[4]", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="noticekit-ckpt-"))
+    shared_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
