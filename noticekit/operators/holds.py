@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noticekit.functions.time import expand_instants
+from noticekit.functions.time import as_utc, expand_instants, ts_lit
 
 
 def on_shelf_at(t: Column) -> Column:
@@ -17,8 +17,16 @@ def on_shelf_at(t: Column) -> Column:
 
 
 def holds_on_shelf(holds: DataFrame, instants) -> DataFrame:
-    """Holds waiting on the pickup shelf at each run instant, with ``run_at``."""
-    return expand_instants(holds, instants, on_shelf_at)
+    """Holds waiting on the pickup shelf at each run instant, with ``run_at``.
+
+    The conditions that do not depend on the instant, and the range of all instants,
+    filter the scan before rows are paired with instants.
+    """
+    first, last = ts_lit(min(as_utc(t) for t in instants)), ts_lit(max(as_utc(t) for t in instants))
+    candidates = holds.where(F.col("capture_time").isNotNull() & F.col("fulfillment_time").isNull()
+                             & F.col("cancel_time").isNull() & (F.col("shelf_time") <= last)
+                             & (F.col("shelf_expire_time") > first))
+    return expand_instants(candidates, instants, on_shelf_at)
 
 
 def active_at(t: Column) -> Column:
@@ -31,7 +39,12 @@ def active_at(t: Column) -> Column:
 
 def active_holds(holds: DataFrame, instants) -> DataFrame:
     """Holds that compete for copies at each run instant, with ``run_at``."""
-    return expand_instants(holds, instants, active_at)
+    first, last = ts_lit(min(as_utc(t) for t in instants)), ts_lit(max(as_utc(t) for t in instants))
+    candidates = holds.where(F.col("cancel_time").isNull() & F.col("fulfillment_time").isNull()
+                             & ~F.coalesce(F.col("frozen"), F.lit(False))
+                             & (F.col("thaw_date").isNull() | (F.col("thaw_date") <= last))
+                             & (F.col("expire_time").isNull() | (F.col("expire_time") > first)))
+    return expand_instants(candidates, instants, active_at)
 
 
 def permitted_links(hold_map: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticekit import params
-from noticekit.functions.time import expand_instants
+from noticekit.functions.time import as_utc, expand_instants, ts_lit
 from noticekit.sources.schemas import MONEY
 
 
@@ -38,7 +38,9 @@ def fine_thresholds(org: DataFrame, penalty: int = params.EXCEEDS_FINES_PENALTY)
 def active_penalties(pen: DataFrame, instants, codes=params.RENEWAL_BLOCKING_PENALTIES) -> DataFrame:
     """Penalty rows of the blocking types still in force at each run instant
     (stop_date null or later than the instant), with ``run_at``."""
-    blocking = pen.where(F.col("standing_penalty").isin(*codes))
+    first = ts_lit(min(as_utc(t) for t in instants))
+    blocking = pen.where(F.col("standing_penalty").isin(*codes)
+                         & (F.col("stop_date").isNull() | (F.col("stop_date") > first)))
     return expand_instants(blocking, instants,
                            lambda t: F.col("stop_date").isNull() | (F.col("stop_date") > t))
 
