@@ -9,13 +9,18 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+# Streaming state (ids already seen, running counts) grows with the data; RocksDB keeps it
+# on local disk instead of executor memory, with snapshots in the checkpoint folder.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "noticekit", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session configured the way the jobs expect.
 
     Adaptive execution stays on so Spark can coalesce small shuffles, switch joins to
-    broadcast once it has seen the real sizes and split skewed join partitions.
+    broadcast once it has seen the real sizes and split skewed join partitions. Streams
+    keep their state in RocksDB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +30,7 @@ def build_session(app_name: str = "noticekit", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
