@@ -100,10 +100,10 @@ def run_sms_optin_stream(spark: SparkSession, stream_dir: str, work_dir: str,
     state_path = f"{work_dir}/state"
     updates = optin_updates(table_stream(spark, stream_dir, "usr_setting", files_per_batch))
     query = (updates.writeStream.outputMode("update")
-             .foreachBatch(lambda batch, _id: upsert(batch, state_path, ["usr"], OPTIN_SCHEMA))
+             .foreachBatch(lambda batch, batch_id: upsert(batch, state_path, batch_id, OPTIN_SCHEMA))
              .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     _run(query)
-    return read_upserted(spark, state_path, OPTIN_SCHEMA)
+    return read_upserted(spark, state_path, OPTIN_SCHEMA, ["usr"])
 
 
 def sms_optin_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,10 +132,10 @@ def run_shelf_arrivals_stream(spark: SparkSession, stream_dir: str, work_dir: st
     path = f"{work_dir}/counts"
     updates = shelf_arrival_updates(table_stream(spark, stream_dir, "hold_request", files_per_batch))
     query = (updates.writeStream.outputMode("update")
-             .foreachBatch(lambda batch, _id: upsert(batch, path, ["pickup_lib", "window_start"], ARRIVALS_SCHEMA))
+             .foreachBatch(lambda batch, batch_id: upsert(batch, path, batch_id, ARRIVALS_SCHEMA))
              .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     _run(query)
-    return read_upserted(spark, path, ARRIVALS_SCHEMA)
+    return read_upserted(spark, path, ARRIVALS_SCHEMA, ["pickup_lib", "window_start"])
 
 
 def shelf_arrivals_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,10 +163,10 @@ def run_checkout_stream(spark: SparkSession, stream_dir: str, work_dir: str,
     path = f"{work_dir}/counts"
     updates = checkout_updates(table_stream(spark, stream_dir, "circulation", files_per_batch))
     query = (updates.writeStream.outputMode("update")
-             .foreachBatch(lambda batch, _id: upsert(batch, path, ["circ_lib", "day"], CHECKOUT_SCHEMA))
+             .foreachBatch(lambda batch, batch_id: upsert(batch, path, batch_id, CHECKOUT_SCHEMA))
              .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     _run(query)
-    return read_upserted(spark, path, CHECKOUT_SCHEMA)
+    return read_upserted(spark, path, CHECKOUT_SCHEMA, ["circ_lib", "day"])
 
 
 def checkout_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

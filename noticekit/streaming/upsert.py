@@ -1,9 +1,11 @@
-"""Upsert of micro-batch results into a bucketed Parquet table.
-
-Plain Parquet has no MERGE. The table is partitioned into hash buckets of its key; a
-batch rewrites only the buckets its keys fall into, replacing the rows of those keys and
-keeping the rest. Each batch row carries the key's complete current value (streaming
-aggregates in update mode do), so re-running a batch after a failure is harmless.
+"""Upserts of micro-batch results as an append-only change log.
+
+Plain Parquet has no MERGE. Each batch's rows (a streaming aggregate in update mode gives
+the complete current value of every key it changed) are written as the partition
+``_batch=<id>``: the cost of a batch is the size of the batch, and a batch re-run after a
+failure replaces exactly its own partition. The current table is the newest row per key,
+taken with an aggregation that combines partially before its shuffle. ``compact`` writes
+that current table to a new folder, to start a fresh log from.
 """
 
 from __future__ import annotations
@@ -13,36 +15,37 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+BATCH = "_batch"
 
 
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _columns(schema: str) -> list[str]:
+    return [f.strip().split(" ")[0] for f in schema.split(",")]
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The upserted table, or an empty frame before the first batch."""
-    try:
-        return spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, {BUCKET} int")
+def upsert(batch: DataFrame, path: str, batch_id: int, schema: str) -> None:
+    """Append one micro-batch's rows to the change log at ``path``."""
+    rows = batch.select(*_columns(schema)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH).parquet(path))
 
 
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], schema: str, buckets: int = 64) -> None:
-    spark = batch.sparkSession
-    updates = batch.select(*[c.split(" ")[0] for c in _fields(schema)]).withColumn(BUCKET, bucket_of(keys, buckets))
-    current = read_table(spark, path, schema)
-    touched = updates.select(BUCKET).distinct()
-    kept = (current.join(touched, BUCKET, "left_semi")
-            .join(updates.select(*keys), list(keys), "left_anti"))
-    merged = kept.unionByName(updates).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All logged rows with their batch id, or an empty frame before the first batch."""
+    try:
+        return spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
+    except Exception:
+        return spark.createDataFrame([], f"{schema}, {BATCH} long")
 
 
-def _fields(schema: str) -> list[str]:
-    return [f.strip() for f in schema.split(",")]
+def read_upserted(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current table: for each key, the row of its newest batch."""
+    values = [c for c in _columns(schema) if c not in keys]
+    log = read_log(spark, path, schema)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_table(spark, path, schema).drop(BUCKET)
+def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str], out_path: str) -> None:
+    """Write the current table to ``out_path`` (a new folder) as a single log batch."""
+    current = read_upserted(spark, path, schema, keys)
+    upsert(current, out_path, 0, schema)

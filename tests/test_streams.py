@@ -96,3 +96,17 @@ def test_counts_resume_when_files_arrive(spark, sf001):
     expected = loans.groupBy("circ_lib", F.to_date("xact_start").alias("day")).agg(
         F.count("*").alias("checkouts"), F.count("parent_circ").alias("renewals"))
     assert_same(spark_rows(counts), spark_rows(expected))
+
+
+def test_change_log_keeps_newest_row_and_replays(spark):
+    from noticekit.streaming.upsert import compact, read_upserted, upsert
+    schema = "k bigint, v string"
+    path = _work() + "/log"
+    upsert(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, 0, schema)
+    upsert(spark.createDataFrame([(2, "c"), (3, "d")], schema), path, 1, schema)
+    upsert(spark.createDataFrame([(2, "c"), (3, "d")], schema), path, 1, schema)
+    got = sorted(tuple(r) for r in read_upserted(spark, path, schema, ["k"]).collect())
+    assert got == [(1, "a"), (2, "c"), (3, "d")]
+    fresh = _work() + "/compacted"
+    compact(spark, path, schema, ["k"], fresh)
+    assert sorted(tuple(r) for r in read_upserted(spark, fresh, schema, ["k"]).collect()) == got
