@@ -43,14 +43,17 @@ HOLD_NOTICE_SCHEMA = ("HOLD_ID bigint, TITLE string, HOLD_AVAILABLE_DATE date, I
 
 def hold_notice_stream(holds: DataFrame, snap: LibrarySnapshot, as_of) -> DataFrame:
     """Streaming hold-ready notices: on-shelf holds, each id once, joined to the static
-    catalogue, patron and library tables."""
+    catalogue, patron and library tables (materialised once per run)."""
     shelf = (holds.where(H.on_shelf_at(ts_lit(as_of)))
              .select("id", "usr", "pickup_lib", "current_copy", "shelf_time", "shelf_expire_time")
              .dropDuplicates(["id"]))
-    items = N.item_catalogue(snap, require_title=True)
-    pickup = snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION"))
+    # The static sides are materialised once per run, so micro-batches join against stored
+    # tables instead of recomputing the catalogue and patron gates every batch.
+    items = N.item_catalogue(snap, require_title=True).select("copy_id", "item_barcode", "title").checkpoint()
+    patrons = N.notice_patrons(snap).select("usr", "patron_barcode").checkpoint()
+    pickup = snap.dim(snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION")))
     rows = (shelf.join(items, shelf["current_copy"] == items["copy_id"])
-            .join(N.notice_patrons(snap).select("usr", "patron_barcode"), "usr")
+            .join(patrons, "usr")
             .join(pickup, "pickup_lib"))
     return rows.select(F.col("id").alias("HOLD_ID"), F.col("title").alias("TITLE"),
                        F.to_date("shelf_time").alias("HOLD_AVAILABLE_DATE"), F.col("item_barcode").alias("ITEM_BARCODE"),
