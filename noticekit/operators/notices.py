@@ -100,7 +100,8 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
             .join(patrons, "usr")
             .withColumnRenamed("id", "circ_id"))
     decided = renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
-                            snap.hold_request, snap.hold_copy_map, instants, small_org=snap.org_small)
+                            snap.hold_request, snap.hold_copy_map, instants, small_org=snap.org_small,
+                            users=due.select("usr").distinct())
     return decided.select(
         "run_at", "circ_id", "usr", "circ_lib", "copy_id", "due_date", "renewal_remaining",
         "policy_ok", "penalised", "fines_over", "hold_count", "effective_renewals",
@@ -125,7 +126,8 @@ def loan_eligibility_rows(snap: LibrarySnapshot, as_of) -> DataFrame:
     base = (loans.withColumn("run_at", ts_lit(as_of))
             .withColumnRenamed("id", "circ_id").withColumnRenamed("target_copy", "copy_id"))
     return renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
-                         snap.hold_request, snap.hold_copy_map, [as_of], small_org=snap.org_small)
+                         snap.hold_request, snap.hold_copy_map, [as_of], small_org=snap.org_small,
+                         users=L.open_loans(snap.circulation).select("usr").distinct())
 
 
 def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,

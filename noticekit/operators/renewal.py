@@ -28,16 +28,20 @@ def policy_ok(checks: Column) -> Column:
 
 
 def renewal_gates(base: DataFrame, circ: DataFrame, org: DataFrame, penalties: DataFrame,
-                  holds: DataFrame, hold_map: DataFrame, instants, small_org: bool = False) -> DataFrame:
+                  holds: DataFrame, hold_map: DataFrame, instants, small_org: bool = False,
+                  users: DataFrame | None = None) -> DataFrame:
     """Add the renewal decision to ``base``.
 
     ``base`` has one row per (run_at, circ_id) with usr, circ_lib, copy_id,
-    renewal_remaining and renew_checks. The loans are checkpointed once (their patrons
-    prune the fine and penalty lookups) and again with their gates (the hold count reads
-    them twice). Adds policy_ok, fines_over, penalised, hold_count and effective_renewals.
+    renewal_remaining and renew_checks. ``users`` (a superset of base's patrons, such as
+    the patrons of the loans before any join) prunes the fine and penalty lookups; without
+    it the loans are checkpointed and their patrons taken. The loans with their gates are
+    checkpointed because the hold count reads them twice. Adds policy_ok, fines_over,
+    penalised, hold_count and effective_renewals.
     """
-    base = base.checkpoint()
-    users = base.select("usr").distinct()
+    if users is None:
+        base = base.checkpoint()
+        users = base.select("usr").distinct()
     fines = L.positive_balances(circ.join(users, "usr", "left_semi"))
     thresholds = broadcast_if(L.fine_thresholds(org).withColumnRenamed("org_unit", "circ_lib"), small_org)
     penalised = (L.active_penalties(penalties.select("usr", "standing_penalty", "stop_date"), instants)
