@@ -158,9 +158,11 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
     items = item_catalogue(snap, require_title=True)
     patrons = notice_patrons(snap).select("usr", "patron_barcode")
     base = (loans.join(items, loans["target_copy"] == items["copy_id"])
-            .join(patrons, "usr")).checkpoint()
+            .join(patrons, "usr"))
+    # Renewals are counted only for the window's loans (a superset of the notices, taken
+    # before the catalogue and patron joins).
     children = (snap.circulation.where(F.col("parent_circ").isNotNull()).select("parent_circ", "id")
-                .join(base.select(F.col("id").alias("parent_circ")).distinct(), "parent_circ", "left_semi"))
+                .join(loans.select(F.col("id").alias("parent_circ")).distinct(), "parent_circ", "left_semi"))
     counts = children.groupBy("parent_circ").agg(F.count_distinct("id").cast("int").alias("times_renewed"))
     rows = base.join(counts, base["id"] == counts["parent_circ"], "left")
     return rows.select(
