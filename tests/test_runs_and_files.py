@@ -214,3 +214,18 @@ def test_feed_file_round_trip(spark, sf001):
     assert len(lines) == rows.count() + 1
     dates = [line.split("|")[1] for line in lines[1:] if line.count("|") == 5]
     assert dates == sorted(dates)
+
+
+def test_scoped_sql_binds_scope_and_parameters(spark, sf001):
+    from noticekit.plans import adhoc, feeds
+    sql = """
+        SELECT u.id AS usr, c.barcode
+        FROM {usr} u JOIN {card} c ON c.id = u.card
+        WHERE u.deleted = :deleted AND u.home_ou IN (SELECT id FROM {scope})
+    """
+    got = adhoc.scoped_sql_extract(spark, sf001, sql=sql, deleted=False)
+    barcodes = {r.barcode for r in got.collect()}
+    prefs = {r.PATRON_BARCODE for r in feeds.notice_prefs_extract(spark, sf001).collect()}
+    assert prefs and prefs <= barcodes
+    with pytest.raises(Exception):
+        adhoc.scoped_sql_extract(spark, sf001, scope="NOSUCH")
