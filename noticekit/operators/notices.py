@@ -89,11 +89,10 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
     instants = [as_utc(t) for t in instants]
     lo = utc_midnight(min(instants))
     hi = utc_midnight(max(instants)) + timedelta(days=days + 1)
-    loans = (L.open_loans(snap.circulation)
-             .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
-             .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks"))
-    loans = distinct_by_id(loans)
-    due = expand_instants(loans, instants, _due_soon(days))
+    window = (L.open_loans(snap.circulation)
+              .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
+              .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks"))
+    due = expand_instants(distinct_by_id(window), instants, _due_soon(days))
     items = item_catalogue(snap, require_title=False)
     patrons = notice_patrons(snap).select("usr", "patron_barcode")
     base = (due.join(items, due["target_copy"] == items["copy_id"]).drop("target_copy")
@@ -101,7 +100,7 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
             .withColumnRenamed("id", "circ_id"))
     decided = renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
                             snap.hold_request, snap.hold_copy_map, instants, small_org=snap.org_small,
-                            users=due.select("usr").distinct())
+                            users=window.select("usr").distinct())
     return decided.select(
         "run_at", "circ_id", "usr", "circ_lib", "copy_id", "due_date", "renewal_remaining",
         "policy_ok", "penalised", "fines_over", "hold_count", "effective_renewals",
