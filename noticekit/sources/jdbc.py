@@ -51,7 +51,7 @@ def export_snapshot(spark: SparkSession, url: str, out_dir: str, tables: Iterabl
     """Export library tables to ``<out_dir>/<table>.parquet`` for the jobs to read.
 
     ``table_names`` maps a library table to its database name (for example
-    ``{"usr": "actor.usr"}``). Each folder is written once; an existing one is an error.
+    ``{"usr": "patrons"}``). Each folder is written once; an existing one is an error.
     Returns the folders written.
     """
     written = []
