@@ -40,16 +40,27 @@ def item_catalogue(snap: LibrarySnapshot, require_title: bool) -> DataFrame:
     """(copy_id, item_barcode, record, title) for copies with an existing call number.
 
     With ``require_title`` only records that exist and carry a title are kept; otherwise
-    the title is looked up with a left join and may be null.
+    the title is looked up with a left join and may be null. For a selective set of rows
+    prefer ``with_items``, which joins from that set outward.
     """
-    copies = snap.asset_copy.select(F.col("id").alias("copy_id"), F.col("barcode").alias("item_barcode"),
-                                    F.col("call_number").alias("cn_id"))
-    cns = snap.call_number.select(F.col("id").alias("cn_id"), "record")
+    copies = snap.asset_copy.select(F.col("id").alias("copy_id"))
+    return with_items(copies, "copy_id", snap, require_title)
+
+
+def with_items(rows: DataFrame, copy_col: str, snap: LibrarySnapshot, require_title: bool) -> DataFrame:
+    """Add item_barcode, record and title to ``rows`` through their copy, its call number
+    and its record, joining from ``rows`` outward so each join only carries rows that
+    survived the previous one. Rows whose copy or call number is missing are dropped; the
+    record is required only with ``require_title``."""
+    copies = snap.asset_copy.select(F.col("id").alias("_copy"), F.col("barcode").alias("item_barcode"),
+                                    F.col("call_number").alias("_cn"))
+    cns = snap.call_number.select(F.col("id").alias("_cn"), "record")
     bibs = snap.bib_record.select(F.col("id").alias("record"), "title")
     if require_title:
         bibs = bibs.where(F.col("title").isNotNull())
-    items = copies.join(cns, "cn_id").drop("cn_id")
-    return items.join(bibs, "record", "inner" if require_title else "left")
+    out = (rows.join(copies, rows[copy_col] == copies["_copy"]).drop("_copy")
+           .join(cns, "_cn").drop("_cn"))
+    return out.join(bibs, "record", "inner" if require_title else "left")
 
 
 def hold_notice_rows(snap: LibrarySnapshot, instants) -> DataFrame:
@@ -61,9 +72,8 @@ def hold_notice_rows(snap: LibrarySnapshot, instants) -> DataFrame:
     holds = snap.hold_request.select("id", "usr", "pickup_lib", "current_copy", "capture_time", "shelf_time",
                                      "shelf_expire_time", "fulfillment_time", "cancel_time")
     shelf = H.holds_on_shelf(holds, instants).drop("capture_time", "fulfillment_time", "cancel_time")
-    items = item_catalogue(snap, require_title=True)
     pickup = snap.dim(snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION")))
-    rows = (shelf.join(items, shelf["current_copy"] == items["copy_id"])
+    rows = (with_items(shelf, "current_copy", snap, require_title=True)
             .join(notice_patrons(snap).select("usr", "patron_barcode"), "usr")
             .join(pickup, "pickup_lib"))
     return rows.select(
@@ -93,9 +103,8 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
               .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
               .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks"))
     due = expand_instants(distinct_by_id(window), instants, _due_soon(days))
-    items = item_catalogue(snap, require_title=False)
     patrons = notice_patrons(snap).select("usr", "patron_barcode")
-    base = (due.join(items, due["target_copy"] == items["copy_id"]).drop("target_copy")
+    base = (with_items(due.withColumnRenamed("target_copy", "copy_id"), "copy_id", snap, require_title=False)
             .join(patrons, "usr")
             .withColumnRenamed("id", "circ_id"))
     decided = renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
@@ -154,10 +163,8 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
         midnight = F.date_trunc("day", t)
         return (F.col("due_date") > midnight - F.make_interval(days=F.lit(days))) & (F.col("due_date") < midnight)
     loans = expand_instants(loans, instants, in_window)
-    items = item_catalogue(snap, require_title=True)
     patrons = notice_patrons(snap).select("usr", "patron_barcode")
-    base = (loans.join(items, loans["target_copy"] == items["copy_id"])
-            .join(patrons, "usr"))
+    base = with_items(loans, "target_copy", snap, require_title=True).join(patrons, "usr")
     # Renewals are counted only for the window's loans (a superset of the notices, taken
     # before the catalogue and patron joins).
     children = (snap.circulation.where(F.col("parent_circ").isNotNull()).select("parent_circ", "id")
