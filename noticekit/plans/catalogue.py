@@ -81,9 +81,10 @@ def hold_copy_ratio(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_A
     """Active title holds per non-deleted copy of each held record."""
     snap = LibrarySnapshot(spark, tables_dir)
     held = _active_title_holds(snap, as_of)
+    held_cns = (snap.call_number.select(F.col("id").alias("cn_id"), "record")
+                .join(held.select("record"), "record", "left_semi"))
     copies = (snap.asset_copy.where(F.col("deleted") == F.lit(False)).select("id", F.col("call_number").alias("cn_id"))
-              .join(snap.call_number.select(F.col("id").alias("cn_id"), "record"), "cn_id")
-              .join(held.select("record"), "record", "left_semi")
+              .join(held_cns, "cn_id")
               .groupBy("record").agg(F.count_distinct("id").alias("copies")))
     rows = held.join(copies, "record", "left").withColumn("copies", F.coalesce(F.col("copies"), F.lit(0)).cast("long"))
     return rows.select("record", "active_holds", "copies",
