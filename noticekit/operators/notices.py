@@ -31,9 +31,16 @@ OVERDUE_COLUMNS = ["PATRON_BARCODE", "ITEM_BARCODE", "TITLE", "OVERDUE_DATE", "T
 PREFS_COLUMNS = ["PATRON_PHONE_NUMBER", "PATRON_BARCODE", "PATRON_LANGUAGE"]
 
 
-def notice_patrons(snap: LibrarySnapshot) -> DataFrame:
-    return snap.derived("notice_patrons",
-                        lambda: P.notice_patrons(snap.usr, snap.card, snap.usr_setting))
+def notice_patrons(snap: LibrarySnapshot, users: DataFrame | None = None) -> DataFrame:
+    """Gated patrons (live, SMS-opted, with a current card): all of them, or only those in
+    ``users`` (a frame with a usr column), whose settings and rows are then the only ones
+    aggregated and joined."""
+    if users is None:
+        return snap.derived("notice_patrons",
+                            lambda: P.notice_patrons(snap.usr, snap.card, snap.usr_setting))
+    wanted = users.select("usr").distinct()
+    return P.notice_patrons(snap.usr.join(wanted.withColumnRenamed("usr", "id"), "id", "left_semi"),
+                            snap.card, snap.usr_setting.join(wanted, "usr", "left_semi"))
 
 
 def item_catalogue(snap: LibrarySnapshot, require_title: bool) -> DataFrame:
@@ -74,7 +81,7 @@ def hold_notice_rows(snap: LibrarySnapshot, instants) -> DataFrame:
     shelf = H.holds_on_shelf(holds, instants).drop("capture_time", "fulfillment_time", "cancel_time")
     pickup = snap.dim(snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION")))
     rows = (with_items(shelf, "current_copy", snap, require_title=True)
-            .join(notice_patrons(snap).select("usr", "patron_barcode"), "usr")
+            .join(notice_patrons(snap, shelf).select("usr", "patron_barcode"), "usr")
             .join(pickup, "pickup_lib"))
     return rows.select(
         "run_at", F.col("id").alias("hold_id"), "usr", "pickup_lib", "shelf_time", "shelf_expire_time",
@@ -103,7 +110,7 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
               .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
               .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks"))
     due = expand_instants(distinct_by_id(window), instants, _due_soon(days))
-    patrons = notice_patrons(snap).select("usr", "patron_barcode")
+    patrons = notice_patrons(snap, window).select("usr", "patron_barcode")
     base = (with_items(due.withColumnRenamed("target_copy", "copy_id"), "copy_id", snap, require_title=False)
             .join(patrons, "usr")
             .withColumnRenamed("id", "circ_id"))
@@ -163,7 +170,7 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
         midnight = F.date_trunc("day", t)
         return (F.col("due_date") > midnight - F.make_interval(days=F.lit(days))) & (F.col("due_date") < midnight)
     loans = expand_instants(loans, instants, in_window)
-    patrons = notice_patrons(snap).select("usr", "patron_barcode")
+    patrons = notice_patrons(snap, loans).select("usr", "patron_barcode")
     base = with_items(loans, "target_copy", snap, require_title=True).join(patrons, "usr")
     # Renewals are counted only for the window's loans (a superset of the notices, taken
     # before the catalogue and patron joins).
