@@ -229,3 +229,23 @@ def test_scoped_sql_binds_scope_and_parameters(spark, sf001):
     assert prefs and prefs <= barcodes
     with pytest.raises(Exception):
         adhoc.scoped_sql_extract(spark, sf001, scope="NOSUCH")
+
+
+def test_cleanup_table_leaves_source_unchanged(spark, odd):
+    from noticekit.plans import holds
+    before = read_table(spark, odd, "hold_copy_map").count()
+    stale = holds.stale_hold_map_rows(spark, odd)
+    out = tempfile.mkdtemp(prefix="cleanup-") + "/stale"
+    holds.write_cleanup_table(stale, out)
+    assert spark.read.parquet(out).count() == stale.count() > 0
+    assert read_table(spark, odd, "hold_copy_map").count() == before
+
+
+def test_feed_writer_keeps_existing_output(spark):
+    rows = spark.createDataFrame([("x", 1)], "TITLE string, k int")
+    out = tempfile.mkdtemp(prefix="feed-") + "/f"
+    write_feed_file(feed_lines(rows, ["TITLE"], ["k"]), out)
+    with pytest.raises(Exception):
+        write_feed_file(feed_lines(rows, ["TITLE"], ["k"]), out)
+    write_feed_file(feed_lines(rows, ["TITLE"], ["k"]), out, mode="overwrite")
+    assert _read_lines(out) == ["TITLE", "x"]
