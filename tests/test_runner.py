@@ -87,3 +87,12 @@ def test_courtesy_run_file(spark, sf001):
     assert len(lines) - 1 == run.row_count == feeds.courtesy_notice_extract(spark, sf001).count()
     assert run.file_name == "consortium_courtesy_2024-01-15.txt" and run.destination == "/Renew" and run.alert
     assert run.recipients == ["ops@example.org", "circ@example.org"]
+
+
+def test_overdue_run_has_no_upload(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-")
+    run = run_feed(spark, sf001, out, "overdue_notice", as_of=AS_OF)
+    lines = _lines(run.file_path)
+    assert lines[0] == "PATRON_BARCODE|ITEM_BARCODE|TITLE|OVERDUE_DATE|TIMES_RENEWED|MAX_RENEWAL"
+    assert len(lines) - 1 == run.row_count == feeds.overdue_notice_extract(spark, sf001).count()
+    assert run.destination is None and run.file_name is None
