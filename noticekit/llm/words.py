@@ -132,7 +132,10 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def whole_hash(hashes: np.ndarray) -> int:
-    """One value for a whole sequence of words, its length included."""
-    total = np.sum(stir(hashes + stir(np.arange(1, len(hashes) + 1, dtype=np.uint64) * _LEFT)), dtype=np.uint64)
-    return int(stir(np.array([total + np.uint64(len(hashes)) * _RIGHT], np.uint64))[0])
+def text_hashes(words: Words, seed: int) -> np.ndarray:
+    """One value for each text's whole sequence of words; two seeds together make 128 bits."""
+    texts = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    place = (np.arange(len(words.hashes)) - words.bounds[texts]).astype(np.uint64)
+    total = np.zeros(len(words.hashes) + 1, np.uint64)
+    np.cumsum(stir(words.hashes + stir((place + np.uint64(seed)) * _LEFT)), out=total[1:])
+    return stir(np.diff(total[words.bounds]) + np.diff(words.bounds).astype(np.uint64) * _RIGHT)
