@@ -104,21 +104,32 @@ def parse(page: str) -> Element:
     return root
 
 
-def _walk(element: Element) -> Iterator[tuple[Element, int]]:
-    """Each block element below ``element`` with the hash of its subtree, children first."""
+def _subtrees(root: Element, articles: list[Element]) -> Iterator[tuple[Element, int]]:
+    """Block elements that may belong to a template, with the hash of their subtree, children first.
+
+    What holds an article is no template, and neither are an article's own paragraphs.
+    """
     # An explicit stack: pages may be nested deeper than Python may recurse.
-    hashes: dict[int, int] = {}
-    todo = [(element, False)]
+    hashes: dict[int, int | None] = {}
+    opaque = {id(article) for article in articles if article is not root}
+    todo = [(root, False)]
     while todo:
         node, ready = todo.pop()
-        if not ready:
+        below = [child for child in node.children if child.__class__ is Element]
+        if id(node) in opaque:
+            below = [child for child in below if child.tag not in _PROSE and child.tag not in _INLINE]
+        if not ready and below:
             todo.append((node, True))
-            todo.extend((child, False) for child in node.children if isinstance(child, Element))
+            todo.extend([(child, False) for child in below])
+            continue
+        inner = [hashes.pop(id(child)) for child in below]
+        if id(node) in opaque or None in inner:
+            hashes[id(node)] = None
             continue
-        parts = [node.tag, *(" ".join(c.split()) if isinstance(c, str) else str(hashes.pop(id(c))) for c in node.children)]
-        own = int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-        hashes[id(node)] = own
-        if node.tag not in _INLINE and node.tag not in _VOID:
+        texts = [child for child in node.children if child.__class__ is str]
+        parts = f"{node.tag}\0{inner}\0{' '.join(' '.join(texts).split())}"
+        own = hashes[id(node)] = int.from_bytes(blake2b(parts.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+        if node.tag not in _INLINE and node.tag not in _VOID and node is not root:
             yield node, own
 
 
@@ -138,14 +149,11 @@ def _articles(root: Element) -> list[Element]:
     return found["article"] or found["main"][:1] or [root]
 
 
-def _text(roots: list[Element], template: Collection[int]) -> str:
-    """Text of ``roots`` without asides and template subtrees, white space made single."""
-    dropped: set[int] = set()
-    whole = roots[0].tag == "html"
-    if template:
-        for root in roots:
-            dropped.update(id(node) for node, own in _walk(root)
-                           if own in template and node is not root and (whole or node.tag not in _PROSE))
+def _text(page: Element, template: Collection[int]) -> str:
+    """Article text of a page without asides and template subtrees, white space made single."""
+    roots = _articles(page)
+    whole = roots[0] is page
+    dropped = {id(node) for node, own in _subtrees(page, roots) if own in template} if template else ()
     out: list[str] = []
     todo: list[Element | str] = list(reversed(roots))
     while todo:
@@ -170,8 +178,8 @@ def _page_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         contents, subtrees = [], []
         for page in batch.column("html").to_pylist():
             root = parse(page or "")
-            contents.append(_text(_articles(root), ()))
-            subtrees.append(sorted({own for node, own in _walk(root) if node is not root and node.tag not in ("body", "html")}))
+            contents.append(_text(root, ()))
+            subtrees.append(sorted({own for _, own in _subtrees(root, _articles(root))}))
         own = [int.from_bytes(blake2b(c.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for c in contents]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(own, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))],
                                          names=["host", "content", "subtrees"])
@@ -199,7 +207,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-            texts.append(_text(_articles(parse(page or "")), frozenset(template or ())))
+            texts.append(_text(parse(page or ""), frozenset(template or ())))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
             names=["page_id", "url", "text", "n_chars"])
