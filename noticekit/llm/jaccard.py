@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticekit.llm.components import connected_components
-from noticekit.llm.words import NOT_SPACE, split_words, stir, window_hashes
+from noticekit.llm.words import NOT_SPACE, small_batches, split_words, stir, window_hashes
 from noticekit.session import new_work_dir
 
 # A set is looked up by its lowest shingles by hash, this percentage more than a partner must share one of;
@@ -64,7 +64,7 @@ def _signatures(size: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]],
     small, turns = largest_small(percent), np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             n, keys, lookups, subsets = [], [], [], []
             for own in _shingle_sets(batch.column("text").to_pylist(), size):
                 mixed = [stir(own.view(np.uint64) * turn) for turn in turns]
@@ -89,7 +89,7 @@ def _signatures(size: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]],
 
 def _full_sets(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = list(_shingle_sets(batch.column("text").to_pylist(), size))
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -186,10 +186,12 @@ def _large_links(texts: DataFrame, sets: DataFrame, size: int, percent: int, fol
     rarest = (held.join(counts, "shingle").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("common"))
               .withColumn("open", (lack + 1 - (F.col("n") - F.size("common"))).cast("int")).where("open > 0")
               .select("doc_id", F.slice("common", F.lit(1), F.col("open")).alias("common")))
-    lists = rarest.select("doc_id", F.explode(F.col("common.shingle")).alias("shingle"))
+    rarest.select("doc_id", F.explode(F.col("common.shingle")).alias("shingle")).write.parquet(f"{folder}/lists")
+    lists = spark.read.schema("doc_id long, shingle long").parquet(f"{folder}/lists")
     # All sets of a list meet in the group of the list's first set.
     groups = lists.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.count(F.lit(1)).alias("df")).where("df > 1")
-    members = lists.join(groups, "shingle").select("group", "doc_id").distinct()
+    lists.join(groups, "shingle").select("group", "doc_id").distinct().write.parquet(f"{folder}/members")
+    members = spark.read.schema("group long, doc_id long").parquet(f"{folder}/members")
     sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / TILE_SETS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     low, high = (f(F.col("part"), F.col("other")) for f in (F.least, F.greatest))
@@ -216,7 +218,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     signed = spark.read.schema(schema).parquet(f"{folder}/sets")
     known = signed.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     firsts = known.groupBy(*_SET_KEY).agg(F.min("doc_id").alias("first"))
-    sets = known.join(firsts, _SET_KEY).where(F.col("doc_id") == F.col("first")).drop("first")
+    sets = known.join(firsts.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
     links = _small_links(sets, percent).unionByName(_large_links(texts, sets, size, percent, folder))
     components = connected_components(links).withColumnRenamed("node", "first")
     classes = firsts.join(components, "first", "left").withColumn("component_id", F.coalesce("component", "first"))
