@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticekit.llm.words import ALNUM, Words, split_words, window_hashes
+from noticekit.llm.words import ALNUM, Words, small_batches, split_words, window_hashes
 
 WINDOW = 8
 # Shorter questions are too common as phrases to prove anything.
@@ -135,7 +135,7 @@ def _search(texts: DataFrame, questions: list[tuple[int, bytes]]) -> DataFrame:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = QuestionIndex(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, best = batch.column("doc_id").to_pylist(), {}
             for text, question, *match in index.find(split_words(batch.column("text").to_pylist(), ALNUM, fold_case=True)):
                 best.setdefault((text, question), match)

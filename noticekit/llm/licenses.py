@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticekit.llm.words import ALNUM, Words, split_words
+from noticekit.llm.words import ALNUM, Words, small_batches, split_words
 
 
 @dataclass(frozen=True)
@@ -124,8 +124,8 @@ def document_frequency(documents: DataFrame, vocabulary: list[str]) -> dict[str,
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary), np.int64)
-        for batch in batches:
-            words = _words(batch.column(0).to_pylist())
+        for batch in small_batches(batches):
+            words = _words(batch.column("text").to_pylist())
             found = np.minimum(hashes[order].searchsorted(words.hashes), len(hashes) - 1)
             known = np.flatnonzero(hashes[order][found] == words.hashes)
             document = words.bounds[1:].searchsorted(known, "right")
@@ -150,7 +150,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = NAMES
     index = TemplateIndex(templates, document_frequency(documents, vocabulary_of(templates)))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words = _words(batch.column("text").to_pylist())
             rows = batch.num_rows
             n_base, score = np.zeros(rows, np.int64), np.zeros(rows)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from noticekit.llm.words import Words, split_words, text_hashes, window_hashes
+from noticekit.llm.words import Words, small_batches, split_words, text_hashes, window_hashes
 from noticekit.session import new_work_dir
 
 LENGTH = 50
@@ -54,7 +54,7 @@ def _spaced(words: Words) -> tuple[memoryview, np.ndarray]:
 
 def _profile(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text").to_pylist())
             _, texts, chosen = _windows(words, length)
             new = np.append(True, (chosen[1:] != chosen[:-1]) | (texts[1:] != texts[:-1])) if len(chosen) else np.zeros(0, bool)
@@ -73,7 +73,7 @@ def _profile(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
 
 def _long_windows(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text").to_pylist())
             starts, texts, chosen = _windows(words, length)
             repeated = np.unique(np.asarray(batch.column("halves").flatten(), np.int64)).view(np.uint64)
@@ -135,7 +135,7 @@ def passage_digests(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     repeats = RepeatedPassages(documents, length)
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text").to_pylist())
             removed, sums = [], []
             for i, starts in enumerate(batch.column("starts")):

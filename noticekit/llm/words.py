@@ -12,6 +12,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 
 # White space as ASCII text knows it: tab, line feed, vertical tab, form feed, carriage return, space.
 _SPACES = (*range(0x09, 0x0E), 0x20)
@@ -25,6 +27,9 @@ ALNUM[0x30:0x3A] = ALNUM[0x41:0x5B] = ALNUM[0x61:0x7B] = ALNUM[0x80:] = True
 # Bytes hashed at once; bounds the working memory whatever the length of the texts.
 PIECE_BYTES = 1 << 20
 
+# Text handled at once by the operators; longer texts are handled alone.
+BATCH_BYTES = 6_000_000
+
 _RANDOM = np.random.Generator(np.random.PCG64(20240115))
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_VALUE = _BYTE_VALUE.copy()
@@ -51,6 +56,15 @@ def stir(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: str | int = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text, so that word arrays stay small."""
+    for batch in batches:
+        lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)
+        group = np.cumsum(np.asarray(lengths, np.int64)) // BATCH_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 @dataclass
 class Words:
     """Words of a batch in text order.
