@@ -13,6 +13,10 @@ _SMS_SEPARATORS = r"[\-()\s\p{Zs}]"
 _LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T\s].*$"
 
 
+# One quoted string and nothing else; possessive, so long values need no backtracking.
+_JSON_STRING = r'(?s)^\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*$'
+
+
 def normalize_phone(value: Column) -> Column:
     """Digits-only phone: drop every non-ASCII-digit character, then drop the leading 1 of
     an 11-digit result. Other lengths pass unchanged; null stays null. Idempotent."""
@@ -22,14 +26,13 @@ def normalize_phone(value: Column) -> Column:
 
 
 def json_text(value: Column) -> Column:
-    """The decoded content when ``value`` holds a JSON string, else the text as stored.
+    """The decoded content when all of ``value`` is one JSON string, else the text as stored.
 
     Settings are stored as JSON text, usually a quoted string; numbers, booleans,
     unquoted or broken text are kept as they are.
     """
     decoded = F.get_json_object(value, "$")
-    is_json_string = F.ltrim(value).startswith('"') & decoded.isNotNull()
-    return F.when(is_json_string, decoded).otherwise(value)
+    return F.when(value.rlike(_JSON_STRING) & decoded.isNotNull(), decoded).otherwise(value)
 
 
 def sanitize_sms_number(value: Column) -> Column:
@@ -77,7 +80,7 @@ def scope_key(ids: Column) -> Column:
 def split_address_list(text: Column) -> Column:
     """Comma-separated list to an array: parts trimmed, empties dropped, repeats dropped
     keeping the first."""
-    parts = F.transform(F.split(text, ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(text, ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     return F.array_distinct(F.filter(parts, lambda p: p != F.lit("")))
 
 

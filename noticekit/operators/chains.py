@@ -24,8 +24,12 @@ def chain_roots(loans: DataFrame, steps_per_pass: int = 3) -> DataFrame:
     shared_root(loans.sparkSession)
     links = loans.select("id", "parent_circ").dropDuplicates(["id"])
     ids = links.select(F.col("id").alias("parent_id"))
-    parents = (links.join(ids, links["parent_circ"] == ids["parent_id"], "left")
-               .select(F.col("id").alias("node"), F.col("parent_id").alias("parent"))).checkpoint()
+    # First loans have no parent; joined, their nulls would all meet in one partition.
+    renewals = links.where(F.col("parent_circ").isNotNull())
+    parents = (renewals.join(ids, renewals["parent_circ"] == ids["parent_id"], "left")
+               .select(F.col("id").alias("node"), F.col("parent_id").alias("parent"))
+               .unionByName(links.where(F.col("parent_circ").isNull())
+                            .select(F.col("id").alias("node"), F.lit(None).cast("long").alias("parent")))).checkpoint()
 
     walking = parents.select(F.col("node").alias("circ_id"), F.col("node").alias("cur"), F.lit(0).alias("depth"),
                              F.array(F.col("node")).alias("path"), F.lit(False).alias("done"))

@@ -1,8 +1,7 @@
 """Risk scores learned from past outcomes with Spark ML logistic regression.
 
 Features are a patron's earlier outcomes (strictly before the row's event time),
-smoothed per-category rates learned from the training rows, and numeric attributes of
-the loan or hold. Earlier outcomes are counted per (patron, day): a running window inside
+the loan's or hold's categories (hashed, without their labels) and its numeric attributes. Earlier outcomes are counted per (patron, day): a running window inside
 each day plus the totals of earlier days (a window over per-day totals), so a very active
 patron is split over many window partitions instead of one.
 """
@@ -14,16 +13,15 @@ from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from noticekit.operators.common import broadcast_if, is_small
-from noticekit.session import shared_root
-
-# Pseudo-count pulling sparse rates toward the overall rate.
+# Pseudo-count pulling the rates of patrons with few earlier outcomes toward one half.
 SMOOTHING = 2.0
+# Slots that category values are hashed into.
+CATEGORY_SLOTS = 2048
 
 
 def prior_outcomes(rows: DataFrame, key: str, time_col: str, label_col: str) -> DataFrame:
@@ -50,54 +48,35 @@ def prior_outcomes(rows: DataFrame, key: str, time_col: str, label_col: str) ->
             .drop("_t", "_d", "_l", "_p", "_wn", "_wp", "_bn", "_bp"))
 
 
+def _prepare(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    out = (rows.withColumn("prior_rate", (F.col("prior_pos") + SMOOTHING / 2) / (F.col("prior_n") + SMOOTHING))
+           .withColumn("prior_log_n", F.log1p(F.col("prior_n"))))
+    return out.withColumns({f"{c}_name": F.coalesce(F.col(c).cast("string"), F.lit("")) for c in categories})
+
+
 @dataclass
 class RiskModel:
-    """A fitted score: per-category rates (with their checked size), the overall rate and
-    the regression."""
+    """A fitted score with the category columns that it reads."""
 
-    base_rate: float
-    encodings: dict
-    features: list
+    categories: Sequence[str]
     pipeline: PipelineModel
 
-    def _prepare(self, rows: DataFrame) -> DataFrame:
-        out = rows.withColumn("prior_rate", (F.col("prior_pos") + F.lit(SMOOTHING * self.base_rate))
-                              / (F.col("prior_n") + F.lit(SMOOTHING)))
-        out = out.withColumn("prior_log_n", F.log1p(F.col("prior_n")))
-        for col, (table, small) in self.encodings.items():
-            out = (out.join(broadcast_if(table, small), col, "left")
-                   .withColumn(f"{col}_rate", F.coalesce(F.col(f"{col}_rate"), F.lit(self.base_rate))))
-        return out
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``: the modelled probability of a positive outcome."""
-        scored = self.pipeline.transform(self._prepare(rows))
+        scored = self.pipeline.transform(_prepare(rows, self.categories))
         return scored.withColumn("risk", vector_to_array(F.col("probability"))[1]).drop(
-            "features_raw", "features", "rawPrediction", "probability", "prediction")
+            "numbers_raw", "numbers", "names", "features", "rawPrediction", "probability", "prediction")
 
 
 def fit_risk_model(train: DataFrame, label_col: str, numeric: Sequence[str],
                    categories: Sequence[str] = ()) -> RiskModel:
-    """Fit on labelled rows that already carry prior_n / prior_pos and the raw features.
-
-    Category rates are learned from ``train`` only; categories are dimension-sized
-    (libraries, patron groups); each rate table is checkpointed and broadcast only after
-    its size is checked.
-    """
-    shared_root(train.sparkSession)
-    base = float(train.select(F.avg(F.col(label_col).cast("double"))).first()[0] or 0.0)
-    encodings = {}
-    for col in categories:
-        rates = (train.groupBy(col)
-                 .agg(((F.sum(F.col(label_col).cast("double")) + F.lit(SMOOTHING * base))
-                       / (F.count("*") + F.lit(SMOOTHING))).alias(f"{col}_rate"))).checkpoint()
-        encodings[col] = (rates, is_small(rates))
-    features = ["prior_rate", "prior_log_n", *numeric, *[f"{c}_rate" for c in categories]]
-    stub = RiskModel(base, encodings, features, None)
-    prepared = stub._prepare(train).withColumn("label", F.col(label_col).cast("double"))
+    """Fit on labelled rows that already carry prior_n / prior_pos and the raw features."""
+    prepared = _prepare(train, categories).withColumn("label", F.col(label_col).cast("double"))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="features_raw", outputCol="features"),
+        VectorAssembler(inputCols=["prior_rate", "prior_log_n", *numeric], outputCol="numbers_raw", handleInvalid="keep"),
+        StandardScaler(inputCol="numbers_raw", outputCol="numbers"),
+        FeatureHasher(inputCols=[f"{c}_name" for c in categories], outputCol="names", numFeatures=CATEGORY_SLOTS),
+        VectorAssembler(inputCols=["numbers", "names"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ]).fit(prepared)
-    return RiskModel(base, encodings, features, pipeline)
+    return RiskModel(categories, pipeline)

@@ -12,7 +12,7 @@ from noticekit.sources.snapshot import LibrarySnapshot
 # ``{scope}`` placeholder is bound to the resolved units; tables are named in braces.
 DEFAULT_EXTRACT_SQL = """
 SELECT s.id AS setting_id, u.id AS usr, u.home_ou, s.value AS sms_value
-FROM {usr_setting} s
+FROM (SELECT DISTINCT id, usr, name, value FROM {usr_setting}) s
 JOIN {usr} u ON u.id = s.usr
 WHERE s.name = 'opac.default_sms_notify'
   AND u.deleted = false

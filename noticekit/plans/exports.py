@@ -48,10 +48,10 @@ def archive_hold_backfill(spark: SparkSession, tables_dir: str, archive_root: st
                           last="2024-01-15", hours=params.HOLD_RUN_HOURS) -> list[datetime]:
     """Archive the hold extract of every scheduled instant not yet archived, in one write
     with one partition per instant. Returns the instants written."""
-    todo = pending_instants(spark, archive_root, "hold", hourly_instants(first, last, hours))
+    todo = pending_instants(spark, archive_root, "hold_notice", hourly_instants(first, last, hours))
     if todo:
         rows = N.hold_notice_rows(LibrarySnapshot(spark, tables_dir), todo)
-        archive_feed(rows.select(*N.HOLD_COLUMNS, "run_at"), archive_root, "hold",
+        archive_feed(rows.select(*N.HOLD_COLUMNS, "run_at"), archive_root, "hold_notice",
                      run_stamp_col(F.col("run_at")))
     return todo
 
@@ -59,9 +59,9 @@ def archive_hold_backfill(spark: SparkSession, tables_dir: str, archive_root: st
 def archive_courtesy_backfill(spark: SparkSession, tables_dir: str, archive_root: str, first="2024-01-08",
                               last="2024-01-15", hour=params.COURTESY_RUN_HOUR) -> list[datetime]:
     """Archive the courtesy extract of every day not yet archived, one partition per day."""
-    todo = pending_instants(spark, archive_root, "courtesy", daily_instants(first, last, hour))
+    todo = pending_instants(spark, archive_root, "courtesy_notice", daily_instants(first, last, hour))
     if todo:
         rows = N.courtesy_notice_rows(LibrarySnapshot(spark, tables_dir), todo)
-        archive_feed(rows.select(*N.courtesy_columns(), "run_at"), archive_root, "courtesy",
+        archive_feed(rows.select(*N.courtesy_columns(), "run_at"), archive_root, "courtesy_notice",
                      run_stamp_col(F.col("run_at")))
     return todo

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticekit.session import new_work_dir
+from noticekit.sources.paths import exists
 from noticekit.sources.schemas import LIBRARY_TABLES, TABLE_SCHEMAS
 from noticekit.sources.snapshot import LibrarySnapshot, read_table
 
@@ -33,12 +34,8 @@ REFERENCES = [
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    """A table folder is committed once Spark's commit left readable data in it."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+    """A table folder is committed once Spark has marked its write as complete."""
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def load_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str, loaded_at: datetime | None = None,

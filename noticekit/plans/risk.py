@@ -13,9 +13,9 @@ from noticekit.operators.risk import fit_risk_model, prior_outcomes
 from noticekit.session import shared_root
 from noticekit.sources.snapshot import LibrarySnapshot
 
-LOAN_NUMERIC = ["period_days", "due_hour", "is_renewal"]
+LOAN_NUMERIC = ["period_days", "due_hour"]
 LOAN_CATEGORIES = ["circ_lib"]
-HOLD_NUMERIC = ["wait_days"]
+HOLD_NUMERIC = []
 HOLD_CATEGORIES = ["pickup_lib", "request_lib", "profile", "hold_type"]
 
 
@@ -26,16 +26,15 @@ def loan_risk_rows(circ: DataFrame, as_of) -> DataFrame:
     Scored: open loans not yet due at ``as_of``.
     """
     t = ts_lit(as_of)
-    loans = distinct_by_id(circ.select("id", "usr", "circ_lib", "parent_circ", "xact_start", "due_date",
-                                       "checkin_time", "xact_finish", "stop_fines"))
+    loans = circ.select("id", "usr", "circ_lib", "xact_start", "due_date",
+                                       "checkin_time", "xact_finish", "stop_fines")
     labelled = (F.col("stop_fines") == "CHECKIN") & F.col("checkin_time").isNotNull() & (F.col("checkin_time") <= t)
     scored = F.col("checkin_time").isNull() & F.col("xact_finish").isNull() & (F.col("due_date") > t)
-    rows = (loans.where(labelled | scored)
+    rows = (distinct_by_id(loans.where(labelled | scored))
             .withColumn("late", F.when(labelled, F.col("checkin_time") > F.col("due_date")))
             .withColumn("scored", scored)
             .withColumn("period_days", (F.unix_micros("due_date") - F.unix_micros("xact_start")) / F.lit(86_400_000_000.0))
-            .withColumn("due_hour", F.hour("due_date").cast("double"))
-            .withColumn("is_renewal", F.col("parent_circ").isNotNull().cast("double")))
+            .withColumn("due_hour", F.hour("due_date").cast("double")))
     return prior_outcomes(rows, "usr", "xact_start", "late")
 
 
@@ -65,10 +64,9 @@ def hold_risk_rows(holds: DataFrame, usr: DataFrame, as_of) -> DataFrame:
     rows = (holds.where(labelled | scored)
             .withColumn("no_show", F.when(labelled, F.col("fulfillment_time").isNull()))
             .withColumn("scored", scored)
-            .withColumn("wait_days", (F.unix_micros("shelf_time") - F.unix_micros("request_time")) / F.lit(86_400_000_000.0))
             .join(patrons, "usr", "left")
             .select("id", "usr", "pickup_lib", "request_lib", "hold_type", "profile", "shelf_time",
-                    "no_show", "scored", "wait_days"))
+                    "no_show", "scored"))
     return prior_outcomes(rows, "usr", "shelf_time", "no_show")
 
 

@@ -58,7 +58,7 @@ def last_committed_run(spark: SparkSession, run_log: str, feed: str, as_of) -> F
     except Exception:
         log = spark.createDataFrame([], RUN_LOG_SCHEMA)
     done = R.committed(log).where((F.col("feed") == feed) & (F.col("ended") <= F.lit(as_of)))
-    return done.select(F.coalesce(F.max("ended"), F.lit(params.NEVER_RUN)).alias("t")).scalar()
+    return done.select(F.coalesce(F.max("started"), F.lit(params.NEVER_RUN)).alias("t")).scalar()
 
 
 def _rows_for(snap: LibrarySnapshot, feed: str, as_of, scope: str | None):
@@ -109,7 +109,7 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
         stamp = run_stamp(as_of) if feed == "hold_notice" else as_of.strftime("%Y-%m-%d")
         file_path = f"{out}/files/{feed}/{stamp}/{int(wall_start.timestamp() * 1_000_000)}"
         write_feed_file(feed_lines(rows, columns, order, header_spaces=spaced), file_path)
-        archive_feed(rows.select(*columns), f"{out}/archive", feed, stamp)
+        archive_feed(rows.select(*columns), f"{out}/archive", feed, run_stamp(as_of))
         row_count = rows.count()
         if units is not None:
             ids = [r.id for r in units.orderBy("id").collect()]

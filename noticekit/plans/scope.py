@@ -12,22 +12,15 @@ from noticekit.session import shared_root
 from noticekit.sources.snapshot import LibrarySnapshot
 
 
-# Org closures already computed in this process, by session and org_unit input files.
-_CLOSURES: dict[tuple, DataFrame] = {}
-
-
 def closure(snap: LibrarySnapshot) -> DataFrame:
-    """The org closure of the snapshot, computed once per session and org table.
+    """The org closure of the snapshot, computed once per snapshot object.
 
     The tree is a small dimension; its closure is checkpointed to the shared folder so
     every job that scopes or rolls up reads a few hundred rows instead of re-running the
     recursive query.
     """
-    key = (snap.spark.sparkContext.applicationId, tuple(sorted(snap.org_unit.inputFiles())))
-    if key not in _CLOSURES:
-        shared_root(snap.spark)
-        _CLOSURES[key] = O.org_closure(snap.spark, snap.org_unit).checkpoint()
-    return _CLOSURES[key]
+    shared_root(snap.spark)
+    return snap.derived("org_closure", lambda: O.org_closure(snap.spark, snap.org_unit).checkpoint())
 
 
 def scope_units(snap: LibrarySnapshot, names: str | None = None,

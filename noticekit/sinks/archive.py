@@ -30,8 +30,11 @@ def archive_feed(rows: DataFrame, root: str, feed: str, stamp: Column | str) ->
 
     ``stamp`` is a literal stamp or a column, so one write can archive many run instants.
     """
-    stamp_col = F.lit(stamp) if isinstance(stamp, str) else stamp
-    tagged = rows.select(F.lit(feed).alias("feed"), stamp_col.alias("run_stamp"), *rows.columns)
+    if isinstance(stamp, str):
+        # Written as one partition, so that a rerun without rows replaces earlier ones too.
+        rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/feed={feed}/run_stamp={stamp}")
+        return
+    tagged = rows.select(F.lit(feed).alias("feed"), stamp.alias("run_stamp"), *rows.columns)
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed", "run_stamp").parquet(root))
 

@@ -12,6 +12,7 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticekit.sources.snapshot import SchemaMismatch
 from noticekit.sources.schemas import LIBRARY_TABLES, TABLE_SCHEMAS
 
 
@@ -41,8 +42,9 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str | None
     columns = []
     for field in declared.fields:
         source = present.get(field.name.lower())
-        value = F.col(source) if source else F.lit(None)
-        columns.append(value.cast(field.dataType).alias(field.name))
+        if source is None:
+            raise SchemaMismatch(f"table {table}: missing column {field.name}")
+        columns.append(F.col(source).cast(field.dataType).alias(field.name))
     return raw.select(*columns)
 
 

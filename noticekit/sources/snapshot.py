@@ -15,10 +15,6 @@ from noticekit.session import ensure_utc
 from noticekit.sources.schemas import TABLE_SCHEMAS
 
 
-# Size checks of org tables already made in this process, by session and input files.
-_ORG_SMALL: dict[tuple, bool] = {}
-
-
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
@@ -87,13 +83,9 @@ class LibrarySnapshot:
     @property
     def org_small(self) -> bool:
         """The organisation tree is within the dimension size limit, so it and frames
-        derived from it (scopes, systems, thresholds) may be broadcast. Checked once per
-        session and org table."""
+        derived from it (scopes, systems, thresholds) may be broadcast. Checked once per snapshot object."""
         if "org_small" not in self._flags:
-            key = (self.spark.sparkContext.applicationId, tuple(sorted(self.org_unit.inputFiles())))
-            if key not in _ORG_SMALL:
-                _ORG_SMALL[key] = is_small(self.org_unit)
-            self._flags["org_small"] = _ORG_SMALL[key]
+            self._flags["org_small"] = is_small(self.org_unit)
         return self._flags["org_small"]
 
     def dim(self, df: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from noticekit.functions.time import ts_lit
 from noticekit.operators import holds as H
 from noticekit.operators import notices as N
 from noticekit.session import ensure_utc, new_work_dir, shared_root
+from noticekit.sources.paths import is_folder
 from noticekit.sources.schemas import TABLE_SCHEMAS
 from noticekit.sources.snapshot import LibrarySnapshot
 from noticekit.streaming.upsert import read_upserted, upsert
@@ -24,7 +23,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
