@@ -34,12 +34,10 @@ def turn_prefixes(conversations: DataFrame) -> DataFrame:
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "t1", "t2")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     whole = F.struct("turn", "role", "t1", "t2")
-    return (turns
-            .withColumn("repeat", F.coalesce(whole.eqNullSafe(F.lag(whole).over(order)), F.lit(False)))
-            .withColumn("length", F.sum(F.when(F.col("repeat"), 0).otherwise(1)).over(running))
-            .withColumns({name: F.sum(F.when(F.col("repeat"), F.lit(0).cast("long")).otherwise(
-                _low_bits(F.xxhash64("length", source)))).over(running) for name, source in (("h1", "t1"), ("h2", "t2"))})
-            .withColumn("last", F.lead("t1").over(order).isNull()))
+    once = turns.withColumn("repeat", whole.eqNullSafe(F.lag(whole).over(order))).where(~F.coalesce("repeat", F.lit(False)))
+    return (once.withColumns({"length": F.row_number().over(order).cast("long"), "last": F.lead("t1").over(order).isNull()})
+            .withColumns({name: F.sum(_low_bits(F.xxhash64("length", source))).over(running)
+                          for name, source in (("h1", "t1"), ("h2", "t2"))}))
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     prefixes = turn_prefixes(conversations)
     finished = (prefixes.where("last").groupBy(*_KEY)
                 .agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("copies")))
-    continued = prefixes.where(~F.col("last") & ~F.col("repeat")).select(*_KEY).distinct()
+    continued = prefixes.where(~F.col("last")).select(*_KEY).distinct()
     return finished.join(continued, _KEY, "left_anti").select("conv_id", "length", "copies")
 
 
@@ -65,7 +63,7 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     known = conversations.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
     kept = maximal_conversations(known)
     key = ["conv_id", "turn", "role_key", "t1"]
-    places = (turn_prefixes(known).where(~F.col("repeat"))
+    places = (turn_prefixes(known)
               .select("conv_id", F.struct("turn").alias("turn"), F.struct("role").alias("role_key"), "t1", "length"))
     texts = (known.withColumn("t1", F.xxhash64(F.isnull("role"), "role", F.isnull("text"), "text", F.lit(1)))
              .select("conv_id", F.struct("turn").alias("turn"), F.struct("role").alias("role_key"), "t1", "role", "text")

@@ -85,8 +85,9 @@ class TemplateIndex:
             words, key = template.text.split(), template.key.split()
             at = next(i for i in range(len(words)) if words[i: i + len(key)] == key)
             self.keys.append(np.arange(at, at + len(key)))
-        self.anchors = [sorted(range(len(words)), key=lambda i: (frequency.get(words[i], 0), i))[:ANCHORS]
-                        for words in (t.text.split() for t in self.templates)]
+        # From the key phrase, because the rest of a licence text may be missing.
+        self.anchors = [sorted(key.tolist(), key=lambda i: (frequency.get(template.text.split()[i], 0), i))[:ANCHORS]
+                        for template, key in zip(self.templates, self.keys)]
 
     def find(self, words: Words) -> Iterator[tuple[Template, np.ndarray, np.ndarray]]:
         """Each template with the words where it begins and the share of its words in place there."""

@@ -181,5 +181,5 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
 
     if not isinstance(documents.schema["text"].dataType, StringType):
         raise TypeError("text must be a string column")
-    return (documents.join(repeats.copies, "doc_id", "left_anti").join(repeats.starts, "doc_id", "left")
-            .select(*names, "starts").mapInArrow(cut, documents.schema))
+    return (documents.join(repeats.copies, "doc_id", "left_anti").join(repeats.starts.withColumnRenamed("starts", "_removed"), "doc_id", "left")
+            .select(*names, "_removed").mapInArrow(cut, documents.schema))
