@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from noticekit.llm.words import small_batches
+
 # How byte-level BPE vocabularies cut text into words before merging.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -31,6 +33,7 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 REMEMBERED_WORDS = 150_000
 BATCH_CHARS = 2_000_000
+DECODED_ROWS = 500
 
 
 def _byte_names() -> dict[int, str]:
@@ -194,7 +197,7 @@ def encode_texts(rows: DataFrame, vocabulary_json: str, text: str = "text", ids:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches, text):
             start = 0
             for group in _groups(batch.column(text).to_pylist()):
                 coded = coder.encode(group)
@@ -214,7 +217,7 @@ def decode_ids(rows: DataFrame, vocabulary_json: str, ids: str = "token_ids", te
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(vocabulary.value)
-        for batch in batches:
+        for batch in (batch.slice(start, DECODED_ROWS) for batch in batches for start in range(0, batch.num_rows, DECODED_ROWS)):
             values = [coder.decode(np.asarray(row.values, np.int64)) if row.is_valid else "" for row in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.string())], names=[*batch.schema.names, text])
 
