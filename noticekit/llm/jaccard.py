@@ -28,6 +28,8 @@ EXTRA_PERCENT = 10
 # Sets compared at once in a task; larger groups are dealt into tiles of two such parts.
 TILE_SETS = 512
 _TILE_COLUMNS = 4096
+# Inverted lists are keyed by the upper 48 bits of a shingle. Two shingles may meet in one list; sets are compared whole.
+_KEY_SHIFT = 16
 
 _SET_KEY = ["n", "k1", "k2"]
 
@@ -171,17 +173,19 @@ def _large_links(texts: DataFrame, sets: DataFrame, size: int, percent: int, fol
     # Both sets of a pair look up the shingles up to some hash, and one of them shares all but `lack` of its own
     # up to there. The smallest possible partner therefore leaves this many repeated ones.
     needed = 1 + F.floor(F.ceil(F.col("n") * percent / 100) * EXTRA_PERCENT / 100)
-    lookups = large.select("doc_id", F.explode("lookup").alias("shingle"))
+    lookups = large.select("doc_id", F.explode("lookup").alias("shingle")).withColumn("shingle", F.shiftright("shingle", _KEY_SHIFT))
     repeated = lookups.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("shingle")
     hits = lookups.join(repeated, "shingle").groupBy("doc_id").agg(F.count(F.lit(1)).alias("hits"))
     possible = large.join(hits, "doc_id").where(F.col("hits") >= needed).select("doc_id", "n")
-    (texts.join(possible, "doc_id").select("doc_id", "text").mapInArrow(_full_sets(size), "doc_id long, shingles array<long>")
-     .dropDuplicates(["doc_id"]).withColumn("n", F.size("shingles").cast("long")).write.parquet(f"{folder}/possible"))
+    # Repeated ids go before texts become sets: the join has already brought them together.
+    (texts.join(possible.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+     .mapInArrow(_full_sets(size), "doc_id long, shingles array<long>")
+     .withColumn("n", F.size("shingles").cast("long")).write.parquet(f"{folder}/possible"))
     full = spark.read.schema("doc_id long, shingles array<long>, n long").parquet(f"{folder}/possible")
 
     # Rarest first: a set and its partner share one of their `lack` + 1 rarest shingles. Shingles of one set
     # only come first but are never written back; a set with more than `lack` of them has no partner.
-    held = full.select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    held = full.select("doc_id", "n", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftright("shingle", _KEY_SHIFT))
     counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     rarest = (held.join(counts, "shingle").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("common"))
               .withColumn("open", (lack + 1 - (F.col("n") - F.size("common"))).cast("int")).where("open > 0")
