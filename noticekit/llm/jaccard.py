@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from noticekit.llm.components import connected_components
 from noticekit.llm.words import NOT_SPACE, small_batches, split_words, stir, window_hashes
+from noticekit.operators.common import broadcast_if, is_small
 from noticekit.session import new_work_dir
 
 # A set is looked up by its lowest shingles by hash, this percentage more than a partner must share one of;
@@ -31,6 +32,9 @@ _TILE_COLUMNS = 4096
 # Inverted lists are keyed by the upper 48 bits of a shingle. Two shingles may meet in one list; sets are compared whole.
 _KEY_SHIFT = 16
 
+# Up to this many ids are sent to the texts or sets that they choose; with more, these are shuffled by id.
+IDS_SENT = 1_000_000
+
 _SET_KEY = ["n", "k1", "k2"]
 
 
@@ -151,6 +155,16 @@ def _link_tile(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return link
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``doc_id`` is among the stored ``ids``."""
+    return rows.join(broadcast_if(ids, is_small(ids, IDS_SENT)), "doc_id", "left_semi")
+
+
 def _small_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links among small sets, from the subsets that they share.
 
@@ -176,9 +190,8 @@ def _large_links(texts: DataFrame, sets: DataFrame, size: int, percent: int, fol
     lookups = large.select("doc_id", F.explode("lookup").alias("shingle")).withColumn("shingle", F.shiftright("shingle", _KEY_SHIFT))
     repeated = lookups.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("shingle")
     hits = lookups.join(repeated, "shingle").groupBy("doc_id").agg(F.count(F.lit(1)).alias("hits"))
-    possible = large.join(hits, "doc_id").where(F.col("hits") >= needed).select("doc_id", "n")
-    # Repeated ids go before texts become sets: the join has already brought them together.
-    (texts.join(possible.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    possible = _stored(large.select("doc_id", "n").join(hits, "doc_id").where(F.col("hits") >= needed).select("doc_id"), f"{folder}/ids")
+    (_chosen(texts, possible).dropDuplicates(["doc_id"])
      .mapInArrow(_full_sets(size), "doc_id long, shingles array<long>")
      .withColumn("n", F.size("shingles").cast("long")).write.parquet(f"{folder}/possible"))
     full = spark.read.schema("doc_id long, shingles array<long>, n long").parquet(f"{folder}/possible")
@@ -221,8 +234,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     texts.mapInArrow(_signatures(size, percent), schema).write.parquet(f"{folder}/sets")
     signed = spark.read.schema(schema).parquet(f"{folder}/sets")
     known = signed.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    firsts = known.groupBy(*_SET_KEY).agg(F.min("doc_id").alias("first"))
-    sets = known.join(firsts.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
+    firsts = _stored(known.groupBy(*_SET_KEY).agg(F.min("doc_id").alias("first")), f"{folder}/firsts")
+    sets = _chosen(known, firsts.select(F.col("first").alias("doc_id")))
     links = _small_links(sets, percent).unionByName(_large_links(texts, sets, size, percent, folder))
     components = connected_components(links).withColumnRenamed("node", "first")
     classes = firsts.join(components, "first", "left").withColumn("component_id", F.coalesce("component", "first"))
