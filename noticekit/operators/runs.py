@@ -129,6 +129,63 @@ def manifest(runs: DataFrame, prefix: str = params.DEFAULT_FILE_PREFIX) -> DataF
     return runs.select("id", token.alias("feed_token"), name.alias("file_name"), dest.alias("destination"))
 
 
+def upload_queue(runs: DataFrame, uploads: DataFrame, prefix: str = params.DEFAULT_FILE_PREFIX) -> DataFrame:
+    """Feed files still due for upload: (destination, position, file_name, run_id, failed_attempts).
+
+    A run wrote its file if it has no error or an upload was tried. Runs with the same file name
+    overwrite each other, so a file belongs to the latest one, and is due until an upload of that
+    very run completed. Dry runs upload nothing.
+    """
+    tried = uploads.groupBy(F.col("run").alias("id")).agg(
+        F.count_distinct("id").alias("attempts"),
+        F.max(F.col("ended").isNotNull() & F.col("error").isNull()).alias("completed"))
+    written = (runs.where(~F.col("dry_run").eqNullSafe(F.lit(True))).dropDuplicates(["id"]).join(tried, "id", "left")
+               .where(F.col("error").isNull() | F.col("attempts").isNotNull())
+               .select("id", "started", "attempts", "completed"))
+    named = manifest(runs, prefix).where(F.col("file_name").isNotNull()).dropDuplicates(["id"])
+    latest = (written.join(named, "id").groupBy("destination", "file_name")
+              .agg(F.max(F.struct("started", "id", "attempts", "completed")).alias("run")))
+    due = (latest.where(~F.coalesce("run.completed", F.lit(False)))
+           .withColumn("day", F.to_date("run.started")))
+    # File names of a destination sort by day first, so positions are counted per day and then shifted.
+    days = due.groupBy("destination", "day").agg(F.count(F.lit(1)).alias("files"))
+    earlier = Window.partitionBy("destination").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = days.select("destination", "day", F.coalesce(F.sum("files").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("destination", "day").orderBy("file_name"))
+    return (due.withColumn("place", place).join(shifts, ["destination", "day"])
+            .select("destination", (F.col("place") + F.col("before")).cast("int").alias("position"), "file_name",
+                    F.col("run.id").alias("run_id"), F.coalesce("run.attempts", F.lit(0)).cast("long").alias("failed_attempts")))
+
+
+def missed_runs(runs: DataFrame, as_of, schedule: dict[str, tuple[int, ...]] = params.RUN_HOURS) -> DataFrame:
+    """Unbroken series of scheduled instants at which a feed never ran or never committed.
+
+    ``schedule`` has each feed's hours of the day (UTC, ascending). An instant is met by a committed run
+    that started from then on and before the feed's next instant. The schedule begins on the day of the
+    log's first run and ends before ``as_of``; an empty log misses nothing.
+    """
+    hours = F.create_map(*[x for feed, at in schedule.items() for x in (F.lit(feed), F.array(*map(F.lit, at)))])
+    instant = lambda day, hour: F.timestamp_seconds(F.unix_timestamp(day.cast("timestamp")) + hour * 3600)
+    today = F.col("started").cast("date")
+    passed = F.filter(hours[F.col("feed")], lambda hour: hour <= F.hour("started"))
+    slot = F.when(F.size(passed) > 0, instant(today, F.array_max(passed))).otherwise(
+        instant(F.date_sub(today, 1), F.array_max(hours[F.col("feed")])))
+    is_committed = F.col("error").isNull() & F.col("ended").isNotNull() & F.col("dry_run").eqNullSafe(F.lit(False))
+    ran = (runs.where(F.col("feed").isin(*schedule) & F.col("started").isNotNull()).groupBy("feed", slot.alias("slot"))
+           .agg(F.max(is_committed).alias("met"), F.count_distinct("id").alias("runs")))
+    days = (runs.agg(F.min("started").alias("first")).where(F.col("first") < ts_lit(as_of))
+            .select(F.explode(F.sequence(F.to_date("first"), F.to_date(ts_lit(as_of)))).alias("day")))
+    slots = (days.select("day", F.explode(hours).alias("feed", "hours")).select("day", "feed", F.explode("hours").alias("hour"))
+             .select("feed", instant(F.col("day"), F.col("hour")).alias("slot")).where(F.col("slot") < ts_lit(as_of)))
+    met = F.coalesce("met", F.lit(False))
+    # Between two met instants all missed ones have seen the same number of met ones.
+    series = F.sum(met.cast("int")).over(Window.partitionBy("feed").orderBy("slot"))
+    return (slots.join(ran, ["feed", "slot"], "left").withColumn("series", series).where(~met).groupBy("feed", "series")
+            .agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.count(F.lit(1)).alias("slots"),
+                 F.coalesce(F.sum("runs"), F.lit(0)).alias("uncommitted_runs"))
+            .drop("series"))
+
+
 def retention(files: DataFrame, keep=params.ARCHIVE_KEEP) -> DataFrame:
     """(file_name, feed, keep): the newest files of each feed by name are kept.
 

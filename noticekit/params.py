@@ -59,6 +59,8 @@ DEFAULT_SUCCESS_RECIPIENTS = "ops@example.org,  circ@example.org ,ops@example.or
 # courtesy extract.
 HOLD_RUN_HOURS = tuple(range(8, 21))
 COURTESY_RUN_HOUR = 11
+# Scheduled run hours of every feed.
+RUN_HOURS = {"notice_prefs": (1,), "courtesy_notice": (COURTESY_RUN_HOUR,), "hold_notice": HOLD_RUN_HOURS}
 
 # Subject prefixes of the two SMS message templates.
 SMS_CHECK_SUBJECT_PREFIX = "EGTEST+"

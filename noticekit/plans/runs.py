@@ -60,6 +60,22 @@ def feed_manifest(spark: SparkSession, tables_dir: str, prefix: str = params.DEF
     return R.manifest(_runs(spark, tables_dir), prefix).select("id", "file_name", "destination")
 
 
+def hold_notice_upload_queue(spark: SparkSession, tables_dir: str, queue_path: str | None = None,
+                             prefix: str = params.DEFAULT_FILE_PREFIX) -> DataFrame:
+    """Feed files still due for upload, in order per destination, written to ``queue_path`` (a fresh
+    folder by default) so that a stopped uploader can resume."""
+    snap = LibrarySnapshot(spark, tables_dir)
+    queue = R.upload_queue(snap.extract_run, snap.table("feed_upload"), prefix)
+    path = queue_path or new_work_dir(spark, "upload_queue")
+    queue.write.parquet(path)
+    return spark.read.schema(queue.schema).parquet(path)
+
+
+def missed_run_gaps(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+    """Stretches of the schedule in which a feed never ran or never succeeded, to be replayed."""
+    return R.missed_runs(_runs(spark, tables_dir), as_of)
+
+
 def archive_retention_plan(spark: SparkSession, tables_dir: str, prefix: str = params.DEFAULT_FILE_PREFIX) -> DataFrame:
     """Which archived feed files to keep; nothing is deleted."""
     runs = _runs(spark, tables_dir).where(F.col("error").isNull())

@@ -63,7 +63,8 @@ def _sms_text(value):
 def test_call_number_messages_against_pandas(spark, sf001):
     import pandas as pd
     tables = {n: pd.read_parquet(f"{sf001}/{n}.parquet") for n in
-              ["hold_request", "usr", "usr_setting", "asset_copy", "call_number", "bib_record", "org_unit"]}
+              ["hold_request", "usr", "usr_setting", "asset_copy", "call_number", "bib_record", "org_unit", "copy_location"]}
+    places = dict(zip(tables["copy_location"].id, tables["copy_location"].name))
     h = tables["hold_request"]
     h = h[h.current_copy.notna() & h.cancel_time.isna()]
     usr = tables["usr"]
@@ -91,14 +92,14 @@ def test_call_number_messages_against_pandas(spark, sf001):
         loc = best.get(cn_id, (None,))[0]
         lib = orgs.name.get(cn.owning_lib)
         title, author = _expected(bibs.marc.get(cn.record)) if cn.record in bibs.index else (None, None)
-        lines = [f"Call Number: {cn.label}", f"Location: {'' if loc is None else int(loc)}",
+        lines = [f"Call Number: {cn.label}", f"Location: {places.get(loc) or ''}",
                  f"Library: {lib or ''}"]
         if title:
             lines.append(f"Title: {title}")
         if author:
             lines.append(f"Author: {author}")
         sms = _sms_text(number[r.usr])
-        expected[r.id] = (r.usr, None if sms is None else "CALLNO+" + sms, "\n".join(lines))
+        expected[r.id] = (r.usr, "CALLNO+" + (sms or ""), "\n".join(lines))
     from noticekit.plans import messages
     got = {r.hold_id: (r.usr, r.subject, r.body) for r in messages.call_number_messages(spark, sf001).collect()}
     assert got == expected
