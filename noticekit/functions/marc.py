@@ -1,18 +1,17 @@
 """Title and main author from MARC21 XML records.
 
-The record is parsed with Spark's built-in XML reader (namespaces ignored, text kept
-exactly). A record that is not well-formed XML parses to null, so both fields are null.
+Records are read with Python's XML parser in Arrow batches: Spark's own XML reader drops
+subfields of white space only and text beside comments, and accepts text after the record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from xml.etree import ElementTree
 
-_MARC_SCHEMA = ("datafield array<struct<_tag: string, "
-                "subfield: array<struct<_code: string, _VALUE: string>>>>")
-_XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
-                "ignoreNamespace": "true", "valueTag": "_VALUE", "attributePrefix": "_"}
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 TITLE_TAG = "245"
 TITLE_CODES = ("a", "b")
@@ -20,28 +19,29 @@ AUTHOR_TAG = "100"
 AUTHOR_CODE = "a"
 
 
-def parse_marc(marc: Column) -> Column:
-    """Array of data fields (tag plus ordered subfields), or null when malformed."""
-    return F.from_xml(marc, _MARC_SCHEMA, _XML_OPTIONS).getField("datafield")
-
-
-def _first_field(fields: Column, tag: str) -> Column:
-    return F.try_element_at(F.filter(fields, lambda f: f.getField("_tag") == F.lit(tag)), F.lit(1))
-
-
-def marc_title(fields: Column) -> Column:
-    """Subfields a and b of the first 245 field, concatenated in document order with no
-    separator; null when there is no 245 field."""
-    field = _first_field(fields, TITLE_TAG)
-    subs = F.filter(field.getField("subfield"),
-                    lambda s: s.getField("_code").isin(*TITLE_CODES))
-    text = F.array_join(F.transform(subs, lambda s: F.coalesce(s.getField("_VALUE"), F.lit(""))), "")
-    return F.when(field.isNotNull(), F.coalesce(text, F.lit("")))
-
-
-def marc_author(fields: Column) -> Column:
-    """The first subfield a of the first 100 field; null when absent."""
-    field = _first_field(fields, AUTHOR_TAG)
-    sub = F.try_element_at(F.filter(field.getField("subfield"),
-                                    lambda s: s.getField("_code") == F.lit(AUTHOR_CODE)), F.lit(1))
-    return sub.getField("_VALUE")
+def _subfields(record: ElementTree.Element, tag: str, codes: tuple[str, ...]) -> list[str] | None:
+    """Texts of the first ``tag`` field's subfields with one of ``codes``; None without such a field."""
+    field = next((f for f in record.iterfind(".//{*}datafield") if f.get("tag") == tag), None)
+    if field is None:
+        return None
+    return ["".join(s.itertext()) for s in field.iterfind("{*}subfield") if s.get("code") in codes]
+
+
+def title_and_author(marc: str | None) -> tuple[str | None, str | None]:
+    """Subfields a and b of the first 245 field joined as they are, and the first subfield a of
+    the first 100 field. Absent fields are None; so are both if the record is null or not well-formed."""
+    if marc is None:
+        return None, None
+    try:
+        record = ElementTree.fromstring(marc)
+    except ElementTree.ParseError:
+        return None, None
+    title = _subfields(record, TITLE_TAG, TITLE_CODES)
+    author = _subfields(record, AUTHOR_TAG, (AUTHOR_CODE,))
+    return None if title is None else "".join(title), author[0] if author else None
+
+
+@F.pandas_udf(StructType().add("marc_title", StringType()).add("marc_author", StringType()))
+def marc_title_author(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for marc in batches:
+        yield pd.DataFrame([title_and_author(m) for m in marc], columns=["marc_title", "marc_author"], dtype=object)

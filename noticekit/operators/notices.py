@@ -74,11 +74,13 @@ def hold_notice_rows(snap: LibrarySnapshot, instants) -> DataFrame:
     """Hold-ready notices at each run instant.
 
     Holds on the pickup shelf, whose current copy reaches a titled record, for live
-    SMS-opted patrons with a current card, at an existing pickup library.
+    SMS-opted patrons with a current card, at an existing pickup library. The holds on the
+    shelf are stored once, so the hold table is read once.
     """
+    shared_root(snap.spark)
     holds = snap.hold_request.select("id", "usr", "pickup_lib", "current_copy", "capture_time", "shelf_time",
                                      "shelf_expire_time", "fulfillment_time", "cancel_time")
-    shelf = H.holds_on_shelf(holds, instants).drop("capture_time", "fulfillment_time", "cancel_time")
+    shelf = H.holds_on_shelf(holds, instants).drop("capture_time", "fulfillment_time", "cancel_time").checkpoint()
     pickup = snap.dim(snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION")))
     rows = (with_items(shelf, "current_copy", snap, require_title=True)
             .join(notice_patrons(snap, shelf).select("usr", "patron_barcode"), "usr")
@@ -100,16 +102,18 @@ def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COU
     """Due-soon notices with renewal eligibility at each run instant.
 
     Open loans due from the run date to ``days`` later, with an existing copy and call
-    number, for gated patrons. The title may be null.
+    number, for gated patrons. The title may be null. The loans of the window are stored
+    once; besides them only the patrons' balances are read from the loan table.
     """
     shared_root(snap.spark)
     instants = [as_utc(t) for t in instants]
     lo = utc_midnight(min(instants))
     hi = utc_midnight(max(instants)) + timedelta(days=days + 1)
-    window = (L.open_loans(snap.circulation)
-              .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
-              .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks"))
-    due = expand_instants(distinct_by_id(window), instants, _due_soon(days))
+    window = distinct_by_id(
+        L.open_loans(snap.circulation)
+        .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
+        .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks")).checkpoint()
+    due = expand_instants(window, instants, _due_soon(days))
     patrons = notice_patrons(snap, window).select("usr", "patron_barcode")
     base = (with_items(due.withColumnRenamed("target_copy", "copy_id"), "copy_id", snap, require_title=False)
             .join(patrons, "usr")
@@ -137,12 +141,12 @@ def loan_eligibility_rows(snap: LibrarySnapshot, as_of) -> DataFrame:
     """Renewal decision of every open loan, whatever its due date, copy or patron."""
     shared_root(snap.spark)
     loans = distinct_by_id(L.open_loans(snap.circulation)
-                           .select("id", "usr", "circ_lib", "target_copy", "renewal_remaining", "renew_checks"))
+                           .select("id", "usr", "circ_lib", "target_copy", "renewal_remaining", "renew_checks")).checkpoint()
     base = (loans.withColumn("run_at", ts_lit(as_of))
             .withColumnRenamed("id", "circ_id").withColumnRenamed("target_copy", "copy_id"))
     return renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
                          snap.hold_request, snap.hold_copy_map, [as_of], small_org=snap.org_small,
-                         users=L.open_loans(snap.circulation).select("usr").distinct())
+                         users=loans.select("usr").distinct())
 
 
 def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
@@ -169,7 +173,8 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
     def in_window(t):
         midnight = F.date_trunc("day", t)
         return (F.col("due_date") > midnight - F.make_interval(days=F.lit(days))) & (F.col("due_date") < midnight)
-    loans = expand_instants(loans, instants, in_window)
+    # Stored once: patrons, items and renewals are all looked up from these loans.
+    loans = expand_instants(loans, instants, in_window).checkpoint()
     patrons = notice_patrons(snap, loans).select("usr", "patron_barcode")
     base = with_items(loans, "target_copy", snap, require_title=True).join(patrons, "usr")
     # Renewals are counted only for the window's loans (a superset of the notices, taken

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticekit import params
-from noticekit.functions.marc import marc_author, marc_title, parse_marc
+from noticekit.functions import marc
 from noticekit.functions.text import sanitize_field
 from noticekit.functions.time import ts_lit
 from noticekit.operators import holds as H
@@ -28,9 +28,7 @@ def loan_title_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marc_fields(bibs: DataFrame) -> DataFrame:
     """(id, marc_title, marc_author) of MARC records."""
-    parsed = bibs.select("id", parse_marc(F.col("marc")).alias("fields"))
-    return parsed.select("id", marc_title(F.col("fields")).alias("marc_title"),
-                         marc_author(F.col("fields")).alias("marc_author"))
+    return bibs.select("id", marc.marc_title_author("marc").alias("fields")).select("id", "fields.*")
 
 
 def marc_title_author(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from noticekit.operators import notices as N
 from noticekit.operators import orgs as O
 from noticekit.operators.renewal import block_reasons
 from noticekit.plans.scope import closure, scope_units
+from noticekit.session import new_work_dir
+from noticekit.sinks.feed_file import write_feed_files_by
 from noticekit.sources.snapshot import LibrarySnapshot
 
 
@@ -64,12 +66,16 @@ def incremental_hold_notices(spark: SparkSession, tables_dir: str, as_of=params.
             .orderBy("shelf_time", "hold_id").select(*N.HOLD_COLUMNS, "LAST_RUN"))
 
 
-def hold_notice_by_system(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
-    """Hold-ready notices labelled with the library system of the pickup library."""
+def hold_notice_by_system(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """Hold-ready notices labelled with the library system of the pickup library, and written
+    as one feed file per system under ``out_dir`` (a fresh folder by default)."""
     snap = _snap(spark, tables_dir)
     systems = snap.dim(O.nearest_of_type(closure(snap), snap.org_unit, broadcast=snap.org_small)
                        .withColumnRenamed("unit", "pickup_lib").withColumnRenamed("system", "SYSTEM"))
-    rows = N.hold_notice_rows(snap, [as_of]).join(systems, "pickup_lib", "left")
+    rows = N.hold_notice_rows(snap, [as_of]).join(systems, "pickup_lib", "left").checkpoint()
+    write_feed_files_by(rows, "SYSTEM", N.HOLD_COLUMNS, ["shelf_time", "hold_id"],
+                        out_dir or new_work_dir(spark, "hold_notice_by_system"), header_spaces=True)
     return rows.orderBy("SYSTEM", "shelf_time", "hold_id").select("SYSTEM", *N.HOLD_COLUMNS)
 
 
@@ -90,14 +96,19 @@ def courtesy_notice_extract(spark: SparkSession, tables_dir: str, as_of=params.D
     return rows.orderBy("due_date", "circ_id").select(*N.courtesy_columns())
 
 
-def courtesy_notice_by_system(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
-    """Due-soon notices labelled with the library system of the lending library. The
-    renewal figures are computed over all libraries before the split."""
+def courtesy_notice_by_system(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF,
+                              out_dir: str | None = None) -> DataFrame:
+    """Due-soon notices labelled with the library system of the lending library, and written
+    as one feed file per system under ``out_dir`` (a fresh folder by default). The renewal
+    figures are computed over all libraries before the split."""
     snap = _snap(spark, tables_dir)
     systems = snap.dim(O.nearest_of_type(closure(snap), snap.org_unit, broadcast=snap.org_small)
                        .withColumnRenamed("unit", "circ_lib").withColumnRenamed("system", "SYSTEM"))
-    rows = N.courtesy_notice_rows(snap, [as_of]).join(systems, "circ_lib", "left")
-    return rows.orderBy("SYSTEM", "due_date", "circ_id").select("SYSTEM", *N.courtesy_columns())
+    rows = (N.courtesy_notice_rows(snap, [as_of]).join(systems, "circ_lib", "left")
+            .select("SYSTEM", "due_date", "circ_id", *N.courtesy_columns()).checkpoint())
+    write_feed_files_by(rows, "SYSTEM", N.COURTESY_COLUMNS, ["due_date", "circ_id"],
+                        out_dir or new_work_dir(spark, "courtesy_notice_by_system"))
+    return rows.orderBy("SYSTEM", "due_date", "circ_id").select("SYSTEM", *N.COURTESY_COLUMNS)
 
 
 def courtesy_notice_backfill(spark: SparkSession, tables_dir: str, first="2024-01-08", last="2024-01-15",
@@ -199,14 +210,13 @@ def patron_notice_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patron, how many hold-ready, due-soon and overdue notices they would get."""
     snap = _snap(spark, tables_dir)
     holds, courtesy, overdue = _all_feeds(snap)
-    per_usr = (holds.select("usr", F.lit(1).alias("h"), F.lit(0).alias("c"), F.lit(0).alias("o"))
-               .unionByName(courtesy.select("usr", F.lit(0).alias("h"), F.lit(1).alias("c"), F.lit(0).alias("o")))
-               .unionByName(overdue.select("usr", F.lit(0).alias("h"), F.lit(0).alias("c"), F.lit(1).alias("o")))
-               .groupBy("usr").agg(F.sum("h").cast("long").alias("holds_ready"),
-                                   F.sum("c").cast("long").alias("due_soon"),
-                                   F.sum("o").cast("long").alias("overdue")))
-    barcodes = N.notice_patrons(snap).select("usr", F.col("patron_barcode").alias("barcode"))
-    return per_usr.join(barcodes, "usr", "left").select("usr", "barcode", "holds_ready", "due_soon", "overdue")
+    notices = None
+    for feed, rows in (("h", holds), ("c", courtesy), ("o", overdue)):
+        part = rows.select("usr", F.col("patron_barcode").alias("barcode"), F.lit(feed).alias("feed"))
+        notices = part if notices is None else notices.unionByName(part)
+    return notices.groupBy("usr").agg(
+        F.max("barcode").alias("barcode"), F.count_if(F.col("feed") == "h").alias("holds_ready"),
+        F.count_if(F.col("feed") == "c").alias("due_soon"), F.count_if(F.col("feed") == "o").alias("overdue"))
 
 
 def notice_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,27 +16,31 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticekit import params
+from noticekit.functions.text import scope_key
 from noticekit.functions.time import as_utc
 from noticekit.operators import notices as N
 from noticekit.operators import runs as R
 from noticekit.plans.scope import scope_units
-from noticekit.session import ensure_utc, shared_root
-from noticekit.sinks.archive import archive_feed, run_stamp
+from noticekit.session import ensure_utc, new_work_dir, shared_root
+from noticekit.sinks.archive import archive_feed, read_archive, run_stamp
 from noticekit.sinks.feed_file import feed_lines, write_feed_file
 from noticekit.sources.schemas import TABLE_SCHEMAS
 from noticekit.sources.snapshot import LibrarySnapshot
 
 RUN_LOG_SCHEMA = TABLE_SCHEMAS["extract_run"]
+COURTESY_ARCHIVE_SCHEMA = ("PATRON_BARCODE string, ITEM_BARCODE string, TITLE string, DUEDATE date, FINES_OWED decimal(18,2), "
+                           "HOLD_COUNT bigint, TIMES_RENEWED string, MAX_RENEWAL string, RENEWAL_REMAINING int")
 
 
 @dataclass
 class FeedRun:
     """What a run produced: the run-log row and what the caller uploads and mails."""
 
+    run_id: int
     feed: str
     started: datetime
     ended: datetime | None
@@ -72,7 +76,8 @@ def _rows_for(snap: LibrarySnapshot, feed: str, as_of, scope: str | None):
         return rows, N.HOLD_COLUMNS, ["shelf_time", "hold_id"], True, None
     if feed == "courtesy_notice":
         rows = N.courtesy_notice_rows(snap, [as_of]).select("circ_id", "due_date", *N.courtesy_columns())
-        return rows, N.COURTESY_COLUMNS, ["due_date", "circ_id"], False, None
+        # The scope names the run in the ledger; courtesy notices cover every library.
+        return rows, N.COURTESY_COLUMNS, ["due_date", "circ_id"], False, scope_units(snap, names=scope)
     if feed == "overdue_notice":
         units = scope_units(snap, names=scope)
         rows = N.overdue_notice_rows(snap, units, as_of)
@@ -84,12 +89,14 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
              scope: str | None = None, dry_run: bool = False, prefix: str = params.DEFAULT_FILE_PREFIX,
              alert_policy: str = params.HOLD_ALERT_POLICY,
              error_recipients: str = params.DEFAULT_ERROR_RECIPIENTS,
-             success_recipients: str = params.DEFAULT_SUCCESS_RECIPIENTS, incremental: bool = False) -> FeedRun:
+             success_recipients: str = params.DEFAULT_SUCCESS_RECIPIENTS, incremental: bool = False,
+             ended: datetime | None = None) -> FeedRun:
     """Run one extract of ``feed`` into ``out_root`` (files/, archive/, run_log/, ledger/).
 
     With ``incremental`` (hold runs) only holds shelved after the last committed run in
     this run log are sent, so a restarted hourly job does not resend notices; the run is
-    appended to the log only after its file is written.
+    appended to the log only after its file is written. ``ended`` is the logged end of the
+    run, by default ``as_of`` plus the time it took.
     """
     ensure_utc(spark)
     shared_root(spark)
@@ -97,6 +104,7 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
     # The run log records the run instant as the start, so replays of past instants log
     # the times they stand for; the end adds the elapsed wall time.
     wall_start = datetime.now(timezone.utc)
+    run_id = int(wall_start.timestamp() * 1_000_000)
     as_of = as_utc(as_of or wall_start)
     started = as_of
     snap = LibrarySnapshot(spark, tables_dir)
@@ -107,7 +115,7 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
             rows = rows.where(F.col("shelf_time") > last_committed_run(spark, f"{out}/run_log", feed, as_of))
         rows = rows.checkpoint()
         stamp = run_stamp(as_of) if feed == "hold_notice" else as_of.strftime("%Y-%m-%d")
-        file_path = f"{out}/files/{feed}/{stamp}/{int(wall_start.timestamp() * 1_000_000)}"
+        file_path = f"{out}/files/{feed}/{stamp}/{run_id}"
         write_feed_file(feed_lines(rows, columns, order, header_spaces=spaced), file_path)
         archive_feed(rows.select(*columns), f"{out}/archive", feed, run_stamp(as_of))
         row_count = rows.count()
@@ -119,9 +127,9 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
         raise_later = exc
     else:
         raise_later = None
-    ended = as_of + (datetime.now(timezone.utc) - wall_start) if error is None else None
+    ended = (ended or as_of + (datetime.now(timezone.utc) - wall_start)) if error is None else None
     run = spark.createDataFrame(
-        [(int(wall_start.timestamp() * 1_000_000), feed, ids or [], started, ended, row_count, error, dry_run)],
+        [(run_id, feed, ids or [], started, ended, row_count, error, dry_run)],
         RUN_LOG_SCHEMA)
     run.write.mode("append").parquet(f"{out}/run_log")
     named = R.manifest(run, prefix).first()
@@ -134,5 +142,40 @@ def run_feed(spark: SparkSession, tables_dir: str, out_root: str, feed: str, as_
         R.upsert_history(spark, f"{out}/ledger", run)
     if raise_later is not None:
         raise raise_later
-    return FeedRun(feed, started, ended, row_count, error, dry_run, file_path, named.file_name,
+    return FeedRun(run_id, feed, started, ended, row_count, error, dry_run, file_path, named.file_name,
                    named.destination, alert, recipients)
+
+
+def latest_runs(spark: SparkSession, run_log: str) -> DataFrame:
+    """The run log with one entry per feed and start: a rerun takes the place of earlier attempts."""
+    log = spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log)
+    latest = log.groupBy("feed", "started").agg(F.max_by(F.struct(*log.columns), "id").alias("run"))
+    return latest.select("run.*")
+
+
+def courtesy_run_with_ledger(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                             as_of=params.DEFAULT_AS_OF, scope: str | None = None, dry_run: bool = False) -> DataFrame:
+    """One daily courtesy run with all that it leaves behind, for checking the parts against each other.
+
+    The run works in ``out_root`` (a fresh folder by default), whose ledger first takes in the run log
+    of the tables. ``output`` tells what a row shows: a line of the feed ``file`` or of its ``archive``
+    copy, the ``run`` as logged, an entry of the ``ledger``, or the ``alert`` decision.
+    """
+    out = (out_root or new_work_dir(spark, "courtesy_run")).rstrip("/")
+    R.upsert_history(spark, f"{out}/ledger", LibrarySnapshot(spark, tables_dir).extract_run)
+    done = run_feed(spark, tables_dir, out, "courtesy_notice", as_of, scope, dry_run, ended=as_utc(as_of))
+
+    def rows(frame: DataFrame, output: str, name, **values) -> DataFrame:
+        types = {"line": "string", "org_units": "string", "at": "timestamp", "row_count": "bigint", "alert": "boolean"}
+        return frame.select(F.lit(output).alias("output"), name.alias("name"),
+                            *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+
+    file_name, feed = F.lit(done.file_name), F.lit(done.feed)
+    archived = (read_archive(spark, f"{out}/archive", COURTESY_ARCHIVE_SCHEMA)
+                .where((F.col("feed") == done.feed) & (F.col("run_stamp") == run_stamp(as_of))))
+    run = latest_runs(spark, f"{out}/run_log").where(F.col("id") == done.run_id)
+    return (rows(spark.read.text(done.file_path, lineSep="\n"), "file", file_name, line=F.col("value"))
+            .unionByName(rows(feed_lines(archived, N.COURTESY_COLUMNS, []), "archive", file_name, line=F.col("line")))
+            .unionByName(rows(run, "run", feed, org_units=scope_key(F.col("org_unit_ids")), at=F.col("ended"), row_count=F.col("row_count")))
+            .unionByName(rows(R.read_history(spark, f"{out}/ledger"), "ledger", F.col("extract_type"), org_units=F.col("org_units"), at=F.col("last_run")))
+            .unionByName(rows(spark.range(1), "alert", feed, alert=F.lit(done.alert))))

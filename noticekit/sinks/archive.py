@@ -58,5 +58,7 @@ def archived_stamps(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 def pending_instants(spark: SparkSession, root: str, feed: str, instants: Iterable[datetime]) -> list[datetime]:
     """Instants of a backfill that have no archive partition yet, for restarts."""
-    done = {r.run_stamp for r in archived_stamps(spark, root, feed).collect()}
+    instants = list(instants)
+    asked = F.col("run_stamp").isin([run_stamp(t) for t in instants])
+    done = {r.run_stamp for r in archived_stamps(spark, root, feed).where(asked).collect()}
     return [t for t in instants if run_stamp(t) not in done]

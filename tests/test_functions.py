@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noticekit.functions import text as T
-from noticekit.functions.marc import marc_author, marc_title, parse_marc
+from noticekit.functions.marc import marc_title_author
 
 
 def _apply(spark, fn, values, dtype="string"):
@@ -77,9 +77,11 @@ NS = 'xmlns="http://www.loc.gov/MARC21/slim"'
      f'</datafield></record>', "b first &a", "Auth, A."),
     (f'<record {NS}><datafield tag="245"><subfield code="a">Trunc', None, None),
     (None, None, None),
+    (f'<record {NS}><datafield tag="245"><subfield code="a">TV<!-- made up --> </subfield><subfield code="b"> </subfield>'
+     f'<subfield code="b">W</subfield></datafield><datafield tag="100"><subfield code="a"/></datafield></record>', "TV  W", ""),
+    (f'<record {NS}><datafield tag="245"><subfield code="a">A</subfield></datafield></record> more', None, None),
     (f'<record {NS}><datafield tag="650"><subfield code="a">x</subfield></datafield></record>', None, None),
 ])
 def test_marc_fields(spark, marc, title, author):
-    df = spark.createDataFrame([(marc,)], "m string").select(parse_marc(F.col("m")).alias("f"))
-    row = df.select(marc_title(F.col("f")), marc_author(F.col("f"))).first()
-    assert (row[0], row[1]) == (title, author)
+    row = spark.createDataFrame([(marc,)], "m string").select(marc_title_author("m").alias("f")).select("f.*").first()
+    assert tuple(row) == (title, author)

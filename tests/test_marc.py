@@ -24,11 +24,11 @@ def _expected(marc):
     author_field = next((f for f in fields if f.get("tag") == "100"), None)
     title = None
     if title_field is not None:
-        title = "".join(s.text or "" for s in title_field if _local(s.tag) == "subfield" and s.get("code") in ("a", "b"))
+        title = "".join("".join(s.itertext()) for s in title_field if _local(s.tag) == "subfield" and s.get("code") in ("a", "b"))
     author = None
     if author_field is not None:
         first = next((s for s in author_field if _local(s.tag) == "subfield" and s.get("code") == "a"), None)
-        author = None if first is None else first.text
+        author = None if first is None else "".join(first.itertext())
     return title, author
 
 

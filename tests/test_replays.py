@@ -1,10 +1,12 @@
 """Backfills equal the single-run extracts they replay, instant by instant."""
 
+import tempfile
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from noticekit.plans import feeds
+from noticekit.plans import exports, feeds
+from noticekit.sinks.archive import archive_feed
 from tests.helpers import assert_same, spark_rows
 
 
@@ -41,23 +43,23 @@ def test_split_by_system_keeps_rows(spark, sf001):
     assert_same(split, spark_rows(feeds.hold_notice_extract(spark, sf001)))
 
 
-def test_archived_backfill_resumes(spark, sf0001):
-    import tempfile
-
-    from noticekit.plans import exports
-    from noticekit.sinks.archive import read_archive
-    root = tempfile.mkdtemp(prefix="backfill-") + "/archive"
-    first = exports.archive_hold_backfill(spark, sf0001, root, first="2024-01-14", last="2024-01-15", hours=(10, 12))
-    assert len(first) == 4
-    again = exports.archive_hold_backfill(spark, sf0001, root, first="2024-01-14", last="2024-01-15", hours=(10, 12))
-    archived = read_archive(spark, root, exports.HOLD_ARCHIVE_SCHEMA + ", run_at timestamp")
-    stamps = {r.run_stamp for r in archived.select("run_stamp").distinct().collect()}
-    assert set(again) == {t for t in first if t.strftime("%Y-%m-%d_%H%M") not in stamps}
-    expected = feeds.hold_notice_backfill(spark, sf0001, first="2024-01-14", last="2024-01-15", hours=(10, 12))
-    assert archived.count() == expected.count()
-    days = tempfile.mkdtemp(prefix="backfill-") + "/archive"
-    done = exports.archive_courtesy_backfill(spark, sf0001, days, first="2024-01-14", last="2024-01-15")
-    assert len(done) == 2
+def test_archived_replay_resumes(spark, sf0001):
+    days = {"first": "2024-01-14", "last": "2024-01-15"}
+    archive = lambda: tempfile.mkdtemp(prefix="replay-") + "/archive"
+    root = archive()
+    # A daily run archived 12:00 already; a made-up row shows that the replay leaves it alone.
+    marked = spark.createDataFrame([("Made up", None, None, None, None, None)], exports.HOLD_ARCHIVE_SCHEMA)
+    archive_feed(marked, root, "hold_notice", "2024-01-15_1200")
+    noon = F.col("RUN_AT") == F.lit(datetime(2024, 1, 15, 12, tzinfo=timezone.utc))
+    expected = feeds.hold_notice_backfill(spark, sf0001, hours=(10, 12), **days)
+    for _ in range(2):
+        got = exports.replay_hold_notices(spark, sf0001, root, hours=(10, 12), **days)
+        assert [r.TITLE for r in got.where(noon).collect()] == ["Made up"]
+        assert_same(spark_rows(got.where(~noon)), spark_rows(expected.where(~noon)))
+    assert_same(spark_rows(exports.replay_courtesy_notices(spark, sf0001, archive(), **days)),
+                spark_rows(feeds.courtesy_notice_backfill(spark, sf0001, **days)))
+    assert_same(spark_rows(exports.replay_overdue_notices(spark, sf0001, archive(), **days)),
+                spark_rows(feeds.overdue_notice_backfill(spark, sf0001, **days)))
 
 
 def test_overdue_backfill_equals_daily_extracts(spark, sf001):

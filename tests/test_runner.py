@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from noticekit.operators.orgs import ScopeError
 from noticekit.plans import feeds
-from noticekit.plans.runner import run_feed
+from noticekit.plans.runner import courtesy_run_with_ledger, run_feed
+from noticekit.plans.runs import run_history_upsert
 from noticekit.sinks.feed_file import write_feed_files_by
 
 AS_OF = datetime(2024, 1, 15, 12, 0, tzinfo=timezone.utc)
@@ -96,3 +97,21 @@ def test_overdue_run_has_no_upload(spark, sf001):
     assert lines[0] == "PATRON_BARCODE|ITEM_BARCODE|TITLE|OVERDUE_DATE|TIMES_RENEWED|MAX_RENEWAL"
     assert len(lines) - 1 == run.row_count == feeds.overdue_notice_extract(spark, sf001).count()
     assert run.destination is None and run.file_name is None
+
+
+def test_courtesy_run_parts_agree(spark, sf0001):
+    before = {tuple(r) for r in run_history_upsert(spark, sf0001).collect()}
+    feed = feeds.courtesy_notice_extract(spark, sf0001).count()
+    out = tempfile.mkdtemp(prefix="run-")
+    for dry_run in (True, False, False):
+        rows = courtesy_run_with_ledger(spark, sf0001, out, dry_run=dry_run).collect()
+        part = {name: [r for r in rows if r.output == name] for name in ("file", "archive", "run", "ledger", "alert")}
+        assert sorted(r.line for r in part["file"]) == sorted(r.line for r in part["archive"])
+        assert {r.name for r in part["file"]} == {"consortium_courtesy_2024-01-15.txt"}
+        (run,), (alert,) = part["run"], part["alert"]
+        assert run.row_count == feed == len(part["file"]) - 1
+        assert alert.alert is not dry_run
+        ledger = {(r.name, r.org_units, r.at) for r in part["ledger"]}
+        assert len(ledger) == len(part["ledger"])
+        mine = ("courtesy_notice", run.org_units, run.at)
+        assert ledger == before if dry_run else mine in ledger and {k[:2] for k in ledger} == {k[:2] for k in before | {mine}}
