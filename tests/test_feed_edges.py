@@ -170,6 +170,11 @@ def test_overdue_edges(spark, snapshot):
     assert sorted(r.ITEM_BARCODE for r in wider) == ["I01120", "I01140", "I01180"]
 
 
+def test_patron_digest(spark, snapshot):
+    rows = feeds.patron_notice_digest(spark, snapshot).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "P0001", 1, 2, 3), (5, "P0005", 0, 9, 0), (7, "P0007 ", 0, 1, 0)]
+
+
 def test_feed_columns(spark, snapshot):
     assert feeds.courtesy_notice_extract(spark, snapshot).dtypes == [
         ("PATRON_BARCODE", "string"), ("ITEM_BARCODE", "string"), ("TITLE", "string"), ("DUEDATE", "date"),
