@@ -33,6 +33,10 @@ _ASIDE_NAMES = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "b
                 "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                 "notice", "notices", "notification", "pagination", "popup", "promo", "related", "respond", "share", "sharing", "sidebar",
                 "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# A class or id that is exactly one of these names a block beside the text, however long that block is.
+_SURE_NAMES = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "comment", "comments", "disqus", "respond", "related", "sponsored"}
+# Names that begin so tell a state or topic of what they stand on: has-sidebar, no-comments, category-social.
+_STATES = {"has", "no", "not", "with", "without", "is", "category", "tag"}
 # An opening tag of one of these ends an open element of the same group.
 _SIBLINGS = ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
 
@@ -42,30 +46,65 @@ _NAME_PART = re.compile(r"[A-Za-z]+")
 
 
 class Element:
-    """An element with its text and elements in order."""
+    """An element with its text and elements in order.
 
-    __slots__ = ("tag", "names", "role", "children")
+    ``kind`` is ``article``, ``main`` or empty. ``aside`` tells that it is no part of an article's text,
+    ``page_head`` that it is none outside of articles.
+    """
+
+    __slots__ = ("tag", "kind", "children", "aside", "page_head", "fixed", "sure", "size", "holds_article")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.children, self.role = tag, [], ""
-        self.names: set[str] = set()
-        for kind, *values in _NAMING.findall(attributes):
+        self.tag, self.children, self.size = tag, [], 0
+        self.sure = self.holds_article = False
+        names: set[str] = set()
+        role = ""
+        for kind, *values in _NAMING.findall(attributes) if attributes else ():
             value = "".join(values).lower()
             if kind.lower() == "role":
-                self.role = value
-            else:
-                self.names.update(_NAME_PART.findall(value))
-
-    def is_aside(self, in_article: bool) -> bool:
-        """Whether the element says that it is no part of an article's text."""
-        page_head = not in_article and (self.tag == "header" or "header" in self.names)
-        return page_head or self.tag in _ASIDE or self.role in _ASIDE_ROLES or not self.names.isdisjoint(_ASIDE_NAMES)
+                role = value
+                continue
+            for name in value.split():
+                parts = _NAME_PART.findall(name)
+                if parts and (len(parts) == 1 or parts[0] not in _STATES):
+                    names.update(parts)
+                    self.sure |= name in _SURE_NAMES
+        self.kind = next((kind for kind in ("article", "main") if kind == tag or kind == role), "") if role or tag in ("article", "main") else ""
+        self.page_head = tag == "header" or "header" in names
+        # A form may wrap a whole page, so it is judged by what it holds, as names are.
+        self.fixed = tag in _ASIDE and tag != "form" or role in _ASIDE_ROLES and role != "form"
+        self.aside = self.fixed or tag != "body" and (tag == "form" or role == "form" or not names.isdisjoint(_ASIDE_NAMES))
+
+
+def _keep_wrappers(elements: list[tuple[Element, Element]]) -> None:
+    """Clear ``aside`` and ``page_head`` of elements that only by their name are beside the text they hold.
+
+    These hold an article or main element, or most of the text of their article or page.
+    ``elements`` are in page order, each with its parent.
+    """
+    for node, parent in reversed(elements):
+        for child in node.children:
+            if child.__class__ is str:
+                node.size += len(child.strip())
+        if node.fixed:
+            continue
+        parent.holds_article |= node.holds_article or node.kind == "main" or node.kind == "article" and not node.aside
+        if node.holds_article or not (node.aside and node.sure):
+            parent.size += node.size
+    around: dict[int, Element] = {}
+    for node, parent in elements:
+        region = parent if parent.kind else around.get(id(parent), parent)
+        around[id(node)] = region
+        if node.holds_article:
+            node.page_head = False
+        if node.aside and not node.fixed and (node.holds_article or not node.sure and 2 * node.size > region.size):
+            node.aside = False
 
 
 def parse(page: str) -> Element:
     """The element tree of a page; end tags that are missing or stray are tolerated."""
     root = Element("html")
-    stack, at, size = [root], 0, len(page)
+    stack, elements, at, size = [root], [], 0, len(page)
     while at < size:
         found = _MARKUP.search(page, at)
         text = page[at: found.start() if found else size]
@@ -98,9 +137,11 @@ def parse(page: str) -> Element:
                 if stack[depth].tag not in _INLINE:
                     break
         element = Element(tag, attributes)
+        elements.append((element, stack[-1]))
         stack[-1].children.append(element)
         if tag not in _VOID and not attributes.endswith("/"):
             stack.append(element)
+    _keep_wrappers(elements)
     return root
 
 
@@ -139,10 +180,10 @@ def _articles(root: Element) -> list[Element]:
     todo = [root]
     while todo:
         node = todo.pop()
-        if node is not root and node.is_aside(in_article=False) and node.tag != "article":
+        if (node.aside or node.page_head) and node.tag != "article":
             continue
-        kind = "article" if node.tag == "article" or node.role == "article" else "main" if node.tag == "main" or node.role == "main" else ""
-        if kind and not (kind == "article" and node.is_aside(in_article=True)):
+        kind = node.kind
+        if kind and not (kind == "article" and node.aside):
             found[kind].append(node)
         if kind != "article":
             todo.extend(c for c in reversed(node.children) if isinstance(c, Element))
@@ -160,7 +201,7 @@ def _text(page: Element, template: Collection[int]) -> str:
         node = todo.pop()
         if isinstance(node, str):
             out.append(node)
-        elif id(node) not in dropped and (node in roots or not node.is_aside(in_article=not whole)):
+        elif id(node) not in dropped and (node in roots or not (node.aside or whole and node.page_head)):
             edge = "" if node.tag in _INLINE else "\n"
             out.append(edge)
             todo.append(edge)

@@ -153,6 +153,19 @@ def test_main_text(spark):
     assert got[24] == "Story 4"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><nav>Menu</nav><article>The story</article></body>",
+    "<div class='content no-comments'><article>The story</article></div><div id=comments>Nice</div>",
+    "<div class='widget'><main>The story</main></div>",
+    "<form id=page><div class='sidebar-right'><article>The story</article></div></form>",
+    "<body class='social-site'><div class='notice-text'>The story</div><div class=ad>Buy this and that and more</div></body>",
+    "<article class='post category-social'>The story</article><aside><article>Another</article></aside>",
+    "<article><div class='share-ready'>The story</div><div class='share-box'>Share</div></article>"])
+def test_main_text_inside_elements_named_like_asides(page):
+    root = main_text.parse(page)
+    assert main_text._text(root, ()) == "The story"
+
+
 def test_conversations(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "more"), ("assistant", None)]
     rows = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
