@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noticekit.llm.words import NOT_SPACE, small_batches, split_words, stir, window_hashes
+from noticekit.llm.words import small_batches, split_words, stir, window_hashes
 from noticekit.session import new_work_dir
 
 INSULTS = ("idiot", "moron", "stupid", "imbecile", "loser", "pathetic", "worthless", "disgusting", "scum", "trash",
@@ -62,6 +64,24 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n|]")
 
 
+@cache
+def _is_letter() -> np.ndarray:
+    """For each code point whether it is a letter to the word pattern."""
+    out = np.zeros(sys.maxunicode + 1, bool)
+    for run in re.finditer(r"[^\W\d_]+", "".join(map(chr, range(len(out))))):
+        out[run.start(): run.end()] = True
+    return out
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _keys(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One number for the four characters from each start."""
+    return sum(codes[starts + i].astype(np.uint64) * np.uint64(0x10003 ** (3 - i)) for i in range(4))
+
+
 @dataclass
 class ToxicityModel:
     """Insults as whole words and stems, and how much each kind of finding tells."""
@@ -74,8 +94,8 @@ class ToxicityModel:
     def __post_init__(self) -> None:
         simple = ((TARGETS, "target"), (NEGATIONS, "negation"), (REPORTS, "report"), (THREATS, "threat"))
         self.symbols = {word: symbol for words, symbol in simple for word in words}
-        starts = {entry.encode()[:4] for entry in (*self.words, *self.stems, *THREATS)}
-        self.starts = np.sort(np.frombuffer(b"".join(starts), np.uint32))
+        starts = {entry[:4] for entry in (*self.words, *self.stems, *THREATS)}
+        self.starts = np.sort(_keys(_codes("".join(starts)), np.arange(len(starts)) * 4))
 
     def symbol(self, word: str) -> str | None:
         if word in self.words or any(word[:n] in self.stems for n in STEM_LENGTHS):
@@ -93,25 +113,30 @@ class ToxicityModel:
 
     def text_findings(self, texts: list[bytes | None]) -> list[Counter]:
         """Findings of each text. Only clauses with a word that may open an insult or threat are read."""
-        words = split_words(texts, _LETTERS)
         found = [Counter() for _ in texts]
-        if not len(words.starts):
+        parts = [(text or b"").decode("utf-8", "replace").lower() for text in texts]
+        # The line feed between texts ends a clause.
+        joined = "\n".join(parts)
+        codes = _codes(joined + "\n" * 4)
+        letter = _is_letter()[codes]
+        starts = np.flatnonzero(letter & ~np.append(False, letter[:-1]))
+        if not len(starts):
             return found
-        data = np.frombuffer(words.buffer + b"\0\0\0\0", np.uint8)
-        lower = np.where((data >= 0x41) & (data <= 0x5A), data + 0x20, data).astype(np.uint32)
-        key = sum(lower[words.starts + i] << np.uint32(8 * i) for i in range(4))
-        at = np.minimum(self.starts.searchsorted(key), len(self.starts) - 1)
-        done = -1
-        for word in np.flatnonzero(self.starts[at] == key).tolist():
-            if word < done:
+        text_starts = np.cumsum([0, *(len(part) + 1 for part in parts)])
+        # "don't" is one word, though an insult may also begin after an opening quote.
+        words = starts[~((codes[starts - 1] == ord("'")) & letter[starts - 2] & (starts > 1))]
+        at = np.minimum(self.starts.searchsorted(keys := _keys(codes, starts)), len(self.starts) - 1)
+        done = 0
+        for start in starts[self.starts[at] == keys].tolist():
+            if start < done:
                 continue  # in a clause that has been read
-            text = int(words.bounds[1:].searchsorted(word, "right"))
-            low, high = max(word - CLAUSE_WORDS, int(words.bounds[text]), done), min(word + CLAUSE_WORDS, int(words.bounds[text + 1]))
-            before = words.buffer[words.starts[low]: words.starts[word]].decode("utf-8", "replace")
-            after = words.buffer[words.starts[word]: words.ends[high - 1]].decode("utf-8", "replace")
-            rest = _CLAUSE_END.split(after, maxsplit=1)[0]
-            found[text].update(self.findings(_CLAUSE_END.split(before)[-1] + rest))
-            done = word + max(1, len(_WORD.findall(rest)))
+            word = int(words.searchsorted(start, "right")) - 1
+            low = max(int(words[max(word - CLAUSE_WORDS, 0)]), done)
+            high = int(words[word + CLAUSE_WORDS]) if word + CLAUSE_WORDS < len(words) else len(joined)
+            rest = _CLAUSE_END.split(joined[start:high], maxsplit=1)[0]
+            text = int(text_starts.searchsorted(start, "right")) - 1
+            found[text].update(self.findings(_CLAUSE_END.split(joined[low:start])[-1] + rest))
+            done = start + len(rest)
         return found
 
     def score(self, findings: Counter) -> float:
@@ -122,10 +147,6 @@ class ToxicityModel:
         return 1 - clean
 
 
-_LETTERS = NOT_SPACE.copy()
-_LETTERS[[*range(0x21, 0x27), *range(0x28, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = False
-
-
 def _terms(text: str) -> set[str]:
     words = {word for word in _WORD.findall(text.lower()) if len(word) >= 4}
     return words | {f"{word[:n]}*" for word in words for n in STEM_LENGTHS if len(word) >= n}

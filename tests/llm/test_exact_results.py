@@ -197,3 +197,13 @@ def test_toxicity_is_learned_from_other_texts(spark):
     grammar = toxicity.ToxicityModel()
     assert [list(grammar.findings(c)) for c in ("you idiot", "not an idiot", "she said you are stupid", "I will kill you", "kill time")] == [
         ["aimed insult"], ["negated insult"], ["reported insult"], ["threat"], []]
+
+
+def test_toxicity_reads_insults_after_any_mark():
+    # Made up for the test: insults behind marks that are no letters, and clauses after a curly apostrophe.
+    grammar = toxicity.ToxicityModel(words=frozenset({*toxicity.INSULTS, "дурак"}))
+    texts = ["¡idiot!", "so “idiot” it is", "‘moron’", "'moron'", "well—stupid", "a\u00a0loser", "x'y'idiot", "Ты ДУРАК",
+             "the idiot’s a’b’c’d. moron. scum", "l'idiot", "éidiot", "", "kill", "he is not\nan idiot"]
+    got = grammar.text_findings([text.encode() for text in texts] + [None])
+    assert [sum(found.values()) for found in got] == [1, 1, 1, 1, 1, 1, 1, 1, 3, 0, 0, 0, 0, 1, 0]
+    assert got[13] == {"insult": 1}
