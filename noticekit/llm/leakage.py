@@ -1,27 +1,33 @@
 """Find documents that contain benchmark questions, also with other numbers, names or units.
 
-Numbers, names and units of both sides become typed placeholders. Windows of these
-templates are looked up in every document; where one matches, the whole question is
-laid over the document, and each of its values must stand for one value there.
+Numbers, names and units of both sides become typed placeholders, whatever their number of
+words. Windows of these templates are looked up in every document; where some match, the question is
+laid over the document at these and neighbouring offsets, so that inserted and missing words
+shift it. Each of its values must stand for one value there.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticekit.llm.words import ALNUM, Words, small_batches, split_words, window_hashes
+from noticekit.llm.words import ALNUM, Words, small_batches, split_words, stir, window_hashes
 
 WINDOW = 8
 # Shorter questions are too common as phrases to prove anything.
 LEAST_WORDS = 5
-# Share of the question's words, placeholders included, that has to stand in place.
-LEAST_SHARE = 0.8
+# A leak has this share of the question's words, placeholders included, or this many of them.
+LEAST_SHARE, QUOTED_WORDS = 0.8, 25
+# Matches of one question count together if their offsets are at most so far apart.
+REACH = 10
+# Beside the offsets with a matching window, offsets so far away count where this many words in a row stand in place.
+SHIFT, LEAST_RUN = 3, 3
 # Questions held in memory at once; more are searched in further passes over the documents.
 QUESTIONS_PER_PASS = 50_000
 
@@ -31,6 +37,8 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
 
 _NUMBER, _NAME, _UNIT = np.array([1, 2, 3], np.uint64)
 _UNIT_HASHES = np.sort(split_words([unit.encode() for unit in UNITS]).hashes)
+_IN_NUMBER, _IN_NAME = np.zeros(256, bool), np.zeros(256, bool)
+_IN_NUMBER[list(b".,:/-'")] = _IN_NAME[list(b" -")] = True
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?:;\n\r\"'(|")] = True
 
@@ -60,15 +68,48 @@ def template_words(words: Words) -> np.ndarray:
     return out
 
 
+@dataclass
+class Tokens:
+    """Words of a batch, with each number and each name as one token.
+
+    ``templates`` holds placeholders for values, ``values`` the hash of what stands there, ``places`` the first
+    word of each token; the tokens of text ``i`` are those from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+
+    templates: np.ndarray
+    values: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+
+
+def tokens(words: Words, kinds: int) -> Tokens:
+    """Tokens with placeholders for numbers and units (``kinds`` 1), also for names (2), or for nothing (0)."""
+    if not kinds or not len(words.hashes):
+        return Tokens(words.hashes, words.hashes, np.arange(len(words.hashes)), words.bounds)
+    templates = template_words(words)
+    if kinds == 1:
+        templates = np.where(templates == _NAME, words.hashes, templates)
+    gap = np.frombuffer(words.buffer, np.uint8)[words.ends[:-1]]
+    same = (templates[1:] == templates[:-1]) & (words.starts[1:] == words.ends[:-1] + 1)
+    joined = same & ((templates[1:] == _NUMBER) & _IN_NUMBER[gap] | (templates[1:] == _NAME) & _IN_NAME[gap])
+    opens = np.append(True, ~joined)
+    places = np.flatnonzero(opens)
+    inner = (np.arange(len(opens)) - places[np.cumsum(opens) - 1]).astype(np.uint64)
+    values = np.add.reduceat(stir(words.hashes + stir(inner)), places)
+    return Tokens(templates[places], values, places, places.searchsorted(words.bounds))
+
+
 class QuestionIndex:
     """Template windows of questions with the question and place that each comes from."""
 
-    def __init__(self, questions: list[tuple[int, bytes]]):
-        self.ids = [item for item, _ in questions]
-        words = split_words([text for _, text in questions], ALNUM, fold_case=True)
-        templates = template_words(words)
-        self.values = [words.hashes[words.of(i)] for i in range(len(questions))]
-        self.templates = [templates[words.of(i)] for i in range(len(questions))]
+    def __init__(self, questions: list[bytes | None], kinds: int):
+        self.kinds = kinds
+        words = split_words(questions, ALNUM, fold_case=True)
+        own = tokens(words, kinds)
+        parts = [slice(a, b) for a, b in zip(own.bounds[:-1], own.bounds[1:])]
+        self.templates, self.values = [own.templates[part] for part in parts], [own.values[part] for part in parts]
+        is_value = (template_words(words) <= _UNIT)[own.places]
+        self.is_value = [is_value[part] for part in parts]
         self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         rows: dict[int, list[tuple[np.ndarray, int]]] = {}
         for i, template in enumerate(self.templates):
@@ -84,38 +125,90 @@ class QuestionIndex:
 
     def find(self, words: Words) -> Iterator[tuple[int, int, int, float, int]]:
         """Text number, question number, first word, share in place and changed values of each leak."""
-        templates = template_words(words)
-        tried = set()
+        own = tokens(words, self.kinds)
+        hits = [np.zeros((3, 0), np.int64)]
         for size, (hashes, owner, place) in self.windows.items():
-            windows = window_hashes(templates, size)
-            low, high = hashes.searchsorted(windows), hashes.searchsorted(windows, "right")
-            at = np.flatnonzero(high > low)
-            for at, a, b in zip(at.tolist(), low[at].tolist(), high[at].tolist()):
-                tried.update(zip(owner[a:b].tolist(), (at - place[a:b]).tolist()))
-        for question, start in sorted(tried):
-            template, values = self.templates[question], self.values[question]
-            text = int(words.bounds[1:].searchsorted(max(start, 0), "right"))
-            low = max(start, int(words.bounds[text]) if text < len(words.bounds) - 1 else start)
-            high = min(start + len(template), int(words.bounds[text + 1]))
-            here, there = slice(low, high), slice(low - start, high - start)
-            same = templates[here] == template[there]
-            # The question's first word may look like a name in the middle of a text.
-            same |= words.hashes[here] == values[there]
-            if same.sum() < LEAST_SHARE * len(template):
-                continue
-            slots = same & (template[there] <= _UNIT)
-            mapping = set(zip(values[there][slots].tolist(), words.hashes[here][slots].tolist()))
-            if len({a for a, _ in mapping}) == len(mapping) == len({b for _, b in mapping}):
-                changed = sum(a != b for a, b in mapping)
-                yield text, question, low - int(words.bounds[text]), float(same.sum() / len(template)), changed
+            windows = window_hashes(own.templates, size)
+            low = hashes.searchsorted(windows)
+            at = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == windows)
+            text = own.bounds[1:].searchsorted(at, "right")
+            inside = at + size <= own.bounds[text + 1]
+            at, text = at[inside], text[inside]
+            low, n = low[at], hashes.searchsorted(windows[at], "right") - low[at]
+            entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            hits.append(np.stack([np.repeat(text, n), owner[entry], np.repeat(at, n) - place[entry]]))
+        text, question, start = np.unique(np.concatenate(hits, axis=1), axis=1)
+        if not len(text):
+            return
+        apart = (np.diff(text) != 0) | (np.diff(question) != 0) | (np.diff(start) > REACH)
+        edges = [0, *(np.flatnonzero(apart) + 1).tolist(), len(text)]
+        for a, b in zip(edges, edges[1:]):
+            leak = self._lay_over(own, int(text[a]), int(question[a]), start[a:b])
+            if leak:
+                yield int(text[a]), int(question[a]), *leak
+
+    def _lay_over(self, own: Tokens, text: int, question: int, starts: np.ndarray) -> tuple[int, float, int] | None:
+        """First word, share in place and changed values of a question at ``starts`` and offsets beside them."""
+        template, values = self.templates[question], self.values[question]
+        size, low, high = len(template), int(own.bounds[text]), int(own.bounds[text + 1])
+        best, chosen = self._runs(own, low, high, template, values, starts, 1)
+        if not best.all():
+            beside = np.setdiff1d(starts[:, None] + np.arange(-SHIFT, SHIFT + 1), starts)
+            more, other = self._runs(own, low, high, template, values, beside, LEAST_RUN)
+            chosen = np.where(more > best, other, chosen)
+            best = np.maximum(more, best)
+        covered = best > 0
+        if covered.sum() < min(LEAST_SHARE * size, QUOTED_WORDS):
+            return None
+        there = np.flatnonzero(covered)
+        stands = covered.copy()
+        if self.kinds < 2:
+            # Names without a placeholder differ where they were changed; the words around them tell.
+            changed = ~covered[1:-1] & covered[:-2] & covered[2:] & (chosen[:-2] == chosen[2:])
+            stands[1:-1] |= changed
+            chosen[1:-1] = np.where(changed, chosen[:-2], chosen[1:-1])
+        slots = np.flatnonzero(stands & self.is_value[question])
+        mapping = set(zip(values[slots].tolist(), own.values[slots + chosen[slots]].tolist()))
+        if not len({a for a, _ in mapping}) == len(mapping) == len({b for _, b in mapping}):
+            return None
+        first = max(int(chosen[there[0]]), low)
+        return int(own.places[first] - own.places[low]), float(len(there) / size), sum(a != b for a, b in mapping)
+
+    @staticmethod
+    def _runs(own: Tokens, low: int, high: int, template: np.ndarray, values: np.ndarray, offsets: np.ndarray,
+              least: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each place of a question the longest run in place around it, from ``least`` words, and its offset."""
+        size = len(template)
+        best, chosen = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        rows = max(1, 1_000_000 // size)
+        for part in (offsets[i:i + rows] for i in range(0, len(offsets), rows)):
+            at = part[:, None] + np.arange(size)
+            inside = (at >= low) & (at < high)
+            at = np.clip(at, low, high - 1)
+            same = np.zeros((len(part), size + 2), np.int8)
+            # A value may look like a plain word on one side, as the first word of a sentence does.
+            same[:, 1:-1] = inside & ((own.templates[at] == template) | (own.values[at] == values))
+            edges = np.flatnonzero(np.diff(same.ravel()))
+            first, length = edges[::2], edges[1::2] - edges[::2]
+            runs = np.zeros(same.size, np.int64)
+            long = length >= least
+            steps = np.repeat(first[long] + 1 - np.cumsum(length[long]) + length[long], length[long]) + np.arange(length[long].sum())
+            runs[steps] = np.repeat(length[long], length[long])
+            runs = runs.reshape(same.shape)[:, 1:-1]
+            top = runs.argmax(axis=0)
+            longest = runs[top, np.arange(size)]
+            chosen = np.where(longest > best, part[top], chosen)
+            best = np.maximum(longest, best)
+        return best, chosen
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark questions contained in documents, one row per document and question.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Whole texts are
-    searched. ``first_word`` is the first place, ``share`` the part of the question in place there and
-    ``changed_values`` how many of its numbers, names and units differ. Null texts and questions
+    searched. A leak has four fifths of the question's words in place, or 25 words of a long one. ``first_word`` is
+    the first place, ``share`` the part of the question in place there and ``changed_values`` how many of its
+    numbers, names and units differ. Null texts and questions
     of fewer than five words match nothing; repeated questions are each reported.
     """
     questions = benchmark.where(F.col("text").isNotNull()).select(
@@ -134,12 +227,18 @@ def _search(texts: DataFrame, questions: list[tuple[int, bytes]]) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(questions)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = QuestionIndex(shared.value)
+        indexes = [QuestionIndex([text for _, text in shared.value], 2)]
         for batch in small_batches(batches):
             ids, best = batch.column("doc_id").to_pylist(), {}
-            for text, question, *match in index.find(split_words(batch.column("text").to_pylist(), ALNUM, fold_case=True)):
-                best.setdefault((text, question), match)
-            rows = [(ids[text], index.ids[question], *match) for (text, question), match in best.items()]
+            words = split_words(batch.column("text").to_pylist(), ALNUM, fold_case=True)
+            for index in indexes:
+                found = {}
+                for text, question, *match in index.find(words):
+                    found.setdefault((text, question), match)
+                for key, match in found.items():
+                    if key not in best or match[1] > best[key][1]:
+                        best[key] = match
+            rows = [(ids[text], shared.value[question][0], *match) for (text, question), match in best.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(
                     zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32()))],

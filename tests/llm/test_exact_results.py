@@ -140,6 +140,24 @@ def test_benchmark_leaks(spark):
     assert got == {(0, 1): 0, (1, 1): 3}
 
 
+TRAIN = "A train leaves New York at 9 and travels 1,000 km in 3.5 hours before it stops so how fast does it go"
+LONG = " ".join(f"w{i}x" for i in range(100))
+
+
+@pytest.mark.parametrize(("question", "text", "changed"), [
+    (TRAIN, "Look: " + TRAIN.replace("travels", "then travels"), 0),  # a word more
+    (TRAIN, TRAIN.replace("and ", ""), 0),  # a word less
+    (TRAIN, TRAIN.replace("1,000", "500").replace("3.5", "4").replace("New York", "Paris"), 3),  # values of other lengths
+    (LONG, " ".join(LONG.split()[30:70]), 0)])
+def test_leaks_with_shifted_words(spark, question, text, changed):
+    assert leaks(spark, question, text) == [changed]
+
+
+def leaks(spark, question, text):
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return [r.changed_values for r in leakage.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), items).collect()]
+
+
 def test_main_text(spark):
     page = ("<html><body><header>Site</header><nav>Menu</nav><div class=promo-box>Buy</div><div><i>Our</i> network</div>"
             "<article><h1>Title &amp; more</h1><p>One <b>tw</b>o<br>three<p>Number {}<div class='comments'>Nice</div></article>"
