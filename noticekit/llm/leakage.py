@@ -169,7 +169,7 @@ class QuestionIndex:
             chosen[1:-1] = np.where(changed, chosen[:-2], chosen[1:-1])
         slots = np.flatnonzero(stands & self.is_value[question])
         mapping = set(zip(values[slots].tolist(), own.values[slots + chosen[slots]].tolist()))
-        if not len({a for a, _ in mapping}) == len(mapping) == len({b for _, b in mapping}):
+        if len({a for a, _ in mapping}) < len(mapping):
             return None
         first = max(int(chosen[there[0]]), low)
         return int(own.places[first] - own.places[low]), float(len(there) / size), sum(a != b for a, b in mapping)

@@ -158,6 +158,11 @@ def leaks(spark, question, text):
     return [r.changed_values for r in leakage.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), items).collect()]
 
 
+def test_leaks_where_values_coincide(spark):
+    question = "Ann buys 5 apples and 3 pears at the market so how many does she have"
+    assert leaks(spark, question, question.replace("5", "4").replace("3", "4")) == [2]
+
+
 def test_main_text(spark):
     page = ("<html><body><header>Site</header><nav>Menu</nav><div class=promo-box>Buy</div><div><i>Our</i> network</div>"
             "<article><h1>Title &amp; more</h1><p>One <b>tw</b>o<br>three<p>Number {}<div class='comments'>Nice</div></article>"
