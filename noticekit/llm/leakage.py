@@ -3,7 +3,8 @@
 Numbers, names and units of both sides become typed placeholders, whatever their number of
 words. Windows of these templates are looked up in every document; where some match, the question is
 laid over the document at these and neighbouring offsets, so that inserted and missing words
-shift it. Each of its values must stand for one value there.
+shift it. Each of its values must stand for one value there. A second search takes names as plain
+words, since they are only recognised by a capital letter, which copies may lack or have everywhere.
 """
 
 from __future__ import annotations
@@ -99,6 +100,15 @@ def tokens(words: Words, kinds: int) -> Tokens:
     return Tokens(templates[places], values, places, places.searchsorted(words.bounds))
 
 
+def question_indexes(questions: list[bytes]) -> list[QuestionIndex]:
+    """Indexes that together find every question of ``LEAST_WORDS`` words; numbering is that of ``questions``."""
+    out = [QuestionIndex(questions, 2), QuestionIndex(questions, 1)]
+    # Questions that are hardly more than values are only found word by word.
+    bare = [text if len(template) < LEAST_WORDS else None for text, template in zip(questions, out[1].templates)]
+    plain = QuestionIndex(bare, 0)
+    return [*out, plain] if plain.windows else out
+
+
 class QuestionIndex:
     """Template windows of questions with the question and place that each comes from."""
 
@@ -227,7 +237,7 @@ def _search(texts: DataFrame, questions: list[tuple[int, bytes]]) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(questions)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = [QuestionIndex([text for _, text in shared.value], 2)]
+        indexes = question_indexes([text for _, text in shared.value])
         for batch in small_batches(batches):
             ids, best = batch.column("doc_id").to_pylist(), {}
             words = split_words(batch.column("text").to_pylist(), ALNUM, fold_case=True)

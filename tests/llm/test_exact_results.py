@@ -163,6 +163,13 @@ def test_leaks_where_values_coincide(spark):
     assert leaks(spark, question, question.replace("5", "4").replace("3", "4")) == [2]
 
 
+@pytest.mark.parametrize("question", ["Does Anna or Bert or Carl or Dora or Emil know how far Rome is from Bonn", "How old is the moon now"])
+def test_leaks_in_any_case(spark, question):
+    for text in (question.lower(), question.upper(), f"we asked them How {question}"):
+        assert leaks(spark, question, text) == [0]
+    assert leaks(spark, question, "the moon is old and how far it is nobody knows") == []
+
+
 def test_main_text(spark):
     page = ("<html><body><header>Site</header><nav>Menu</nav><div class=promo-box>Buy</div><div><i>Our</i> network</div>"
             "<article><h1>Title &amp; more</h1><p>One <b>tw</b>o<br>three<p>Number {}<div class='comments'>Nice</div></article>"
