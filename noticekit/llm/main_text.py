@@ -10,16 +10,22 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noticekit.operators.common import broadcast_if, is_small
+from noticekit.session import new_work_dir
 
-# A subtree is template once it stands on this many different pages and on this share of the host's.
-LEAST_PAGES, LEAST_SHARE = 5, 0.1
+# A subtree is template once it stands on this many different pages of a host, however many pages the host has.
+LEAST_PAGES = 5
+# Template subtrees of all hosts that each executor may hold at once, eight bytes each; more are joined with the pages.
+HELD_SUBTREES = 2_000_000
+# What tells different pages apart: the host and 128 bits of the markup.
+_PAGE = ["host", "h1", "h2"]
 
 _UNREAD = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -190,11 +196,9 @@ def _articles(root: Element) -> list[Element]:
     return found["article"] or found["main"][:1] or [root]
 
 
-def _text(page: Element, template: Collection[int]) -> str:
-    """Article text of a page without asides and template subtrees, white space made single."""
-    roots = _articles(page)
+def _text(page: Element, roots: list[Element], dropped: Collection[int] = ()) -> str:
+    """Text of a page's articles ``roots`` without asides and elements with an id in ``dropped``, white space made single."""
     whole = roots[0] is page
-    dropped = {id(node) for node, own in _subtrees(page, roots) if own in template} if template else ()
     out: list[str] = []
     todo: list[Element | str] = list(reversed(roots))
     while todo:
@@ -214,47 +218,52 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+_host_hash = lru_cache(10_000)(_hash)
+
+
 def _page_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents, subtrees = [], []
-        for page in batch.column("html").to_pylist():
+        for page, host in zip(batch.column("html").to_pylist(), batch.column("host").to_pylist()):
             root = parse(page or "")
-            contents.append(_text(root, ()))
-            subtrees.append(sorted({own for _, own in _subtrees(root, _articles(root))}))
-        own = [int.from_bytes(blake2b(c.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for c in contents]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(own, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))],
-                                         names=["host", "content", "subtrees"])
+            roots, key = _articles(root), _host_hash(host)
+            contents.append(_hash(_text(root, roots)))
+            subtrees.append(sorted({own ^ key for _, own in _subtrees(root, roots)}))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in _PAGE), pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))],
+            names=[*_PAGE, "content", "subtrees"])
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and the hashes of its ``template``: subtrees on many pages with different articles.
+def _with_subtrees(pages: DataFrame) -> DataFrame:
+    """``_PAGE``, the hash of the ``content`` and the hashes of the ``subtrees`` of each page; these differ between hosts."""
+    return pages.select(*_PAGE, "html").mapInArrow(_page_subtrees, "host string, h1 long, h2 long, content long, subtrees array<long>")
 
-    A subtree of the template stands on a tenth of the host's pages, so a host has at most ten times
-    as many as a page has elements.
-    """
+
+def site_templates(pages: DataFrame) -> DataFrame:
+    """Hashes of the ``subtree``s that stand on many pages of a host with different articles."""
     # Copies of a page count once: what they share is their article, not the template.
-    seen = (pages.select(host_of(F.col("url")).alias("host"), "html")
-            .mapInArrow(_page_subtrees, "host string, content long, subtrees array<long>").dropDuplicates(["host", "content"]))
-    # The hash 0 stands for the page itself and counts the host's pages in the same pass.
-    counts = (seen.select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), "subtrees")).alias("subtree"))
-              .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES))
-    return (counts.groupBy("host").agg(F.max(F.when(F.col("subtree") == 0, F.col("n"))).alias("pages"),
-                                       F.collect_list(F.struct("subtree", "n")).alias("counts"))
-            .select("host", F.transform(F.filter("counts", lambda c: (c["n"] >= F.col("pages") * LEAST_SHARE) & (c["subtree"] != 0)),
-                                        lambda c: c["subtree"]).alias("template")))
-
-
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-            texts.append(_text(parse(page or ""), frozenset(template or ())))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
-            names=["page_id", "url", "text", "n_chars"])
+    seen = _with_subtrees(pages).select("host", "content", "subtrees").dropDuplicates(["host", "content"])
+    return (seen.select(F.explode("subtrees").alias("subtree")).groupBy("subtree").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= LEAST_PAGES).select("subtree"))
+
+
+def _main_text(page: str, host: str, template: np.ndarray) -> str:
+    """Text of a page; ``template`` is in ascending order."""
+    root = parse(page)
+    roots = _articles(root)
+    if not len(template):
+        return _text(root, roots)
+    nodes = list(_subtrees(root, roots))
+    own = np.array([own for _, own in nodes], np.int64) ^ _host_hash(host)
+    known = template[np.minimum(template.searchsorted(own), len(template) - 1)] == own
+    return _text(root, roots, {id(nodes[i][0]) for i in np.flatnonzero(known).tolist()})
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, held_subtrees: int = HELD_SUBTREES) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     The text is the article's: character references decoded, white space within a block made one
@@ -262,8 +271,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     an article always stay, however often a site repeats them. A null or empty page has an
     empty text; pages without a host share one template.
     """
-    templates = site_templates(pages).where(F.size("template") > 0)
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
-    return (rows.join(broadcast_if(templates, is_small(templates, 10_000)), "host", "left")
-            .select("page_id", "url", "html", "template")
-            .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
+    spark = pages.sparkSession
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"),
+                        F.xxhash64("html").alias("h1"), F.xxhash64(F.lit(1), "html").alias("h2"))
+    folder = new_work_dir(spark, "site-templates")
+    site_templates(rows).write.parquet(folder)
+    templates = spark.read.schema("subtree long").parquet(folder)
+    held = None
+    if templates.count() <= held_subtrees:
+        held = spark.sparkContext.broadcast(np.sort(templates.toArrow().column("subtree").to_numpy()))
+        rows = rows.select("page_id", "url", "html", "host")
+    else:
+        found = (_with_subtrees(rows).dropDuplicates(_PAGE).select(*_PAGE, F.explode("subtrees").alias("subtree"))
+                 .join(templates, "subtree").groupBy(*_PAGE).agg(F.sort_array(F.collect_list("subtree")).alias("template")))
+        rows = rows.join(found, _PAGE, "left").select("page_id", "url", "html", "host", "template")
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [held.value] * batch.num_rows if held else [np.array(t or (), np.int64) for t in batch.column("template").to_pylist()]
+            texts = [_main_text(page or "", host, template) for page, host, template in
+                     zip(batch.column("html").to_pylist(), batch.column("host").to_pylist(), own)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
+                names=["page_id", "url", "text", "n_chars"])
+
+    return rows.mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -193,7 +193,17 @@ def test_main_text(spark):
     "<article><div class='share-ready'>The story</div><div class='share-box'>Share</div></article>"])
 def test_main_text_inside_elements_named_like_asides(page):
     root = main_text.parse(page)
-    assert main_text._text(root, ()) == "The story"
+    assert main_text._text(root, main_text._articles(root)) == "The story"
+
+
+@pytest.mark.parametrize("held_subtrees", [1000, 0])
+def test_site_blocks_on_few_pages_of_a_large_host(spark, held_subtrees):
+    rows = [(i, "http://a.example/x", f"<div>{'Section menu' if i < 8 else f'Own {i}'}</div><div>Story {i}</div>") for i in range(200)]
+    rows += [(300, "http://b.example", "<div>Section menu</div>"), (301, "http://b.example", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages, held_subtrees).collect()}
+    assert len(got) == len(rows)
+    assert (got[3], got[9], got[300], got[301]) == ("Story 3", "Own 9 Story 9", "Section menu", "")
 
 
 def test_conversations(spark):
