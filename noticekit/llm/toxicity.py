@@ -153,16 +153,28 @@ def _terms(text: str) -> set[str]:
 
 
 def _add_sketch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Smallest hashes of each text's five-word shingles under several orders; copies share most of them."""
+    """Smallest hashes of each text's five-word shingles under several orders; copies share most of them.
+
+    A shorter text is one shingle, and all texts without words are alike.
+    """
     for batch in batches:
         words = split_words([text.encode() if text else None for text in batch["text"]])
-        shingles = [window_hashes(words.hashes[words.of(i)], 5) for i in range(len(batch))]
+        own = [words.hashes[words.of(i)] for i in range(len(batch))]
+        shingles = [window_hashes(hashes, min(5, len(hashes))) if len(hashes) else hashes for hashes in own]
         for key in SKETCH:
             turn = np.uint64(2 * int(key[1:]) + 1)
-            batch[key] = [int(stir(s * turn).min().astype(np.int64)) if len(s) else i for i, s in enumerate(shingles)]
+            batch[key] = [int(stir(s * turn).min().astype(np.int64)) if len(s) else 0 for s in shingles]
         yield batch
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of one text of each group of copies, which agree in all smallest hashes but one at most."""
+    labelled = labelled.mapInPandas(_add_sketch, "text string, toxic int, " + ", ".join(f"{key} long" for key in SKETCH))
+    for other in SKETCH:
+        labelled = labelled.dropDuplicates([key for key in SKETCH if key != other])
+    return labelled.select("text", "toxic")
+
+
 def _count_terms(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = {label: Counter() for label in (0, 1)}
@@ -192,10 +204,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     # TRAINING_TEXTS bounds what is broadcast.
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     # Copies would make every word in them look like proof, so one text of each group teaches.
-    labelled = labelled.mapInPandas(_add_sketch, "text string, toxic int, " + ", ".join(f"{key} long" for key in SKETCH))
-    for key in SKETCH:
-        labelled = labelled.dropDuplicates([key])
-    labelled.select("text", "toxic").write.parquet(folder)
+    _without_copies(labelled).write.parquet(folder)
     texts = documents.sparkSession.read.schema("text string, toxic int").parquet(folder)
     size = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = size.get(1, 0), size.get(0, 0)

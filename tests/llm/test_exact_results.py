@@ -247,3 +247,15 @@ def test_toxicity_reads_insults_after_any_mark():
     got = grammar.text_findings([text.encode() for text in texts] + [None])
     assert [sum(found.values()) for found in got] == [1, 1, 1, 1, 1, 1, 1, 1, 3, 0, 0, 0, 0, 1, 0]
     assert got[13] == {"insult": 1}
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_different_texts_all_teach_toxicity(spark, partitions):
+    # Made up for the test: short comments, each twice, and long texts that share a passage of a fifth of their words.
+    short = [f"comment {i}" for i in range(200)]
+    passage = " ".join(f"p{i}" for i in range(20))
+    long = [passage + "".join(f" t{i}x{k}" for k in range(80)) for i in range(60)]
+    rows = spark.createDataFrame([(t, 0) for t in [*short, *short, *long, "", None]], "text string, toxic int").repartition(partitions)
+    kept = [r.text for r in toxicity._without_copies(rows).collect()]
+    assert len(kept) == len(set(kept)) and set(short) <= set(kept)
+    assert len(set(long) & set(kept)) > 50
