@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticekit.llm import bpe, chat, jaccard, leakage, licenses, main_text, nearest, passages, sharding, toxicity
+from noticekit.llm import bpe, chat, jaccard, leakage, licenses, main_text, manifest, nearest, passages, phrases, pieces, sharding, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,18 @@ def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark questions found in documents."""
     return leakage.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words in each language of the documents."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the dataset's manifest, checked after some texts lost their line breaks."""
+    return manifest.verified_documents(_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece counts and round-trip checksums of each document, with the model in ``$TOKENIZER_DIR``."""
+    return pieces.piece_digests(_table(spark, tables_dir, "documents"), pieces.PieceVocabulary())
