@@ -14,13 +14,14 @@ UTC = "UTC"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(app_name: str = "noticekit", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(app_name: str = "noticekit", master: str | None = None, shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create or reuse a session configured the way the jobs expect.
 
     Adaptive execution stays on so Spark can coalesce small shuffles, switch joins to
     broadcast once it has seen the real sizes and split skewed join partitions. Streams
-    keep their state in RocksDB.
+    keep their state in RocksDB. ``checkpoint_dir`` is a new session's folder for working sets and job
+    state, which on a cluster must be shared; it defaults to the deployment's ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +34,8 @@ def build_session(app_name: str = "noticekit", master: str | None = None,
                .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -47,22 +50,19 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share, for working sets and job state.
 
-    Jobs that keep state (archives, ledgers, stream checkpoints) put it under this folder
-    so that any executor and any restarted driver can see it.
+    It is the one that ``spark.checkpoint.dir`` names. A single-machine session without that setting
+    uses the checkpoint folder of its context, or else a fresh one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-        # A single-machine session has no shared storage to name; use a fresh folder.
         root = tempfile.mkdtemp(prefix="noticekit-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
