@@ -9,12 +9,14 @@ words, since they are only recognised by a capital letter, which copies may lack
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,6 +214,30 @@ class QuestionIndex:
         return best, chosen
 
 
+def _questions(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The questions as lists of (item_id, text) of about ``QUESTIONS_PER_PASS`` each."""
+    questions = benchmark.where(F.col("text").isNotNull()).select(
+        F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text"))
+    passes = max(1, math.ceil(questions.count() / QUESTIONS_PER_PASS))
+    for i in range(passes):
+        part = questions.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
+        yield benchmark.sparkSession.sparkContext.broadcast([(row["item_id"], bytes(row["text"])) for row in part.toLocalIterator()])
+
+
+def _matches(texts: list[bytes | None], indexes: list[QuestionIndex]) -> dict[tuple[int, int], list]:
+    """First word, share in place and changed values of each (text, question) that leaks."""
+    best: dict[tuple[int, int], list] = {}
+    words = split_words(texts, ALNUM, fold_case=True)
+    for index in indexes:
+        found = {}
+        for text, question, *match in index.find(words):
+            found.setdefault((text, question), match)
+        for key, match in found.items():
+            if key not in best or match[1] > best[key][1]:
+                best[key] = match
+    return best
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark questions contained in documents, one row per document and question.
 
@@ -221,42 +247,35 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     numbers, names and units differ. Null texts and questions
     of fewer than five words match nothing; repeated questions are each reported.
     """
-    questions = benchmark.where(F.col("text").isNotNull()).select(
-        F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    passes = max(1, math.ceil(questions.count() / QUESTIONS_PER_PASS))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = None
-    for i in range(passes):
-        part = questions.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        leaks = _search(texts, [(row["item_id"], bytes(row["text"])) for row in part.toLocalIterator()])
-        found = leaks if found is None else found.unionByName(leaks)
-    return found
-
-
-def _search(texts: DataFrame, questions: list[tuple[int, bytes]]) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(questions)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = question_indexes([text for _, text in shared.value])
-        for batch in small_batches(batches):
-            ids, best = batch.column("doc_id").to_pylist(), {}
-            words = split_words(batch.column("text").to_pylist(), ALNUM, fold_case=True)
-            for index in indexes:
-                found = {}
-                for text, question, *match in index.find(words):
-                    found.setdefault((text, question), match)
-                for key, match in found.items():
-                    if key not in best or match[1] > best[key][1]:
-                        best[key] = match
-            rows = [(ids[text], shared.value[question][0], *match) for (text, question), match in best.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32()))],
-                names=["doc_id", "item_id", "first_word", "share", "changed_values"])
-
-    return texts.mapInArrow(search, _RESULT)
+
+    def search(questions: Broadcast) -> DataFrame:
+        def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            indexes = question_indexes([text for _, text in questions.value])
+            for batch in small_batches(batches):
+                ids = batch.column("doc_id").to_pylist()
+                found = [(ids[text], questions.value[question][0], *match)
+                         for (text, question), match in _matches(batch.column("text").to_pylist(), indexes).items()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(
+                        zip(*found) if found else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32()))],
+                    names=["doc_id", "item_id", "first_word", "share", "changed_values"])
+
+        return texts.mapInArrow(rows, _RESULT)
+
+    return functools.reduce(DataFrame.unionByName, map(search, _questions(benchmark)))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that contain a benchmark question."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``documents`` without those that contain a benchmark question; each is judged and passed on in one reading."""
+    def clean(kept: DataFrame, questions: Broadcast) -> DataFrame:
+        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            indexes = question_indexes([text for _, text in questions.value])
+            for batch in small_batches(batches):
+                stays = np.ones(batch.num_rows, bool)
+                stays[[text for text, _ in _matches(batch.column("text").cast(pa.binary()).to_pylist(), indexes)]] = False
+                yield batch.filter(pa.array(stays))
+
+        return kept.mapInArrow(keep, documents.schema)
+
+    return functools.reduce(clean, _questions(benchmark), documents)

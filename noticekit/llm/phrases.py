@@ -31,6 +31,8 @@ _IN_WORD = ~_PIECE_END
 _IN_WORD[[0x09, 0x20]] = False
 
 SAMPLE_SHARE = 0.1
+# Text counted at once; its phrases take some sixty times as much memory.
+COUNTED_BYTES = 2_000_000
 BITMAP_BITS = 26
 _COUNTS = "lang string, phrase string, size int, slot long, n long"
 
@@ -51,7 +53,7 @@ def _counter(longest: int, bitmaps: Broadcast):
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counted = bitmaps.value
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=COUNTED_BYTES):
             words = split_words([(text or b"").lower() for text in batch.column("text").to_pylist()], _IN_WORD)
             total = len(words.starts)
             if not total:

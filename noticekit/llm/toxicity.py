@@ -56,12 +56,11 @@ TRAINING_TEXTS = 16_000
 STEM_LENGTHS = (4, 5, 6)
 # Chance words that may pass for insults, expected over the whole vocabulary.
 FALSE_INSULTS = 0.02
-CLAUSE_WORDS = 12
 
 SKETCH = ("m1", "m2", "m3", "m4")
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE_END = re.compile(r"[.!?;:\n|]")
+_CLAUSE_ENDS = ".!?;:\n|"
 
 
 @cache
@@ -123,20 +122,16 @@ class ToxicityModel:
         if not len(starts):
             return found
         text_starts = np.cumsum([0, *(len(part) + 1 for part in parts)])
-        # "don't" is one word, though an insult may also begin after an opening quote.
-        words = starts[~((codes[starts - 1] == ord("'")) & letter[starts - 2] & (starts > 1))]
+        ends = np.flatnonzero(np.isin(codes, _codes(_CLAUSE_ENDS)))
         at = np.minimum(self.starts.searchsorted(keys := _keys(codes, starts)), len(self.starts) - 1)
         done = 0
         for start in starts[self.starts[at] == keys].tolist():
             if start < done:
                 continue  # in a clause that has been read
-            word = int(words.searchsorted(start, "right")) - 1
-            low = max(int(words[max(word - CLAUSE_WORDS, 0)]), done)
-            high = int(words[word + CLAUSE_WORDS]) if word + CLAUSE_WORDS < len(words) else len(joined)
-            rest = _CLAUSE_END.split(joined[start:high], maxsplit=1)[0]
+            clause = int(ends.searchsorted(start))
+            low, done = int(ends[clause - 1]) + 1 if clause else 0, int(ends[clause])
             text = int(text_starts.searchsorted(start, "right")) - 1
-            found[text].update(self.findings(_CLAUSE_END.split(joined[low:start])[-1] + rest))
-            done = start + len(rest)
+            found[text].update(self.findings(joined[low:done]))
         return found
 
     def score(self, findings: Counter) -> float:
@@ -265,7 +260,12 @@ def held_out_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """``documents`` that score below ``limit``, with their own columns."""
+    """``documents`` that score below ``limit``, with their own columns; each is judged and passed on in one reading."""
     model = learn_toxicity(documents, labels)
-    rejected = score_toxicity(documents, model).where(F.col("toxicity") >= limit).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = model.text_findings(batch.column("text").cast(pa.binary()).to_pylist())
+            yield batch.filter(pa.array([model.score(f) < limit for f in found]))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -56,11 +56,11 @@ def stir(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str | int = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text, so that word arrays stay small."""
+def small_batches(batches: Iterable[pa.RecordBatch], text: str | int = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that word arrays stay small."""
     for batch in batches:
         lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)
-        group = np.cumsum(np.asarray(lengths, np.int64)) // BATCH_BYTES
+        group = np.cumsum(np.asarray(lengths, np.int64)) // size
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
