@@ -13,7 +13,8 @@ from noticekit.operators import notices as N
 from noticekit.plans.runner import COURTESY_ARCHIVE_SCHEMA
 from noticekit.plans.scope import scope_units
 from noticekit.session import new_work_dir
-from noticekit.sinks.archive import STAMP_FORMAT, archive_feed, pending_instants, read_archive, run_stamp, run_stamp_col
+from noticekit.sinks.archive import (EVERY_LIBRARY, STAMP_FORMAT, archive_feed, pending_instants, read_archive, run_stamp,
+                                     run_stamp_col, scope_label)
 from noticekit.sinks.feed_file import feed_lines, write_feed_file
 from noticekit.sources.snapshot import LibrarySnapshot
 
@@ -53,13 +54,13 @@ def feed_archive_partition(spark: SparkSession, tables_dir: str, archive_root: s
 
 
 def _replay(spark: SparkSession, archive_root: str, feed: str, instants: list[datetime], build, columns: list,
-            schema: str) -> DataFrame:
+            schema: str, scope: str = EVERY_LIBRARY) -> DataFrame:
     """Archive ``feed`` for every instant that is not archived yet, in one write with one partition per
     instant, and return the archived rows of all ``instants`` with ``run_at``."""
-    todo = pending_instants(spark, archive_root, feed, instants)
+    todo = pending_instants(spark, archive_root, feed, instants, scope)
     if todo:
-        archive_feed(build(todo).select(*columns, "run_at"), archive_root, feed, run_stamp_col(F.col("run_at")))
-    archived = read_archive(spark, archive_root, schema)
+        archive_feed(build(todo).select(*columns, "run_at"), archive_root, feed, run_stamp_col(F.col("run_at")), scope)
+    archived = read_archive(spark, archive_root, schema, scope)
     return (archived.where((F.col("feed") == feed) & F.col("run_stamp").isin([run_stamp(t) for t in instants]))
             .withColumn("run_at", F.to_timestamp("run_stamp", STAMP_FORMAT)))
 
@@ -87,6 +88,8 @@ def replay_overdue_notices(spark: SparkSession, tables_dir: str, archive_root: s
                            last="2024-01-15", scope: str | None = None, hour=params.COURTESY_RUN_HOUR) -> DataFrame:
     """Make up for missed daily overdue runs of one scope, as ``replay_hold_notices`` does for hold runs."""
     snap = LibrarySnapshot(spark, tables_dir)
+    units = scope_units(snap, names=scope)
     rows = _replay(spark, archive_root or new_work_dir(spark, "overdue_replay"), "overdue_notice", daily_instants(first, last, hour),
-                   lambda todo: N.overdue_notice_rows(snap, scope_units(snap, names=scope), todo), N.OVERDUE_COLUMNS, OVERDUE_ARCHIVE_SCHEMA)
+                   lambda todo: N.overdue_notice_rows(snap, units, todo), N.OVERDUE_COLUMNS, OVERDUE_ARCHIVE_SCHEMA,
+                   scope_label(r.id for r in units.collect()))
     return rows.select(F.to_date("run_at").alias("RUN_DATE"), *N.OVERDUE_COLUMNS)

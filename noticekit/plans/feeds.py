@@ -50,11 +50,14 @@ def expiring_shelf_holds(spark: SparkSession, tables_dir: str, as_of=params.DEFA
 
 
 def last_committed_hold_run(snap: LibrarySnapshot, as_of) -> DataFrame:
-    """One-row frame: the end of the latest committed, non-dry hold run by ``as_of``."""
+    """One-row frame: the start of the latest hold run that committed by ``as_of``, dry runs aside.
+
+    Its feed shows the shelf at its start, so what was shelved while it ran is still to be sent.
+    """
     runs = snap.extract_run.where(
         (F.col("feed") == "hold_notice") & F.col("error").isNull() & F.col("ended").isNotNull()
         & (F.col("ended") <= ts_lit(as_of)) & (F.col("dry_run") == F.lit(False)))
-    return runs.select(F.coalesce(F.max("ended"), ts_lit(params.NEVER_RUN)).alias("LAST_RUN"))
+    return runs.select(F.coalesce(F.max("started"), ts_lit(params.NEVER_RUN)).alias("LAST_RUN"))
 
 
 def incremental_hold_notices(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:

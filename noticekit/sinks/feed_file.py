@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from noticekit.functions.text import feed_line
@@ -51,18 +51,26 @@ def feed_lines(rows: DataFrame, columns: Sequence[str], order_by: Sequence[Colum
     return header.unionByName(keyed)
 
 
-def write_feed_file(lines: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Write feed lines in order: the header first, then rows by the sort columns.
+def in_order(lines: DataFrame) -> DataFrame:
+    """The header first, then rows by the sort columns."""
+    keys = [c for c in lines.columns if c.startswith("_k")]
+    return lines.orderBy(F.desc("is_header"), *[F.asc_nulls_last(k) for k in keys])
+
+
+def write_feed_file(lines: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> int:
+    """Write feed lines in order and return the number of rows without the header, counted on the way.
 
     The global sort range-partitions the lines, so part files concatenated in name order
     form the feed; ``single_file`` writes one part and suits small feeds. An existing
     folder at ``path`` is an error unless ``mode`` says otherwise.
     """
-    keys = [c for c in lines.columns if c.startswith("_k")]
-    ordered = lines.orderBy(F.desc("is_header"), *[F.asc_nulls_last(k) for k in keys])
+    ordered = in_order(lines)
     if single_file:
         ordered = ordered.coalesce(1)
+    written = Observation()
+    ordered = ordered.observe(written, F.count_if(~F.col("is_header")).alias("rows"))
     ordered.select("line").write.mode(mode).option("lineSep", "\n").option("encoding", "UTF-8").text(path)
+    return written.get["rows"]
 
 
 def write_feed_files_by(rows: DataFrame, group_col: str, columns: Sequence[str], order_by: Sequence[Column | str],

@@ -19,3 +19,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, plain or a URI, is an existing folder."""
     status = _status(spark, path)
     return status is not None and status.isDirectory()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it does not exist."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []
