@@ -1,9 +1,8 @@
 """Renewal chains: each loan linked to the first loan of its chain.
 
-Chains are walked upward a few levels per pass: each step joins the loans still walking
-with their parent link. After each pass the walk state is checkpointed to the shared
-checkpoint folder, so the lineage stays one pass deep, a lost executor only recomputes
-the current pass, and loans whose walk ended leave the frontier. Renewal chains are short, so the number of passes is small.
+Every renewal first points to its parent. Each pass then lets it point to where its target points, which doubles the
+distance, so a chain of a thousand loans ends in ten passes. Passes are checkpointed to the shared
+folder, so a lost executor repeats one pass.
 """
 
 from __future__ import annotations
@@ -14,43 +13,46 @@ from pyspark.sql import functions as F
 from noticekit.session import shared_root
 
 
-def chain_roots(loans: DataFrame, steps_per_pass: int = 3) -> DataFrame:
+def chain_roots(loans: DataFrame) -> DataFrame:
     """(circ_id, root_circ, depth) for every distinct loan id.
 
     ``loans`` has columns id and parent_circ. The walk ends at a loan whose parent is null
     or names no loan; a walk that would revisit a loan ends at the loan before the repeat.
-    Each pass takes ``steps_per_pass`` steps up before its state is checkpointed.
     """
     shared_root(loans.sparkSession)
     links = loans.select("id", "parent_circ").dropDuplicates(["id"])
-    ids = links.select(F.col("id").alias("parent_id"))
-    # First loans have no parent; joined, their nulls would all meet in one partition.
-    renewals = links.where(F.col("parent_circ").isNotNull())
-    parents = (renewals.join(ids, renewals["parent_circ"] == ids["parent_id"], "left")
-               .select(F.col("id").alias("node"), F.col("parent_id").alias("parent"))
-               .unionByName(links.where(F.col("parent_circ").isNull())
-                            .select(F.col("id").alias("node"), F.lit(None).cast("long").alias("parent")))).checkpoint()
-
-    walking = parents.select(F.col("node").alias("circ_id"), F.col("node").alias("cur"), F.lit(0).alias("depth"),
-                             F.array(F.col("node")).alias("path"), F.lit(False).alias("done"))
-    finished = []
+    # Only renewals are joined: the nulls of first loans would all meet in one partition.
+    parents = (links.where("parent_circ IS NOT NULL")
+               .join(links.select(F.col("id").alias("parent_circ")), "parent_circ", "left_semi")
+               .select("id", F.col("parent_circ").alias("target"))).checkpoint()
+    firsts = links.join(parents, "id", "left_anti").select(F.col("id").alias("circ_id"), F.col("id").alias("root_circ"), F.lit(0).alias("depth"))
+    walks = parents.select("id", "target", F.lit(1).alias("depth"))
+    before = None
     while True:
-        for _ in range(steps_per_pass):
-            step = walking.join(parents, (walking["cur"] == parents["node"]) & ~walking["done"], "left").drop("node")
-            ends = F.col("parent").isNull() | F.array_contains(F.col("path"), F.col("parent"))
-            move = ~F.col("done") & ~ends
-            walking = step.select(
-                "circ_id",
-                F.when(move, F.col("parent")).otherwise(F.col("cur")).alias("cur"),
-                F.when(move, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
-                F.when(move, F.concat(F.col("path"), F.array(F.col("parent")))).otherwise(F.col("path")).alias("path"),
-                (F.col("done") | ends).alias("done"))
-        walking = walking.checkpoint()
-        finished.append(walking.where("done").select("circ_id", F.col("cur").alias("root_circ"), "depth"))
-        walking = walking.where(~F.col("done"))
-        if walking.isEmpty():
+        onward = walks.select(F.col("id").alias("target"), F.col("target").alias("next"), F.col("depth").alias("more"))
+        walks = walks.join(onward, "target", "left").select(
+            "id", F.coalesce("next", "target").alias("target"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("moved")).checkpoint()
+        moved = walks.where("moved").count()
+        # Each pass ends some of the chains that end at all; when none does, the rest run in circles.
+        if not moved or moved == before:
             break
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.select("circ_id", "root_circ", F.col("depth").cast("int"))
+        before, walks = moved, walks.drop("moved")
+    ended = walks.where("NOT moved").select(F.col("id").alias("circ_id"), F.col("target").alias("root_circ"), "depth")
+    found = firsts.unionByName(ended)
+    if moved:
+        found = found.unionByName(_walk_circles(walks.where("moved").select("id"), parents))
+    return found.select("circ_id", "root_circ", F.col("depth").cast("int"))
+
+
+def _walk_circles(ids: DataFrame, parents: DataFrame) -> DataFrame:
+    """Walk up step by step from loans whose parents form a circle, until a loan would repeat."""
+    parents = parents.join(ids, "id", "left_semi").select(F.col("id").alias("at"), F.col("target").alias("parent")).checkpoint()
+    walking, finished = ids.select(F.col("id").alias("circ_id"), F.col("id").alias("at"), F.array("id").alias("path")), None
+    while True:
+        walking = walking.join(parents, "at").withColumn("repeats", F.array_contains("path", F.col("parent"))).checkpoint()
+        done = walking.where("repeats").select("circ_id", F.col("at").alias("root_circ"), (F.size("path") - 1).alias("depth"))
+        finished = done if finished is None else finished.unionByName(done)
+        walking = walking.where("NOT repeats").select("circ_id", F.col("parent").alias("at"), F.concat("path", F.array("parent")).alias("path"))
+        if walking.isEmpty():
+            return finished

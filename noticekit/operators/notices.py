@@ -19,6 +19,7 @@ from noticekit.operators import holds as H
 from noticekit.operators import loans as L
 from noticekit.operators import patrons as P
 from noticekit.operators.common import distinct_by_id
+from noticekit.operators.policy import Rule, with_permit_rule, with_renewal_rule
 from noticekit.operators.renewal import renewal_gates
 from noticekit.session import shared_root
 from noticekit.sources.snapshot import LibrarySnapshot
@@ -70,6 +71,13 @@ def with_items(rows: DataFrame, copy_col: str, snap: LibrarySnapshot, require_ti
     return out.join(bibs, "record", "inner" if require_title else "left")
 
 
+def waiting_holds(snap: LibrarySnapshot, instants) -> DataFrame:
+    """Holds on the pickup shelf at each run instant, whoever they are for."""
+    holds = snap.hold_request.select("id", "usr", "pickup_lib", "current_copy", "capture_time", "shelf_time",
+                                     "shelf_expire_time", "fulfillment_time", "cancel_time")
+    return H.holds_on_shelf(holds, instants).drop("capture_time", "fulfillment_time", "cancel_time")
+
+
 def hold_notice_rows(snap: LibrarySnapshot, instants) -> DataFrame:
     """Hold-ready notices at each run instant.
 
@@ -78,9 +86,7 @@ def hold_notice_rows(snap: LibrarySnapshot, instants) -> DataFrame:
     shelf are stored once, so the hold table is read once.
     """
     shared_root(snap.spark)
-    holds = snap.hold_request.select("id", "usr", "pickup_lib", "current_copy", "capture_time", "shelf_time",
-                                     "shelf_expire_time", "fulfillment_time", "cancel_time")
-    shelf = H.holds_on_shelf(holds, instants).drop("capture_time", "fulfillment_time", "cancel_time").checkpoint()
+    shelf = waiting_holds(snap, instants).checkpoint()
     pickup = snap.dim(snap.org_unit.select(F.col("id").alias("pickup_lib"), F.col("shortname").alias("PICKUP_LOCATION")))
     rows = (with_items(shelf, "current_copy", snap, require_title=True)
             .join(notice_patrons(snap, shelf).select("usr", "patron_barcode"), "usr")
@@ -98,28 +104,43 @@ def _due_soon(days: int):
     return applies
 
 
-def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COURTESY_DAYS) -> DataFrame:
+def due_soon_loans(snap: LibrarySnapshot, instants, days: int = params.COURTESY_DAYS) -> DataFrame:
+    """Distinct open loans due between the dates of the first and the last instant and ``days`` later."""
+    lo = utc_midnight(min(instants))
+    hi = utc_midnight(max(instants)) + timedelta(days=days + 1)
+    return distinct_by_id(
+        L.open_loans(snap.circulation)
+        .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
+        .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks"))
+
+
+def courtesy_notice_rows(snap: LibrarySnapshot, instants, days: int = params.COURTESY_DAYS,
+                         renewal_rule: Rule | None = None, permit_rule: Rule | None = None) -> DataFrame:
     """Due-soon notices with renewal eligibility at each run instant.
 
     Open loans due from the run date to ``days`` later, with an existing copy and call
     number, for gated patrons. The title may be null. The loans of the window are stored
     once; besides them only the patrons' balances are read from the loan table.
+
+    The rules replace the stored policy results: ``renewal_rule`` those of the loans, ``permit_rule``
+    those of the holds that wait for their copies (see ``noticekit.operators.policy``).
     """
     shared_root(snap.spark)
     instants = [as_utc(t) for t in instants]
-    lo = utc_midnight(min(instants))
-    hi = utc_midnight(max(instants)) + timedelta(days=days + 1)
-    window = distinct_by_id(
-        L.open_loans(snap.circulation)
-        .where((F.col("due_date") >= ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)))
-        .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining", "renew_checks")).checkpoint()
+    window = due_soon_loans(snap, instants, days)
+    if renewal_rule:
+        window = with_renewal_rule(window, renewal_rule)
+    window = window.checkpoint()
+    hold_map = snap.hold_copy_map
+    if permit_rule:
+        hold_map = with_permit_rule(hold_map.join(window.select("target_copy").distinct(), "target_copy", "left_semi"), snap.hold_request, permit_rule)
     due = expand_instants(window, instants, _due_soon(days))
     patrons = notice_patrons(snap, window).select("usr", "patron_barcode")
     base = (with_items(due.withColumnRenamed("target_copy", "copy_id"), "copy_id", snap, require_title=False)
             .join(patrons, "usr")
             .withColumnRenamed("id", "circ_id"))
     decided = renewal_gates(base, snap.circulation, snap.org_unit, snap.standing_penalty,
-                            snap.hold_request, snap.hold_copy_map, instants, small_org=snap.org_small,
+                            snap.hold_request, hold_map, instants, small_org=snap.org_small,
                             users=window.select("usr").distinct())
     return decided.select(
         "run_at", "circ_id", "usr", "circ_lib", "copy_id", "due_date", "renewal_remaining",
@@ -149,6 +170,20 @@ def loan_eligibility_rows(snap: LibrarySnapshot, as_of) -> DataFrame:
                          users=loans.select("usr").distinct())
 
 
+def overdue_loans(snap: LibrarySnapshot, scope_units: DataFrame, instants, days: int = params.OVERDUE_DAYS,
+                  include_unstopped: bool = False) -> DataFrame:
+    """Distinct open loans lent in scope that an overdue notice at one of the instants may be about."""
+    lo = utc_midnight(min(instants)) - timedelta(days=days)
+    hi = utc_midnight(max(instants))
+    stop = F.col("stop_fines")
+    stop_ok = ~stop.isin(*params.OVERDUE_EXCLUDED_STOP_FINES)
+    stop_ok = (stop.isNull() | stop_ok) if include_unstopped else (stop.isNotNull() & stop_ok)
+    loans = (L.open_loans(snap.circulation)
+             .where((F.col("due_date") > ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)) & stop_ok)
+             .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining"))
+    return distinct_by_id(loans).join(snap.dim(scope_units.select(F.col("id").alias("circ_lib"))), "circ_lib", "left_semi")
+
+
 def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
                         days: int = params.OVERDUE_DAYS, include_unstopped: bool = False) -> DataFrame:
     """Overdue notices: open loans lent in scope, due strictly between midnight ``days``
@@ -159,16 +194,7 @@ def overdue_notice_rows(snap: LibrarySnapshot, scope_units: DataFrame, as_of,
     """
     shared_root(snap.spark)
     instants = [as_utc(t) for t in (as_of if isinstance(as_of, (list, tuple)) else [as_of])]
-    lo = utc_midnight(min(instants)) - timedelta(days=days)
-    hi = utc_midnight(max(instants))
-    stop = F.col("stop_fines")
-    stop_ok = ~stop.isin(*params.OVERDUE_EXCLUDED_STOP_FINES)
-    stop_ok = (stop.isNull() | stop_ok) if include_unstopped else (stop.isNotNull() & stop_ok)
-    loans = (L.open_loans(snap.circulation)
-             .where((F.col("due_date") > ts_lit(lo)) & (F.col("due_date") < ts_lit(hi)) & stop_ok)
-             .select("id", "usr", "circ_lib", "target_copy", "due_date", "renewal_remaining"))
-    loans = distinct_by_id(loans).join(snap.dim(scope_units.select(F.col("id").alias("circ_lib"))),
-                                       "circ_lib", "left_semi")
+    loans = overdue_loans(snap, scope_units, instants, days, include_unstopped)
 
     def in_window(t):
         midnight = F.date_trunc("day", t)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,11 @@ from noticekit import params
 from noticekit.functions.time import as_utc, daily_instants, hourly_instants, ts_lit
 from noticekit.operators import notices as N
 from noticekit.operators import orgs as O
+from noticekit.operators.policy import Rule, unexpired_patrons
 from noticekit.operators.renewal import block_reasons
+from noticekit.operators.unsent import gate_failures
 from noticekit.plans.scope import closure, scope_units
-from noticekit.session import new_work_dir
+from noticekit.session import new_work_dir, shared_root
 from noticekit.sinks.feed_file import write_feed_files_by
 from noticekit.sources.snapshot import LibrarySnapshot
 
@@ -228,3 +231,37 @@ def notice_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = N.notice_prefs_rows(snap, scope_units(snap, unit_ids=[1]))
     return (rows.groupBy("home_ou", F.col("PATRON_LANGUAGE").alias("language"))
             .agg(F.count("*").alias("subscribers")))
+
+
+def unsent_notice_reasons(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+    """Waiting holds, due-soon loans and overdue loans of all libraries that get no notice, with every reason."""
+    snap, at = _snap(spark, tables_dir), as_utc(as_of)
+    shared_root(spark)
+    found = {"hold": N.waiting_holds(snap, [at]).withColumnRenamed("current_copy", "copy"),
+             "courtesy": N.due_soon_loans(snap, [at]).withColumnRenamed("target_copy", "copy"),
+             "overdue": N.overdue_loans(snap, scope_units(snap, unit_ids=[1]), [at]).withColumnRenamed("target_copy", "copy")}
+    parts = [rows.select(F.lit(feed).alias("feed"), "id", "usr", "copy", (F.col("pickup_lib") if feed == "hold" else F.lit(None).cast("long")).alias("pickup_lib"))
+             for feed, rows in found.items()]
+    # Stored once: patrons and their settings are looked up from the candidates.
+    return gate_failures(snap, reduce(DataFrame.unionByName, parts).dropDuplicates(["feed", "id"]).checkpoint())
+
+
+def policy_trial(snap: LibrarySnapshot, as_of, renewal_rule: Rule | None = None, permit_rule: Rule | None = None) -> DataFrame:
+    """Due-soon loans whose renewals or waiting holds would change under a library's own rules.
+
+    A rule is a function as described in ``noticekit.operators.policy``; one left out keeps the stored results.
+    """
+    columns = lambda suffix: [F.col("hold_count").alias(f"holds_{suffix}"), F.col("effective_renewals").alias(f"renewals_{suffix}")]
+    before = N.courtesy_notice_rows(snap, [as_of]).select("circ_id", *columns("before"))
+    after = N.courtesy_notice_rows(snap, [as_of], renewal_rule=renewal_rule, permit_rule=permit_rule).select(
+        "circ_id", *columns("after"), block_reasons().alias("reasons_after"))
+    same = F.col("holds_before").eqNullSafe(F.col("holds_after")) & F.col("renewals_before").eqNullSafe(F.col("renewals_after"))
+    return before.join(after, "circ_id").where(~same).select(
+        "circ_id", "holds_before", "holds_after", "renewals_before", "renewals_after", "reasons_after")
+
+
+def renewal_policy_trial(spark: SparkSession, tables_dir: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+    """What would change for due-soon loans if only patrons with a valid account might renew and hold."""
+    snap = _snap(spark, tables_dir)
+    valid = unexpired_patrons(snap.usr, ts_lit(as_of))
+    return policy_trial(snap, as_of, renewal_rule=valid, permit_rule=valid)

@@ -12,6 +12,7 @@ from noticekit.functions.time import as_utc, ts_lit
 from noticekit.operators import holds as H
 from noticekit.operators.common import distinct_by_id
 from noticekit.plans.loans import QUANTILE_ACCURACY
+from noticekit.session import new_work_dir
 from noticekit.sources.snapshot import LibrarySnapshot
 
 
@@ -39,17 +40,19 @@ def stale_map_rows(hold_map: DataFrame, holds: DataFrame) -> DataFrame:
             .select(F.col("id").alias("map_id"), "hold", "target_copy", "reason"))
 
 
-def stale_hold_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hold-copy map rows to clean up before hold-related jobs."""
-    snap = LibrarySnapshot(spark, tables_dir)
-    return stale_map_rows(snap.hold_copy_map, snap.hold_request)
-
-
 def write_cleanup_table(stale: DataFrame, path: str) -> None:
     """Write stale links to a new cleanup table; the source table is left unchanged."""
     stale.write.parquet(path)
 
 
+def stale_hold_map_rows(spark: SparkSession, tables_dir: str, cleanup_path: str | None = None) -> DataFrame:
+    """Hold-copy map rows to clean up before hold-related jobs, written to ``cleanup_path`` (a fresh folder by default)."""
+    snap = LibrarySnapshot(spark, tables_dir)
+    stale, path = stale_map_rows(snap.hold_copy_map, snap.hold_request), cleanup_path or new_work_dir(spark, "stale_hold_map_rows")
+    write_cleanup_table(stale, path)
+    return spark.read.schema(stale.schema).parquet(path)
+
+
 def approx_hold_wait_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 90th-percentile wait from request to shelf per pickup library."""
     holds = (LibrarySnapshot(spark, tables_dir).hold_request

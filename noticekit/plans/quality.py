@@ -78,9 +78,12 @@ def load_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str, load
         *[F.max(c).cast("long").alias(c) for c in ("rows_read", "rows_written", "duplicate_ids", "null_keys")])
 
 
-def source_snapshot_load(spark: SparkSession, tables_dir: str, snapshot_root: str | None = None) -> DataFrame:
-    """Load the raw library tables into a fresh snapshot and report per-table figures."""
-    return load_snapshot(spark, tables_dir, snapshot_root or new_work_dir(spark, "snapshots"))
+def source_snapshot_load(spark: SparkSession, tables_dir: str, snapshot_root: str | None = None, loaded_at: datetime | None = None) -> DataFrame:
+    """Load the raw library tables into a snapshot and report per-table figures.
+
+    To complete a load that stopped, give its ``snapshot_root`` and ``loaded_at`` again; tables already written stay.
+    """
+    return load_snapshot(spark, tables_dir, snapshot_root or new_work_dir(spark, "snapshots"), loaded_at)
 
 
 # Columns each snapshot table is sorted by within its files. The feeds filter loans on
@@ -106,7 +109,9 @@ def _flag_dangling(snap: LibrarySnapshot, table: str) -> DataFrame:
             ids = snap.dim(ids)
         elif target in TABLES_WITH_COPIES:
             ids = ids.distinct()
-        rows = (rows.join(ids, rows[column] == ids[f"_ok_{column}"], "left")
+        # Nulls match nothing. They look for negative numbers instead, so that they do not all meet in one task.
+        wanted = F.coalesce(F.col(column), -1 - F.pmod(F.xxhash64(rows.columns[0]), F.lit(1_000_000)))
+        rows = (rows.join(ids, wanted == ids[f"_ok_{column}"], "left")
                 .withColumn(f"_bad_{column}", F.col(column).isNotNull() & F.col(f"_hit_{column}").isNull())
                 .drop(f"_ok_{column}", f"_hit_{column}"))
     return rows
@@ -121,22 +126,21 @@ def _source_tables() -> list[str]:
 
 
 def dangling_reference_audit(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
-    """Count, per checked reference, rows naming no row of the referenced table. With
-    ``quarantine_root`` (a new folder) the failing rows are also written there, one folder
-    per source table, tagged with the failing column; the source tables are left
-    unchanged."""
+    """Count, per checked reference, rows naming no row of the referenced table. The failing rows
+    are also written to ``quarantine_root`` (a fresh folder by default), one folder per source table,
+    tagged with the failing column; the source tables are left unchanged."""
     snap = LibrarySnapshot(spark, tables_dir)
+    quarantine_root = (quarantine_root or new_work_dir(spark, "quarantine")).rstrip("/")
     parts = []
     for table in _source_tables():
         columns = [c for s, c, _ in REFERENCES if s == table]
         flagged = _flag_dangling(snap, table)
-        if quarantine_root:
-            failed = F.filter(F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in columns]),
-                              lambda x: x.isNotNull())
-            bad = (flagged.withColumn("failed_column", F.explode(failed))
-                   .drop(*[f"_bad_{c}" for c in columns]))
-            bad.write.parquet(f"{quarantine_root.rstrip('/')}/{table}")
-        counts = flagged.agg(*[F.count(F.when(F.col(f"_bad_{c}"), True)).alias(c) for c in columns])
+        failed = F.filter(F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in columns]), lambda x: x.isNotNull())
+        bad = flagged.withColumn("failed_column", F.explode(failed)).drop(*[f"_bad_{c}" for c in columns])
+        bad.write.parquet(f"{quarantine_root}/{table}")
+        # Counted from what was set aside, so the table is read and joined once.
+        aside = spark.read.schema(bad.schema).parquet(f"{quarantine_root}/{table}")
+        counts = aside.agg(*[F.count_if(F.col("failed_column") == c).alias(c) for c in columns])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("dangling_rows")) for c in columns])).alias("r"))
         parts.append(stacked.select(F.lit(table).alias("table_name"), "r.column_name", "r.dangling_rows"))
