@@ -99,9 +99,9 @@ def _counter(longest: int, bitmaps: Broadcast):
 
     def _rows(langs, lang, spelled, at, size, key, times) -> pa.RecordBatch:
         phrases = _joined(spelled, at, size).cast(pa.string()) if size else pa.array([""] * len(at))
+        names = pc.binary_join_element_wise(phrases, langs.dictionary.take(pa.array(lang[at])), "\t")
         slots = (key >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), phrases, pa.array(np.full(len(at), size, np.int32)),
-                                           pa.array(slots), pa.array(times.astype(np.int64))], names=["lang", "phrase", "size", "slot", "n"])
+        return pa.RecordBatch.from_arrays([names, pa.array(slots), pa.array(times.astype(np.int64))], names=["name", "slot", "n"])
 
     return count
 
@@ -126,9 +126,15 @@ def frequent_phrases(documents: DataFrame, least: int = 10, longest: int = 3, sh
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
 
     def stored(rows: DataFrame, name: str, longest: int, least: int, known=None, counted=None) -> DataFrame:
-        counts = rows.mapInArrow(_counter(longest, spark.sparkContext.broadcast((known, counted))), _COUNTS)
-        counts = counts.groupBy("lang", "phrase", "size", "slot").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
-        counts.write.parquet(f"{folder}/{name}")
+        # A phrase and its language are one short text here, as most rows are phrases that occur once. These are dealt out
+        # before they are added up, since adding up in each task first would gather them for nothing.
+        parts = rows.mapInArrow(_counter(longest, spark.sparkContext.broadcast((known, counted))), "name string, slot long, n long")
+        counts = parts.repartition("name").groupBy("name").agg(F.any_value("slot").alias("slot"), F.sum("n").alias("n"))
+        phrase = F.substring_index("name", "\t", 1)
+        words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+        (counts.where((F.col("n") >= least) | F.startswith("name", F.lit("\t")))
+         .select(F.expr("substr(name, instr(name, '\t') + 1)").alias("lang"), phrase.alias("phrase"), words.alias("size"), "slot", "n")
+         .write.parquet(f"{folder}/{name}"))
         return spark.read.schema(_COUNTS).parquet(f"{folder}/{name}")
 
     # The sample's bar is lower than its share of the real one, so that few frequent phrases fall short of it.
