@@ -37,7 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document; ``exact`` tells that they decode to the very text."""
     vocabulary = bpe.read_vocabulary()
-    coded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
+    # Stored between the two, so that executors hold the workers of one of them at a time.
+    coded, folder = bpe.encode_texts(docs, vocabulary), new_work_dir(spark, "encoded-documents")
+    coded.write.parquet(folder)
+    coded = bpe.decode_ids(spark.read.schema(coded.schema).parquet(folder), vocabulary)
     return (coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "exact": F.col("decoded") == F.coalesce("text", F.lit(""))})
             .drop("text", "decoded"))
 
