@@ -14,6 +14,15 @@ TURNS_PER_PART = 2000
 
 _KEY = ["length", "h1", "h2"]
 
+_START, _END = "<|im_start|>", "<|im_end|>"
+
+
+def _harmless(text: Column) -> Column:
+    """``text`` with a space inside each turn mark that it holds, so that it can neither end nor open a turn."""
+    for mark in (_START, _END):
+        text = F.replace(text, F.lit(mark), F.lit(mark.replace("<|", "< |")))
+    return text
+
 
 def _low_bits(column: Column) -> Column:
     # 40 bits each: sums over up to eight million turns cannot overflow.
@@ -57,7 +66,8 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``part``, ``n_turns`` (in this part), ``copies`` and ``text``: one
     row per conversation, and a further part for every 2,000 turns, so a very long
-    conversation is never one value. A null role renders as ``user``, a null text as empty. Rows
+    conversation is never one value. A null role renders as ``user``, a null text as empty; turn
+    marks inside a role or text get a space after ``<``. Rows
     without ``conv_id`` belong to no conversation and are left out.
     """
     known = conversations.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
@@ -68,8 +78,8 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     texts = (known.withColumn("t1", F.xxhash64(F.isnull("role"), "role", F.isnull("text"), "text", F.lit(1)))
              .select("conv_id", F.struct("turn").alias("turn"), F.struct("role").alias("role_key"), "t1", "role", "text")
              .join(kept.select("conv_id", "copies"), "conv_id"))
-    turn = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("user")), F.lit("\n"),
-                    F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
+    turn = F.concat(F.lit(_START), _harmless(F.coalesce("role", F.lit("user"))), F.lit("\n"),
+                    _harmless(F.coalesce("text", F.lit(""))), F.lit(_END + "\n"))
     # Equal keys hold equal turns, so any one row of a repeated turn will do.
     return (texts.join(places, key)
             .groupBy("conv_id", F.floor((F.col("length") - 1) / TURNS_PER_PART).cast("int").alias("part"))

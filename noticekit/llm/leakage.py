@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from noticekit.llm.words import ALNUM, Words, small_batches, split_words, stir, window_hashes
 
 WINDOW = 8
-# Shorter questions are too common as phrases to prove anything.
-LEAST_WORDS = 5
+# Shorter questions are only found word by word, from three words on: one or two words prove nothing.
+LEAST_WORDS, LEAST_EXACT = 5, 3
+# Wording that so many different questions share, such as an instruction, is no sign of any of them.
+SHARED_BY = 5
 # A leak has this share of the question's words, placeholders included, or this many of them.
 LEAST_SHARE, QUOTED_WORDS = 0.8, 25
 # Matches of one question count together if their offsets are at most so far apart.
@@ -103,7 +105,7 @@ def tokens(words: Words, kinds: int) -> Tokens:
 
 
 def question_indexes(questions: list[bytes]) -> list[QuestionIndex]:
-    """Indexes that together find every question of ``LEAST_WORDS`` words; numbering is that of ``questions``."""
+    """Indexes that together find every question of ``LEAST_EXACT`` words; numbering is that of ``questions``."""
     out = [QuestionIndex(questions, 2), QuestionIndex(questions, 1)]
     # Questions that are hardly more than values are only found word by word.
     bare = [text if len(template) < LEAST_WORDS else None for text, template in zip(questions, out[1].templates)]
@@ -125,16 +127,31 @@ class QuestionIndex:
         self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         rows: dict[int, list[tuple[np.ndarray, int]]] = {}
         for i, template in enumerate(self.templates):
-            if len(template) >= LEAST_WORDS:
+            if len(template) >= (LEAST_WORDS if kinds else LEAST_EXACT):
                 size = min(WINDOW, len(template))
                 rows.setdefault(size, []).append((window_hashes(template, size), i))
+        # For each question the words that tell it from others.
+        self.telling: dict[int, np.ndarray] = {}
         for size, parts in rows.items():
             hashes = np.concatenate([h for h, _ in parts])
+            self._mark_telling(size, parts, hashes)
             owner = np.concatenate([np.full(len(h), i) for h, i in parts])
             place = np.concatenate([np.arange(len(h)) for h, _ in parts])
             order = np.argsort(hashes, kind="stable")
             self.windows[size] = hashes[order], owner[order], place[order]
 
+    def _mark_telling(self, size: int, parts: list[tuple[np.ndarray, int]], hashes: np.ndarray) -> None:
+        # Questions that differ only in their values are one question here.
+        whole = np.concatenate([np.full(len(h), h.sum() + np.uint64(len(h))) for h, _ in parts])
+        _, once = np.unique(stir(hashes + stir(whole)), return_index=True)
+        known, n = np.unique(hashes[once], return_counts=True)
+        for own, i in parts:
+            rare = n[known.searchsorted(own)] < SHARED_BY
+            words = np.zeros(len(own) + size - 1, bool)
+            for step in range(size):
+                words[step:step + len(own)] |= rare
+            self.telling[i] = words if words.any() else ~words
+
     def find(self, words: Words) -> Iterator[tuple[int, int, int, float, int]]:
         """Text number, question number, first word, share in place and changed values of each leak."""
         own = tokens(words, self.kinds)
@@ -170,7 +187,8 @@ class QuestionIndex:
             chosen = np.where(more > best, other, chosen)
             best = np.maximum(more, best)
         covered = best > 0
-        if covered.sum() < min(LEAST_SHARE * size, QUOTED_WORDS):
+        telling = self.telling[question]
+        if any(there.sum() < min(LEAST_SHARE * len(there), QUOTED_WORDS) for there in (covered, covered[telling])):
             return None
         there = np.flatnonzero(covered)
         stands = covered.copy()
@@ -242,10 +260,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark questions contained in documents, one row per document and question.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Whole texts are
-    searched. A leak has four fifths of the question's words in place, or 25 words of a long one. ``first_word`` is
+    searched. A leak has four fifths of the question's words in place, or 25 words of a long one, and as much of the
+    words that it does not share with many other questions. ``first_word`` is
     the first place, ``share`` the part of the question in place there and ``changed_values`` how many of its
-    numbers, names and units differ. Null texts and questions
-    of fewer than five words match nothing; repeated questions are each reported.
+    numbers, names and units differ. Questions of three or
+    four words are only found word by word. Null texts and shorter questions match nothing; repeated questions are
+    each reported.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 

@@ -80,6 +80,8 @@ def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if block.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        # Copies of a row would fill the candidates and the places of others.
+        block = block[~pd.Series([(i, v.tobytes()) for i, v in zip(block["vec_id"], block["vector"])]).duplicated().to_numpy()]
         ids = block["vec_id"].to_numpy(np.int64)
         index = ProjectionIndex(np.stack(block["vector"].to_numpy()).astype(float))
         out = []
@@ -88,7 +90,8 @@ def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
             query_id = query_ids[query]
             found = found[ids[found] != query_id]
             scores = index.nearest(asked[query], found)
-            best = np.lexsort((ids[found], -scores))[:k]
+            best = np.lexsort((ids[found], -scores))
+            best = best[~pd.Series(ids[found][best]).duplicated().to_numpy()][:k]
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": scores[best]}))
         return pd.concat(out)
 
@@ -106,7 +109,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors are dealt into blocks of bounded size,
     queries are sent to every block and the blocks' best rows are merged. Null vectors, zero
     vectors and vectors with null or non-finite components take no part; vectors are
-    compared with those of their own length; ties go to the smaller id. Returns
+    compared with those of their own length; ties go to the smaller id. Repeated rows count once, and
+    of different vectors with one id the nearest counts. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     vector = F.col("embedding").cast("array<double>")

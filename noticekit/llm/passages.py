@@ -163,6 +163,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     """
     repeats = RepeatedPassages(documents, length)
     names = documents.columns
+    removed = "_removed" + "_" * max(map(len, names))
     text_at, starts_at = names.index("text"), len(names)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,5 +182,5 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
 
     if not isinstance(documents.schema["text"].dataType, StringType):
         raise TypeError("text must be a string column")
-    return (documents.join(repeats.copies, "doc_id", "left_anti").join(repeats.starts.withColumnRenamed("starts", "_removed"), "doc_id", "left")
-            .select(*names, "_removed").mapInArrow(cut, documents.schema))
+    return (documents.join(repeats.copies, "doc_id", "left_anti").join(repeats.starts.withColumnRenamed("starts", removed), "doc_id", "left")
+            .select(*names, removed).mapInArrow(cut, documents.schema))

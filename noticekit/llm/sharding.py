@@ -68,7 +68,8 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     counts as an empty one. ``law`` names what decides the shard: the key alone.
     """
     rows = documents.select(
-        F.col("doc_id"),
+        # The hash of a number depends on its type, and the place must not.
+        F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("key").alias("law"))
