@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,58 +92,52 @@ def source_snapshot_load(spark: SparkSession, tables_dir: str, snapshot_root: st
 # these columns, so the pushed-down filters skip most row groups.
 CLUSTER_COLUMNS = {"circulation": "due_date", "hold_request": "shelf_time", "usr_setting": "name"}
 
-# Tables whose rows with equal ids are identical copies; others have unique ids.
-TABLES_WITH_COPIES = ("usr_setting", "circulation", "hold_copy_map")
-
-
-def _flag_dangling(snap: LibrarySnapshot, table: str) -> DataFrame:
-    """Distinct rows of ``table`` with a boolean ``_bad_<column>`` per checked reference:
-    the column is not null and names no row of its target. One scan of the table, one
-    join per reference (the org tree is broadcast)."""
-    refs = [(c, t) for s, c, t in REFERENCES if s == table]
-    rows = snap.table(table)
-    if table in TABLES_WITH_COPIES:
-        rows = rows.dropDuplicates(["id"])
-    for column, target in refs:
-        ids = snap.table(target).select(F.col("id").alias(f"_ok_{column}"), F.lit(True).alias(f"_hit_{column}"))
-        if target == "org_unit":
-            ids = snap.dim(ids)
-        elif target in TABLES_WITH_COPIES:
-            ids = ids.distinct()
-        rows = (rows.join(ids, rows[column] == ids[f"_ok_{column}"], "left")
-                .withColumn(f"_bad_{column}", F.col(column).isNotNull() & F.col(f"_hit_{column}").isNull())
-                .drop(f"_ok_{column}", f"_hit_{column}"))
-    return rows
-
-
-def _source_tables() -> list[str]:
-    seen = []
-    for table, _, _ in REFERENCES:
-        if table not in seen:
-            seen.append(table)
-    return seen
+
+def _references_of(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` once per checked reference that is not null, with the column's name, its target table and its value."""
+    refs = [F.struct(F.lit(c).alias("failed_column"), F.lit(t).alias("target"), F.col(c).cast("long").alias("value"))
+            for s, c, t in REFERENCES if s == table]
+    return rows.withColumn("_ref", F.explode(F.array(*refs))).where("_ref.value is not null")
+
+
+def _dangling_values(snap: LibrarySnapshot, tables: list[str]) -> DataFrame:
+    """Referenced ids that their target table lacks, as (target, value).
+
+    Each id is looked up once however many rows name it, so a busy copy or library makes no large group.
+    """
+    named = [_references_of(snap.table(t), t).select("_ref.target", "_ref.value").distinct() for t in tables]
+    known = [snap.table(t).select(F.lit(t).alias("target"), F.col("id").cast("long").alias("value"))
+             for t in dict.fromkeys(t for _, _, t in REFERENCES)]
+    union = DataFrame.unionByName
+    return reduce(union, named).distinct().join(reduce(union, known), ["target", "value"], "left_anti")
 
 
 def dangling_reference_audit(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
-    """Count, per checked reference, rows naming no row of the referenced table. The failing rows
-    are also written to ``quarantine_root`` (a fresh folder by default), one folder per source table,
-    tagged with the failing column; the source tables are left unchanged."""
+    """Count, per checked reference, rows naming no row of the referenced table; null references name nothing.
+
+    The failing rows are also written to ``quarantine_root`` (a fresh folder by default), one folder per source
+    table, once for each failing column, which ``failed_column`` names. Repeated rows count once. The source tables
+    are left unchanged.
+    """
     snap = LibrarySnapshot(spark, tables_dir)
     quarantine_root = (quarantine_root or new_work_dir(spark, "quarantine")).rstrip("/")
+    tables = list(dict.fromkeys(table for table, _, _ in REFERENCES))
+    missing_path = f"{quarantine_root}/missing_ids"
+    _dangling_values(snap, tables).write.parquet(missing_path)
+    missing = spark.read.schema("target string, value long").parquet(missing_path)
     parts = []
-    for table in _source_tables():
-        columns = [c for s, c, _ in REFERENCES if s == table]
-        flagged = _flag_dangling(snap, table)
-        failed = F.filter(F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in columns]), lambda x: x.isNotNull())
-        bad = flagged.withColumn("failed_column", F.explode(failed)).drop(*[f"_bad_{c}" for c in columns])
+    for table in tables:
+        rows = snap.table(table)
+        bad = (_references_of(rows, table)
+               .join(missing, (F.col("_ref.target") == missing["target"]) & (F.col("_ref.value") == missing["value"]), "left_semi")
+               .select(*rows.columns, "_ref.failed_column")
+               .dropDuplicates([rows.columns[0], "failed_column"]))
         bad.write.parquet(f"{quarantine_root}/{table}")
-        # Counted from what was set aside, so the table is read and joined once.
-        aside = spark.read.schema(bad.schema).parquet(f"{quarantine_root}/{table}")
-        counts = aside.agg(*[F.count_if(F.col("failed_column") == c).alias(c) for c in columns])
-        stacked = counts.select(F.explode(F.array(*[
+        # Counted from what was set aside, so the source is not read again.
+        columns = [c for s, c, _ in REFERENCES if s == table]
+        counts = spark.read.schema(bad.schema).parquet(f"{quarantine_root}/{table}").agg(
+            *[F.count_if(F.col("failed_column") == c).alias(c) for c in columns])
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("dangling_rows")) for c in columns])).alias("r"))
-        parts.append(stacked.select(F.lit(table).alias("table_name"), "r.column_name", "r.dangling_rows"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+            .select("table_name", "r.column_name", "r.dangling_rows"))
+    return reduce(DataFrame.unionByName, parts)
