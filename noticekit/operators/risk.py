@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from noticekit.session import new_work_dir
+
 # Pseudo-count pulling the rates of patrons with few earlier outcomes toward one half.
 SMOOTHING = 2.0
 # Slots that category values are hashed into.
@@ -79,4 +81,8 @@ def fit_risk_model(train: DataFrame, label_col: str, numeric: Sequence[str],
         VectorAssembler(inputCols=["numbers", "names"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ]).fit(prepared)
-    return RiskModel(categories, pipeline)
+    # A freshly fitted model refers to its session, which cannot be sent to executors once it has observed a
+    # write; the stored model does not.
+    folder = new_work_dir(train.sparkSession, "risk-model")
+    pipeline.write().save(folder)
+    return RiskModel(categories, PipelineModel.load(folder))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from noticekit import params
 from noticekit.plans import risk
+from noticekit.sinks.feed_file import feed_lines, write_feed_file
 from noticekit.sources.snapshot import LibrarySnapshot
 
 
@@ -29,7 +30,9 @@ def test_no_show_auc(spark, sf001):
 
 
 @pytest.mark.parametrize("job,key", [("late_return_risk", "circ_id"), ("shelf_no_show_risk", "hold_id")])
-def test_scores_are_probabilities(spark, sf001, job, key):
+def test_scores_are_probabilities(spark, sf001, job, key, tmp_path):
+    # Sessions that counted rows during a write must still be able to score.
+    write_feed_file(feed_lines(spark.range(3), ["id"], ["id"]), str(tmp_path / "feed"))
     df = getattr(risk, job)(spark, sf001)
     stats = df.agg(F.min("risk"), F.max("risk"), F.count("*"), F.count_distinct(key)).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
