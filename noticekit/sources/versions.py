@@ -50,5 +50,7 @@ def refresh(changes: DataFrame, root: str, table: str, key: str = "id") -> DataF
 
 def differing_keys(left: DataFrame, right: DataFrame, key: str = "id") -> DataFrame:
     """Keys whose row is missing on one side or differs in any column; nulls equal each other."""
-    row = lambda frame, name: frame.select(key, F.struct(*sorted(frame.columns)).alias(name))
-    return row(left, "l").join(row(right, "r"), key, "full").where(~F.col("l").eqNullSafe(F.col("r"))).select(key)
+    side = lambda frame, name: frame.select(key, F.lit(name).alias("side"), F.struct(*sorted(frame.columns)).alias("row"))
+    spread = [F.struct(F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in ("side", "row")]
+    both = side(left, "left").unionByName(side(right, "right")).groupBy(key).agg(*spread)
+    return both.where((F.col("side.low") == F.col("side.high")) | ~F.col("row.low").eqNullSafe(F.col("row.high"))).select(key)
