@@ -34,7 +34,7 @@ SAMPLE_SHARE = 0.1
 # Text counted at once; its phrases take some sixty times as much memory.
 COUNTED_BYTES = 2_000_000
 BITMAP_BITS = 26
-_COUNTS = "lang string, phrase string, size int, slot long, n long"
+_COUNTS = "lang string, phrase string, size int, n long"
 
 
 def _joined(words: pa.Array, at: np.ndarray, size: int) -> pa.Array:
@@ -42,6 +42,34 @@ def _joined(words: pa.Array, at: np.ndarray, size: int) -> pa.Array:
     return parts[0] if size == 1 else pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
 
 
+def _language_keys(names: Iterable[str]) -> np.ndarray:
+    return np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in names], np.uint64)
+
+
+def _longer(key: np.ndarray, next_word: np.ndarray) -> np.ndarray:
+    """Keys of phrases that go on by one word; a single word's key is that of the word itself."""
+    return stir(key * np.uint64(0x9E3779B97F4A7C15) + next_word)
+
+
+def _slots(key: np.ndarray) -> np.ndarray:
+    """Each phrase's bit in the bitmaps."""
+    return (key >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+
+
+def _phrase_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``slot`` of each ``phrase`` of a ``lang``, the same as where phrases are counted in texts."""
+    for batch in small_batches(batches, "phrase", COUNTED_BYTES):
+        words = split_words(batch.column("phrase").cast(pa.binary()).to_pylist(), _IN_WORD)
+        langs = batch.column("lang").dictionary_encode()
+        first, sizes = words.bounds[:-1], np.diff(words.bounds)
+        word_key = stir(words.hashes + np.repeat(_language_keys(langs.dictionary.to_pylist())[np.asarray(langs.indices)], sizes))
+        key = word_key[first]
+        for i in range(1, sizes.max()):
+            more = sizes > i
+            key[more] = _longer(key[more], word_key[first[more] + i])
+        yield pa.RecordBatch.from_arrays([pa.array(_slots(key))], names=["slot"])
+
+
 def _counter(longest: int, bitmaps: Broadcast):
     """Counts phrases of up to ``longest`` words in batches of ``lang`` and ``text``; ``bitmaps`` are ``known`` and ``counted``.
 
@@ -59,7 +87,7 @@ def _counter(longest: int, bitmaps: Broadcast):
             if not total:
                 continue
             langs = batch.column("lang").dictionary_encode()
-            lang_key = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in langs.dictionary.to_pylist()], np.uint64)
+            lang_key = _language_keys(langs.dictionary.to_pylist())
             lang = np.repeat(np.asarray(langs.indices), np.diff(words.bounds))
             # Words and the gaps between them in turn, of which the words are kept.
             edges = np.column_stack([words.starts, words.ends]).ravel().astype(np.int64)
@@ -78,13 +106,13 @@ def _counter(longest: int, bitmaps: Broadcast):
                     for i in range(size):
                         _, first, number, times = np.unique(number * total + spellings[at + i], return_index=True,
                                                             return_inverse=True, return_counts=True)
-                    yield _rows(langs, lang, spelled, at[first], size, key[at[first]], times)
+                    yield _rows(langs, lang, spelled, at[first], size, times)
                 if size == 1 and counted is None:
                     _, first, times = np.unique(lang, return_index=True, return_counts=True)
-                    yield _rows(langs, lang, spelled, first, 0, np.zeros(len(first), np.uint64), times)
+                    yield _rows(langs, lang, spelled, first, 0, times)
                 if size == longest:
                     break
-                slots = (key >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+                slots = _slots(key)
                 inside = np.zeros(total + 1, bool)
                 inside[starts] = True if known is None else holds(known, slots[starts])
                 old = np.zeros(total + 1, bool)
@@ -94,21 +122,20 @@ def _counter(longest: int, bitmaps: Broadcast):
                 starts = starts[piece[starts] == piece[starts + size]]
                 new = ~(old[:-1] & old[1:])
                 longer = key.copy()
-                longer[starts] = stir(key[starts] * np.uint64(0x9E3779B97F4A7C15) + word_key[starts + size])
+                longer[starts] = _longer(key[starts], word_key[starts + size])
                 key = longer
 
-    def _rows(langs, lang, spelled, at, size, key, times) -> pa.RecordBatch:
+    def _rows(langs, lang, spelled, at, size, times) -> pa.RecordBatch:
         phrases = _joined(spelled, at, size).cast(pa.string()) if size else pa.array([""] * len(at))
         names = pc.binary_join_element_wise(phrases, langs.dictionary.take(pa.array(lang[at])), "\t")
-        slots = (key >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([names, pa.array(slots), pa.array(times.astype(np.int64))], names=["name", "slot", "n"])
+        return pa.RecordBatch.from_arrays([names, pa.array(times.astype(np.int64))], names=["name", "n"])
 
     return count
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """The slots of these phrases as bits; at most ``2 ** BITMAP_BITS`` bits, however many phrases there are."""
-    packed = phrases.groupBy(F.shiftright("slot", 5).alias("at")).agg(
+    packed = phrases.select("lang", "phrase").mapInArrow(_phrase_slots, "slot long").groupBy(F.shiftright("slot", 5).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(slot & 31 AS INT))")).alias("bits")).toArrow()
     bitmap = np.zeros(2 ** (BITMAP_BITS - 5), "<u4")
     bitmap[np.asarray(packed["at"])] = np.asarray(packed["bits"])
@@ -126,14 +153,15 @@ def frequent_phrases(documents: DataFrame, least: int = 10, longest: int = 3, sh
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
 
     def stored(rows: DataFrame, name: str, longest: int, least: int, known=None, counted=None) -> DataFrame:
-        # A phrase and its language are one short text here, as most rows are phrases that occur once. These are dealt out
-        # before they are added up, since adding up in each task first would gather them for nothing.
-        parts = rows.mapInArrow(_counter(longest, spark.sparkContext.broadcast((known, counted))), "name string, slot long, n long")
-        counts = parts.repartition("name").groupBy("name").agg(F.any_value("slot").alias("slot"), F.sum("n").alias("n"))
+        # A phrase and its language are one short text here and nothing but their number goes with them, as most rows are
+        # phrases that occur once. These are dealt out before they are added up, since adding up in each task first would
+        # gather them for nothing.
+        parts = rows.mapInArrow(_counter(longest, spark.sparkContext.broadcast((known, counted))), "name string, n long")
+        counts = parts.repartition("name").groupBy("name").agg(F.sum("n").alias("n"))
         phrase = F.substring_index("name", "\t", 1)
         words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
         (counts.where((F.col("n") >= least) | F.startswith("name", F.lit("\t")))
-         .select(F.expr("substr(name, instr(name, '\t') + 1)").alias("lang"), phrase.alias("phrase"), words.alias("size"), "slot", "n")
+         .select(F.expr("substr(name, instr(name, '\t') + 1)").alias("lang"), phrase.alias("phrase"), words.alias("size"), "n")
          .write.parquet(f"{folder}/{name}"))
         return spark.read.schema(_COUNTS).parquet(f"{folder}/{name}")
 
@@ -146,7 +174,7 @@ def frequent_phrases(documents: DataFrame, least: int = 10, longest: int = 3, sh
         if np.array_equal(grown, known):
             break
         known, counted = grown, known
-    return spark.read.schema(_COUNTS).parquet(*[f"{folder}/pass-{i}" for i in range(len(passes))]).drop("slot")
+    return spark.read.schema(_COUNTS).parquet(*[f"{folder}/pass-{i}" for i in range(len(passes))])
 
 
 def _score(whole: Column, left: Column, right: Column) -> Column:

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from noticekit.llm.phrases import collocations, frequent_phrases
+from noticekit.llm.phrases import _counter, collocations, frequent_phrases
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, n string"
 
@@ -65,3 +66,14 @@ def test_collocations(spark, rows):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_counted_phrases_carry_nothing_but_their_number():
+    """Nearly every phrase of a corpus is dealt out once, so each further column costs disk space for all of them."""
+    class Nothing:
+        value = None, None
+
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": [b"One two. one", b"two"]})
+    rows = [row for batch in _counter(2, Nothing)([texts]) for row in batch.to_pylist()]
+    assert sorted(map(tuple, map(dict.items, rows))) == [
+        (("name", name), ("n", n)) for name, n in (("\ten", 4), ("one\ten", 2), ("one two\ten", 1), ("two\ten", 2))]
