@@ -167,7 +167,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     text_at, starts_at = names.index("text"), len(names)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_at):
             texts = batch.column(text_at).to_pylist()
             for i, starts in enumerate(batch.column(starts_at)):
                 if starts.is_valid and texts[i]:
