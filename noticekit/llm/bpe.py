@@ -31,8 +31,8 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _UNEVEN = re.compile(r"\s |\s\Z| \s|\A\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
-REMEMBERED_WORDS = 150_000
-BATCH_CHARS = 2_000_000
+REMEMBERED_WORDS = 80_000
+BATCH_CHARS = 500_000
 DECODED_ROWS = 500
 
 

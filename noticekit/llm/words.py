@@ -25,10 +25,10 @@ ALNUM = np.zeros(256, bool)
 ALNUM[0x30:0x3A] = ALNUM[0x41:0x5B] = ALNUM[0x61:0x7B] = ALNUM[0x80:] = True
 
 # Bytes hashed at once; bounds the working memory whatever the length of the texts.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 
 # Text handled at once by the operators; longer texts are handled alone. Word arrays take some twenty times as much memory.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240115))
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
